@@ -27,3 +27,15 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(
         F.floor(F.unix_micros(ts) / F.lit(micros_per_day)).cast("int")
     )
+
+
+def ts_literal(value: str) -> Column:
+    """A UTC timestamp literal from ISO text (``Z`` suffix or a bare date).
+
+    The text is read as a wall-clock time in UTC whatever the session zone,
+    so ``2025-01-01`` means midnight UTC.
+    """
+    text = value.replace("T", " ").replace("Z", "")
+    if len(text) == 10:
+        text += " 00:00:00"
+    return F.to_utc_timestamp(F.lit(text).cast("timestamp_ntz"), "UTC").cast("timestamp")

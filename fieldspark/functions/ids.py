@@ -40,3 +40,15 @@ def key_uuid(namespace: str, *parts: Column) -> Column:
         F.lit("-"),
         F.substring(h, 21, 12),
     )
+
+
+def key_uuid_sql(namespace: str, *parts: str) -> str:
+    """The same UUID as ``key_uuid`` written as DuckDB SQL over the given
+    part expressions, for reference queries."""
+    text = "'" + namespace + "'" + "".join(f" || chr(31) || CAST({p} AS VARCHAR)" for p in parts)
+    h = f"sha1({text})"
+    variant = f"lower(printf('%x', ((('0x' || substr({h}, 17, 1))::INTEGER % 4) + 8)))"
+    return (
+        f"(substr({h}, 1, 8) || '-' || substr({h}, 9, 4) || '-5' || substr({h}, 14, 3) || '-' || "
+        f"{variant} || substr({h}, 18, 3) || '-' || substr({h}, 21, 12))"
+    )

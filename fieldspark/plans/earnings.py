@@ -17,6 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import ts_literal
 from ..functions.ids import key_uuid
 from ..functions.money import CURRENCY, payout_tiers, tiered_amount
 from ..functions.status import is_true
@@ -29,14 +30,6 @@ DEFAULT_ROOT = 100
 DEFAULT_AS_OF = "2025-01-01T00:00:00Z"
 
 
-def ts_literal(value: str) -> Column:
-    """A UTC timestamp literal from ISO text (``Z`` or a bare date allowed)."""
-    text = value.replace("T", " ").replace("Z", "")
-    if len(text) == 10:
-        text += " 00:00:00"
-    return F.to_utc_timestamp(F.lit(text).cast("timestamp_ntz"), "UTC").cast("timestamp")
-
-
 def unpaid_eligible(trees: DataFrame) -> DataFrame:
     """Active, approved captures with no earnings yet (NULL flags fail)."""
     return trees.where(
