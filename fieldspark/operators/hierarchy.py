@@ -37,18 +37,16 @@ def org_closure(edges: DataFrame) -> DataFrame:
 
     Repeated squaring in the min-plus sense: after round ``k`` the frame holds
     every pair whose shortest path has at most ``2**k`` edges, with that
-    shortest length.  When a round adds no pair, no longer shortest path
-    exists (its prefix of ``2**k + 1`` edges would have been found), so the
-    loop needs about ``log2(depth) + 1`` rounds.  Each round is checkpointed
-    to shared storage, so plans stay small and survive executor loss.
+    shortest length.  A pair at shortest distance ``d > 2**k`` would need a
+    pair at exactly ``2**k`` (its prefix), so the loop stops as soon as the
+    longest shortest path found is below ``2**k``: about ``log2(depth) + 1``
+    rounds.  Each round is checkpointed to shared storage, so plans stay
+    small and a lost executor costs one round, not the whole loop.
     """
-    closure = materialize(
-        _clean_edges(edges).select(
-            F.col("_src").alias("anc"), F.col("_dst").alias("desc"), F.lit(1).alias("depth")
-        ),
-        reliable=True,
+    closure = _clean_edges(edges).select(
+        F.col("_src").alias("anc"), F.col("_dst").alias("desc"), F.lit(1).alias("depth")
     )
-    size = closure.count()
+    size, reach = None, 1
     while True:
         right = broadcast_if_small(
             closure.select(
@@ -59,14 +57,15 @@ def org_closure(edges: DataFrame) -> DataFrame:
         longer = closure.join(right, closure["desc"] == right["_mid"]).select(
             "anc", F.col("_far").alias("desc"), (F.col("depth") + F.col("_d2")).alias("depth")
         )
-        nxt = materialize(
+        closure = materialize(
             closure.unionByName(longer).groupBy("anc", "desc").agg(F.min("depth").alias("depth")),
             reliable=True,
         )
-        n = nxt.count()
-        if n == size:
-            return nxt
-        closure, size = nxt, n
+        reach *= 2
+        row = closure.agg(F.count("*").alias("n"), F.max("depth").alias("d")).first()
+        size = row["n"]
+        if row["d"] is None or row["d"] < reach:
+            return closure
 
 
 def org_descendants(

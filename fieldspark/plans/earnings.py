@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import ts_literal
-from ..functions.ids import key_uuid
+from ..functions.ids import key_uuid, key_uuid_sql
 from ..functions.money import CURRENCY, payout_tiers, tiered_amount
 from ..functions.status import is_true
 from ..operators.changes import update_from
 from ..operators.hierarchy import in_scope, org_scope
+from ..operators.ordered import bucketed_rank
 from ..operators.sizing import broadcast_if_small
 from ..sources.tables import Tables
 
@@ -131,19 +132,20 @@ def sub_org_per_planter(trees: DataFrame, entity: DataFrame) -> DataFrame:
 def rank_captures(trees: DataFrame, planter: DataFrame) -> DataFrame:
     """Rank of each linked capture among its person's captures by time.
 
-    ``rank()`` gives equal times the same rank and leaves gaps.  The window is
-    partitioned by person; Spark sorts each person's captures once.
+    Equal times share a rank and leave gaps (``1 +`` the number of strictly
+    earlier captures).  A person may hold a large share of all captures, so
+    the rank is computed per ``(person, day)`` window plus the person's
+    count on earlier days (see ``bucketed_rank``); no window holds more than
+    one person-day.
     """
     persons = broadcast_if_small(
         planter.where(F.col("person_id").isNotNull()).select(
             F.col("id").alias("planter_id"), "person_id"
         )
     )
-    w = Window.partitionBy("person_id").orderBy("time_created")
-    return (
-        trees.select(F.col("id").alias("tree_id"), "planter_id", "time_created")
-        .join(persons, "planter_id")
-        .select("tree_id", "person_id", F.rank().over(w).cast("int").alias("capture_rank"))
+    linked = trees.select(F.col("id").alias("tree_id"), "planter_id", "time_created").join(persons, "planter_id")
+    return bucketed_rank(linked, "person_id", "time_created", "capture_rank").select(
+        "tree_id", "person_id", "capture_rank"
     )
 
 
@@ -275,3 +277,88 @@ def run_sub_org_per_planter(spark: SparkSession, root_dir: str) -> DataFrame:
 def run_rank_captures(spark: SparkSession, root_dir: str) -> DataFrame:
     t = Tables(spark, root_dir)
     return rank_captures(t.trees, t.planter)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_SCOPE = """
+WITH RECURSIVE scope(org_id) AS (
+  SELECT 100::BIGINT
+  UNION
+  SELECT e.child_id FROM org_edges e JOIN scope s ON e.parent_id = s.org_id
+)"""
+
+CONTRACT_EARNINGS_SQL = _SCOPE + f""",
+elig AS (
+  SELECT t.id, t.planter_id, t.time_created, p.person_id, e.stakeholder_uuid AS worker_id
+  FROM trees t JOIN planter p ON p.id = t.planter_id JOIN entity e ON e.id = p.person_id
+  WHERE t.active AND t.approved AND t.earnings_id IS NULL
+    AND p.organization_id IN (SELECT org_id FROM scope)
+),
+m AS (
+  SELECT el.*, c.id AS term_id,
+         row_number() OVER (PARTITION BY el.id ORDER BY c.start_date, c.end_date, c.id) AS rn
+  FROM elig el JOIN contract_terms c
+    ON c.active AND el.time_created >= c.start_date AND el.time_created < c.end_date
+),
+g AS (
+  SELECT term_id, planter_id, person_id, worker_id, count(*) AS n,
+         min(time_created) AS s, max(time_created) AS e, min(id) AS first_id
+  FROM m WHERE rn = 1 GROUP BY ALL
+),
+sub AS (
+  SELECT planter_id, min(planting_organization_id) AS org FROM trees
+  WHERE planter_id IS NOT NULL AND planting_organization_id IS NOT NULL GROUP BY planter_id
+)
+SELECT g.term_id, g.planter_id, g.person_id, g.worker_id, g.n AS captures_count,
+       (least(g.n // 100, 10) * 120000)::DECIMAL(18, 2) AS amount, 'SLL' AS currency,
+       g.s AS consolidation_period_start, g.e AS consolidation_period_end,
+       TIMESTAMPTZ '2025-01-01 00:00:00+00' AS calculated_at, 'calculated' AS status,
+       o.stakeholder_uuid AS sub_organization,
+       {key_uuid_sql("earnings", "g.planter_id", "g.first_id")} AS earnings_id
+FROM g LEFT JOIN sub ON sub.planter_id = g.planter_id LEFT JOIN entity o ON o.id = sub.org
+"""
+
+CONSOLIDATE_CAPTURES_SQL = """
+SELECT t.planter_id, p.person_id, e.stakeholder_uuid, count(*) AS captures_count,
+       min(t.time_created) AS first_capture, max(t.time_created) AS last_capture,
+       list_sort(list(t.id)) AS capture_ids
+FROM trees t JOIN planter p ON p.id = t.planter_id JOIN entity e ON e.id = p.person_id
+WHERE t.active AND t.approved AND t.earnings_id IS NULL
+  AND t.time_created >= TIMESTAMPTZ '2021-07-01 00:00:00+00'
+  AND t.time_created < TIMESTAMPTZ '2023-07-01 00:00:00+00'
+GROUP BY t.planter_id, p.person_id, e.stakeholder_uuid
+"""
+
+TIERED_PAYOUT_SQL = """
+SELECT planter_id, count(*) AS captures_count, least(count(*) // 100, 10)::INTEGER AS tiers,
+       (least(count(*) // 100, 10) * 120000)::DECIMAL(18, 2) AS amount
+FROM trees WHERE planter_id IS NOT NULL AND active AND approved GROUP BY planter_id
+"""
+
+MATCH_TERMS_SQL = """
+WITH m AS (
+  SELECT t.id AS tree_id, c.id AS term_id,
+         row_number() OVER (PARTITION BY t.id ORDER BY c.start_date, c.end_date, c.id) AS rn,
+         count(*) OVER (PARTITION BY t.id) AS n
+  FROM trees t JOIN contract_terms c
+    ON c.active AND t.time_created >= c.start_date AND t.time_created < c.end_date
+)
+SELECT tree_id, term_id, n::INTEGER AS terms_matched FROM m WHERE rn = 1
+"""
+
+RANK_CAPTURES_SQL = """
+SELECT t.id AS tree_id, p.person_id,
+       (rank() OVER (PARTITION BY p.person_id ORDER BY t.time_created))::INTEGER AS capture_rank
+FROM trees t JOIN planter p ON p.id = t.planter_id
+WHERE p.person_id IS NOT NULL
+"""
+
+SUB_ORG_PER_PLANTER_SQL = """
+WITH s AS (
+  SELECT planter_id, min(planting_organization_id) AS organization_id FROM trees
+  WHERE planter_id IS NOT NULL AND planting_organization_id IS NOT NULL GROUP BY planter_id
+)
+SELECT s.planter_id, s.organization_id, e.stakeholder_uuid AS sub_organization
+FROM s LEFT JOIN entity e ON e.id = s.organization_id
+"""
