@@ -45,16 +45,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Iterative jobs cut their lineage there and streaming queries keep their
-    checkpoints and state below it.  The setting must name storage every
-    executor can reach; a missing setting is an error rather than a silent
-    fall back to a machine-local folder.
+    checkpoints and state below it.  The setting (or a checkpoint folder set
+    on the context) must name storage every executor can reach; a missing
+    setting is an error rather than a silent fall back to a machine-local
+    folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage"
         )
-    sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
