@@ -135,13 +135,24 @@ class Tables:
         The stream carries ``_file`` and ``_row`` (file name and row index in
         the file) so that jobs can reason about arrival order.
         """
-        reader = (
-            self.spark.readStream.schema(SCHEMAS[name])
-            .option("pathGlobFilter", f"{name}.parquet")
-        )
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return stream_with_position(reader.parquet(self.root))
+        return file_stream(self.spark, self.root, name, max_files_per_trigger, f"{name}.parquet")
+
+
+def file_stream(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    glob: str | None = None,
+) -> DataFrame:
+    """A stream of the Parquet files landing in ``folder``, read under the
+    declared schema of table ``name``, with arrival-order columns."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return stream_with_position(reader.parquet(folder))
 
 
 def stream_with_position(df: DataFrame) -> DataFrame:
