@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 
 from ..operators.ordered import prefix_sum
 
-# CSV options for RFC 4180 output: quote with '"', escape quotes by
-# doubling, keep spaces, write NULL as an empty field.
+# CSV options for RFC 4180 output: quote with '"' where needed, escape
+# quotes by doubling, keep spaces, write NULL as an empty field and the empty
+# string as "".
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
     "emptyValue": '""',
-    "quoteAll": "true",
+    "quoteAll": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -29,12 +30,15 @@ CSV_OPTIONS = {
 
 TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# Options to read such a file back with the same values.
+# Options to read such a file back with the same values: an unquoted empty
+# field is NULL and a quoted empty field is the empty string (the null marker
+# is a control character that never occurs in the data, so only a truly
+# empty field becomes NULL).
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\u0001",
     "emptyValue": "",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
@@ -66,23 +70,25 @@ def write_csv(df: DataFrame, path: str, order: list | None = None) -> None:
     out.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
+def text_column(field) -> F.Column:
+    """A column as the exact text the CSV writer will emit for it."""
+    t = field.dataType.typeName()
+    if t == "timestamp":
+        return F.date_format(F.col(field.name), TIMESTAMP_TEXT).alias(field.name)
+    if t == "string":
+        return F.col(field.name)
+    return F.col(field.name).cast("string").alias(field.name)
+
+
 def as_text(df: DataFrame) -> DataFrame:
-    """Every column as the exact text the CSV writer will emit for it."""
-    cols = []
-    for f in df.schema.fields:
-        t = f.dataType.typeName()
-        if t == "timestamp":
-            cols.append(F.date_format(F.col(f.name), TIMESTAMP_TEXT).alias(f.name))
-        elif t == "string":
-            cols.append(F.col(f.name))
-        else:
-            cols.append(F.col(f.name).cast("string").alias(f.name))
-    return df.select(*cols)
+    """Every column as text, as the CSV writer will emit it."""
+    return df.select(*[text_column(f) for f in df.schema.fields])
 
 
 def csv_line_bytes(df: DataFrame) -> F.Column:
-    """Bytes of a row of text columns written as one fully quoted CSV line
-    (quotes doubled, NULL as an empty field) with its newline."""
+    """Upper bound on the bytes of a row of text columns written as one CSV
+    line with its newline: every non-NULL field counted as quoted, quotes
+    doubled, NULL as an empty field."""
     fields = [
         F.when(F.col(c).isNull(), F.lit(0)).otherwise(
             F.octet_length(F.col(c)) + 2 + F.length(F.col(c)) - F.length(F.replace(F.col(c), F.lit('"'), F.lit("")))
@@ -102,12 +108,13 @@ def assign_parts(df: DataFrame, order_col: str, max_bytes: int) -> DataFrame:
     each part, with its header, exceeds ``max_bytes`` by at most its last
     row: a part ends with the row whose running byte total first passes the
     next multiple of the per-part budget (``max_bytes`` less the header).
+    Row sizes are upper bounds, so real parts are never larger.
     The running total is a two-level prefix sum (``operators.ordered``), so
     no task sees more than one block of rows.
     """
-    header = len(",".join(f'"{c}"' for c in df.columns)) + 1
+    header = len(",".join(df.columns).encode()) + 1
     budget = max(max_bytes - header, 1)
-    text = as_text(df).withColumn("_ord", df[order_col])
+    text = df.select(*[text_column(f) for f in df.schema.fields], F.col(order_col).alias("_ord"))
     sized = text.withColumn("_bytes", csv_line_bytes(text.drop("_ord")))
     cum = prefix_sum(sized, "_ord", "_bytes", "_cum")
     return cum.withColumn(
