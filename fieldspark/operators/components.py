@@ -50,28 +50,27 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("u", "v")).alias("h")).first()
-    return row["n"], row["h"]
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when no edge's smaller end is itself the larger end of another
+    edge: every component is then a star around its smallest node."""
+    oriented = edges.select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo"))
+    inner = oriented.select(F.col("hi").alias("lo")).distinct()
+    return oriented.join(inner, "lo", "left_semi").limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, root)`` for every node that has an edge; ``root`` is the
     smallest node of its component.  ``edges`` has long columns ``u`` and
     ``v``; direction and repeats do not matter.  Isolated nodes are absent
-    (each is its own component)."""
+    (each is its own component).  Stops as soon as the edges form stars
+    around each component's smallest node."""
     cur = materialize(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
-    prev = _fingerprint(cur)
     for _ in range(max_rounds):
         cur = materialize(_small_star(_large_star(cur)))
-        fp = _fingerprint(cur)
-        if fp == prev:
+        if _is_star_forest(cur):
             break
-        prev = fp
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    # Converged: every edge joins a node to its component's smallest node.
     star = cur.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("root"))
-    star = star.groupBy("node").agg(F.min("root").alias("root"))
     roots = star.select(F.col("root").alias("node"), F.col("root")).distinct()
     return star.unionByName(roots).groupBy("node").agg(F.min("root").alias("root"))

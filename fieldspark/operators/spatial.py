@@ -17,31 +17,99 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.geo import grid_cell, polygon_area, polygon_bounds, polygon_contains
-from .sizing import broadcast_if_small
+from .sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 # Side of a grid cell in degrees.  Countries span a few hundred cells, so the
 # cell table stays in the tens of thousands of rows for a world map.
 DEFAULT_CELL_DEG = 1.0
 
 
+def _edges(geom) -> F.Column:
+    """Every ring edge of a polygon as ``struct(ax, ay, bx, by)``."""
+    rings = F.flatten(geom)
+    per_ring = F.transform(
+        rings,
+        lambda r: F.transform(
+            F.sequence(F.lit(1), F.size(r) - 1),
+            lambda i: F.struct(
+                F.get(r, i - 1)["lon"].alias("ax"),
+                F.get(r, i - 1)["lat"].alias("ay"),
+                F.get(r, i)["lon"].alias("bx"),
+                F.get(r, i)["lat"].alias("by"),
+            ),
+        ),
+    )
+    return F.flatten(per_ring)
+
+
+def _edge_meets_box(e, x0, y0, x1, y1) -> F.Column:
+    """True unless a separating axis shows the closed edge and the closed
+    box apart (x, y, or the edge's normal); touching counts as meeting."""
+    apart_x = (F.greatest(e["ax"], e["bx"]) < x0) | (F.least(e["ax"], e["bx"]) > x1)
+    apart_y = (F.greatest(e["ay"], e["by"]) < y0) | (F.least(e["ay"], e["by"]) > y1)
+    dx, dy = e["bx"] - e["ax"], e["by"] - e["ay"]
+
+    def side(px, py):
+        return dx * (py - e["ay"]) - dy * (px - e["ax"])
+
+    s = [side(x0, y0), side(x1, y0), side(x0, y1), side(x1, y1)]
+    all_pos = (s[0] > 0) & (s[1] > 0) & (s[2] > 0) & (s[3] > 0)
+    all_neg = (s[0] < 0) & (s[1] < 0) & (s[2] < 0) & (s[3] < 0)
+    return ~(apart_x | apart_y | all_pos | all_neg)
+
+
 def region_cells(regions: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
-    """``(region_id, cx, cy)`` for every grid cell that meets a region's box."""
-    b = regions.select(F.col("id").alias("region_id"), polygon_bounds(F.col("geom")).alias("bb"))
-    return (
-        b.select(
-            "region_id",
-            F.explode(
-                F.sequence(grid_cell(F.col("bb.min_lon"), cell_deg), grid_cell(F.col("bb.max_lon"), cell_deg))
-            ).alias("cx"),
-            "bb",
-        )
-        .select(
-            "region_id",
-            "cx",
-            F.explode(
-                F.sequence(grid_cell(F.col("bb.min_lat"), cell_deg), grid_cell(F.col("bb.max_lat"), cell_deg))
-            ).alias("cy"),
-        )
+    """``(region_id, cx, cy, interior)`` for every grid cell that meets a
+    region.
+
+    A cell that no ring edge touches lies wholly inside or wholly outside
+    the region, which its centre decides; outside cells are dropped and
+    inside cells are marked ``interior``, so their points need no ring test.
+    Cells that an edge touches keep ``interior = false``.  Only the region
+    table is involved, so this costs the same whatever the number of points.
+    """
+    grid = region_grid(regions, cell_deg)
+    parts = grid.sparkSession.sparkContext.defaultParallelism
+    # The ring tests below are the costly part; spread the cells over all
+    # cores (the region table itself is usually a single small file).
+    cells = grid.repartition(parts)
+    x0 = F.col("cx") * F.lit(cell_deg)
+    y0 = F.col("cy") * F.lit(cell_deg)
+    x1 = (F.col("cx") + 1) * F.lit(cell_deg)
+    y1 = (F.col("cy") + 1) * F.lit(cell_deg)
+    touched = F.exists(F.col("_edges"), lambda e: _edge_meets_box(e, x0, y0, x1, y1))
+    centre_in = polygon_contains(F.col("geom"), (x0 + x1) / 2.0, (y0 + y1) / 2.0)
+    classified = cells.select("region_id", "cx", "cy", touched.alias("_touched"), "geom").select(
+        "region_id", "cx", "cy", "_touched",
+        F.when(F.col("_touched"), F.lit(True)).otherwise(centre_in).alias("_keep"),
+    )
+    return classified.where(F.col("_keep")).select(
+        "region_id", "cx", "cy", (~F.col("_touched")).alias("interior")
+    )
+
+
+def region_grid(regions: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+    """Every grid cell of every region's bounding box, with the region's
+    geometry and edges; an upper bound on the size of ``region_cells``."""
+    b = regions.select(
+        F.col("id").alias("region_id"), "geom", polygon_bounds(F.col("geom")).alias("bb")
+    ).withColumn("_edges", _edges(F.col("geom")))
+    return b.select(
+        "region_id",
+        "geom",
+        "_edges",
+        F.explode(
+            F.sequence(grid_cell(F.col("bb.min_lon"), cell_deg), grid_cell(F.col("bb.max_lon"), cell_deg))
+        ).alias("cx"),
+        "bb",
+    ).select(
+        "region_id",
+        "geom",
+        "_edges",
+        "cx",
+        F.explode(
+            F.sequence(grid_cell(F.col("bb.min_lat"), cell_deg), grid_cell(F.col("bb.max_lat"), cell_deg))
+        ).alias("cy"),
     )
 
 
@@ -57,10 +125,14 @@ def points_in_regions(
     other columns; ``regions`` has ``id``, ``geom`` and optionally other
     columns, which are carried as ``region_id`` and the rest.  Points in no
     region and NULL points drop out (see ``with_regions_left`` for the outer
-    form).  Overlapping regions give several rows per point.
+    form).  Overlapping regions give several rows per point.  Points in an
+    interior cell are accepted from the cell alone; the others meet the
+    region's rings.
     """
     region_extra = [c for c in regions.columns if c not in ("id", "geom")]
-    cells = broadcast_if_small(region_cells(regions, cell_deg))
+    # The unclassified grid bounds the cell table's size and is cheap to count.
+    grid_rows = region_grid(regions.select("id", "geom"), cell_deg).limit(BROADCAST_ROW_LIMIT + 1).count()
+    cells = broadcast_if_small(region_cells(regions, cell_deg), known_rows=grid_rows)
     shapes = broadcast_if_small(
         regions.select(
             F.col("id").alias("region_id"),
@@ -77,18 +149,18 @@ def points_in_regions(
     candidates = located.join(
         cells, (located["_cx"] == cells["cx"]) & (located["_cy"] == cells["cy"])
     ).drop("cx", "cy", "_cx", "_cy")
-    matched = (
+    exact = (
+        (px > F.col("_bb.min_lon"))
+        & (px < F.col("_bb.max_lon"))
+        & (py > F.col("_bb.min_lat"))
+        & (py < F.col("_bb.max_lat"))
+        & polygon_contains(F.col("geom"), px, py)
+    )
+    return (
         candidates.join(shapes, "region_id")
-        .where(
-            (px > F.col("_bb.min_lon"))
-            & (px < F.col("_bb.max_lon"))
-            & (py > F.col("_bb.min_lat"))
-            & (py < F.col("_bb.max_lat"))
-        )
-        .where(polygon_contains(F.col("geom"), px, py))
-        .drop("geom", "_bb")
+        .where(F.col("interior") | exact)
+        .drop("geom", "_bb", "interior")
     )
-    return matched
 
 
 def contained_in(

@@ -71,7 +71,7 @@ def recent_capture_count(trees: DataFrame, as_of: str = "2024-12-31T12:00:00Z")
 def captures_per_region(trees: DataFrame, geo_regions: DataFrame) -> DataFrame:
     """Distinct active captures strictly inside each country region."""
     counts = country_members(trees, geo_regions).groupBy("region_id").agg(
-        F.count_distinct("tree_id").alias("planted")
+        F.count("*").alias("planted")
     )
     names = geo_regions.select(F.col("id").alias("region_id"), "name")
     return counts.join(broadcast_if_small(names), "region_id").select("region_id", "name", "planted")
