@@ -180,6 +180,12 @@ def contained_in(
     )
 
 
+# Most polygon vertices that the per-cell candidate table of the outer join
+# may carry (boundary cells carry their region's rings); above it the outer
+# join falls back to a shuffle join on the fact key.
+CELL_VERTEX_LIMIT = 5_000_000
+
+
 def with_regions_left(
     facts: DataFrame,
     regions: DataFrame,
@@ -189,11 +195,63 @@ def with_regions_left(
 ) -> DataFrame:
     """``facts`` left-joined to every region containing its point.
 
-    ``key`` must be unique in ``facts``.  A row in no region (or with a NULL
-    point) appears once with NULL region columns; overlaps multiply rows.
+    A row in no region (or with a NULL point) appears once with NULL region
+    columns; overlaps multiply rows.  Each grid cell carries the list of its
+    candidate regions (with the rings of those it only partly covers), so a
+    fact row meets one broadcast row and keeps its hits with
+    ``explode_outer``: the facts are never shuffled.  When the candidate
+    table would carry more than ``CELL_VERTEX_LIMIT`` vertices, the matches
+    are joined back to the facts on ``key`` (which must then be unique).
     """
-    pairs = contained_in(facts, regions, key, point_col, cell_deg)
-    return facts.join(pairs, key, "left")
+    region_extra = [c for c in regions.columns if c not in ("id", "geom")]
+    shapes = regions.select(
+        F.col("id").alias("region_id"), "geom", polygon_bounds(F.col("geom")).alias("_bb"), *region_extra
+    )
+    cells = region_cells(regions.select("id", "geom"), cell_deg)
+    entry = F.struct(
+        "region_id",
+        "interior",
+        F.when(~F.col("interior"), F.col("geom")).alias("geom"),
+        "_bb",
+        *region_extra,
+    )
+    per_cell = (
+        cells.join(F.broadcast(shapes), "region_id")
+        .groupBy("cx", "cy")
+        .agg(F.collect_list(entry).alias("_cands"))
+    )
+    # Upper bound from the regions alone: every cell of a region's box
+    # carrying all of its vertices.
+    bb = F.col("_bb")
+    box_cells = (grid_cell(bb["max_lon"], cell_deg) - grid_cell(bb["min_lon"], cell_deg) + 1) * (
+        grid_cell(bb["max_lat"], cell_deg) - grid_cell(bb["min_lat"], cell_deg) + 1
+    )
+    bound = shapes.agg(
+        F.coalesce(F.sum(box_cells * F.size(F.flatten(F.flatten(F.col("geom"))))), F.lit(0)).alias("v"),
+        F.coalesce(F.sum(box_cells), F.lit(0)).alias("n"),
+    ).first()
+    if bound["v"] > CELL_VERTEX_LIMIT or bound["n"] > BROADCAST_ROW_LIMIT:
+        pairs = contained_in(facts, regions, key, point_col, cell_deg)
+        return facts.join(pairs, key, "left")
+    px = F.col(point_col)["lon"]
+    py = F.col(point_col)["lat"]
+    located = facts.withColumn("_cx", grid_cell(px, cell_deg)).withColumn("_cy", grid_cell(py, cell_deg))
+    pc = F.broadcast(per_cell)
+    joined = located.join(pc, (located["_cx"] == pc["cx"]) & (located["_cy"] == pc["cy"]), "left")
+
+    def hit(c):
+        inside_box = (
+            (px > c["_bb"]["min_lon"]) & (px < c["_bb"]["max_lon"]) & (py > c["_bb"]["min_lat"]) & (py < c["_bb"]["max_lat"])
+        )
+        return c["interior"] | (inside_box & polygon_contains(c["geom"], px, py))
+
+    hits = F.filter(F.coalesce(F.col("_cands"), F.array()), hit)
+    out = joined.select(*[F.col(c) for c in facts.columns], F.explode_outer(hits).alias("_hit"))
+    return out.select(
+        *facts.columns,
+        F.col("_hit.region_id").alias("region_id"),
+        *[F.col(f"_hit.{c}").alias(c) for c in region_extra],
+    )
 
 
 def best_region_per_zoom(pairs: DataFrame, region_zoom: DataFrame, key: str = "tree_id") -> DataFrame:

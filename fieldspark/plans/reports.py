@@ -19,6 +19,7 @@ from ..operators.hierarchy import in_scope, org_scope
 from ..operators.sizing import broadcast_if_small
 from ..operators.spatial import with_regions_left
 from ..sources.tables import Tables
+from .regions_sql import containment_sql
 
 DEFAULT_ROOT = 100
 CATCHMENT = 3
@@ -323,6 +324,36 @@ ORDER BY p.id DESC, r.created_at ASC
 LIMIT 20
 """
 
+CAPTURE_REPORT_SQL = """
+WITH RECURSIVE scope(org_id) AS (
+  SELECT 100::BIGINT
+  UNION
+  SELECT e.child_id FROM org_edges e JOIN scope s ON e.parent_id = s.org_id
+),
+caps AS (
+  SELECT t.*, p.first_name AS p_first, p.last_name AS p_last, coalesce(p.phone, p.email) AS p_contact,
+         p.gender AS p_gender, p.organization_id AS p_org
+  FROM trees t JOIN planter p ON p.id = t.planter_id
+  WHERE t.active AND t.planter_identifier IS NOT NULL AND p.organization_id IN (SELECT org_id FROM scope)
+),
+pts AS (
+  SELECT id AS key, estimated_geometric_location.lon AS px, estimated_geometric_location.lat AS py
+  FROM caps
+  WHERE estimated_geometric_location.lon IS NOT NULL AND estimated_geometric_location.lat IS NOT NULL
+),""" + containment_sql("type_id = 3") + """
+SELECT c.uuid AS capture_uuid, c.p_first AS planter_first_name, c.p_last AS planter_last_name,
+       c.p_contact AS planter_identifier, c.time_created AS capture_created_at, c.lat, c.lon, c.note,
+       c.approved, po.stakeholder_uuid AS planting_organization_uuid, po.name AS planting_organization_name,
+       s.name AS species, g.name AS catchment, c.p_gender AS gender, tor.stakeholder_uuid AS tree_organization_uuid,
+       NULL::VARCHAR AS tree_id
+FROM caps c
+LEFT JOIN contains k ON k.key = c.id
+LEFT JOIN geo_regions g ON g.id = k.region_id
+LEFT JOIN entity po ON po.id = c.p_org
+LEFT JOIN entity tor ON tor.id = c.planting_organization_id
+LEFT JOIN tree_species s ON s.id = c.species_id
+"""
+
 EXPORT_PLANTER_TOTALS_SQL = _SCOPE + """
 SELECT p.id, p.first_name, p.last_name, count(*) AS tree_count, e.name, p.organization_id, p.image_url
 FROM trees t JOIN planter p ON p.id = t.planter_id
