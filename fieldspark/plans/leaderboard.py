@@ -14,6 +14,7 @@ from ..functions.geo import geojson_point
 from ..operators.spatial import countries_in_continent, largest_region_per_name
 from ..sources.tables import Tables
 from .maps import captures_per_region
+from .regions_sql import ACTIVE_POINTS_SQL, containment_sql, region_area_sql, region_edges_sql
 
 GLOBAL_BOARD = "Global"
 # The continent boards, in their fixed order.
@@ -102,3 +103,58 @@ def board_document(boards: DataFrame) -> DataFrame:
 def run_country_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return country_boards(t.trees, t.geo_regions)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+COUNTRY_LEADERBOARD_SQL = (
+    "WITH "
+    + ACTIVE_POINTS_SQL
+    + ","
+    + containment_sql("type_id = 1", "k_")
+    + """,
+cent AS (
+  SELECT id AS key, centroid.lon AS px, centroid.lat AS py FROM geo_regions
+  WHERE type_id = 1 AND centroid.lon IS NOT NULL AND centroid.lat IS NOT NULL
+),"""
+    + containment_sql("type_id = 2", "c_", "cent")
+    + ","
+    + region_edges_sql("TRUE", "a_")
+    + ","
+    + region_area_sql("a_")
+    + """,
+per AS (SELECT region_id, count(DISTINCT key) AS planted FROM k_contains GROUP BY region_id),
+world AS (
+  SELECT 'Global' AS board, p.planted, p.region_id, g.name, g.centroid,
+         row_number() OVER (ORDER BY p.planted DESC, p.region_id) AS rk
+  FROM per p JOIN geo_regions g ON g.id = p.region_id
+),
+members AS (
+  SELECT DISTINCT ct.name AS continent, c.key AS region_id, k.name AS country_name
+  FROM c_contains c JOIN geo_regions ct ON ct.id = c.region_id JOIN geo_regions k ON k.id = c.key
+  WHERE ct.name IN ('Oceania', 'South America', 'Africa', 'Antarctica', 'Australia', 'Asia', 'Europe', 'North America')
+),
+sums AS (
+  SELECT m.continent, m.country_name, sum(p.planted) AS planted
+  FROM members m JOIN per p ON p.region_id = m.region_id GROUP BY 1, 2
+),
+largest AS (
+  SELECT name, id, centroid FROM (
+    SELECT g.name, g.id, g.centroid,
+           row_number() OVER (PARTITION BY g.name ORDER BY a.area DESC, g.id) AS rn
+    FROM geo_regions g JOIN a_areas a ON a.region_id = g.id
+  ) WHERE rn = 1
+),
+cont AS (
+  SELECT s.continent AS board, s.planted, l.id AS region_id, s.country_name AS name, l.centroid,
+         row_number() OVER (PARTITION BY s.continent ORDER BY s.planted DESC, s.country_name) AS rk
+  FROM sums s LEFT JOIN largest l ON l.name = s.country_name
+),
+both_ AS (SELECT * FROM world UNION ALL SELECT * FROM cont)
+SELECT board, rk::INTEGER AS rank, planted::BIGINT AS planted, region_id, name,
+       CASE WHEN centroid.lon IS NOT NULL AND centroid.lat IS NOT NULL THEN
+         '{"type":"Point","coordinates":[' || centroid.lon::VARCHAR || ',' || centroid.lat::VARCHAR || ']}' END
+         AS centroid_geojson
+FROM both_ WHERE rk <= 10 AND planted > 0
+"""
+)

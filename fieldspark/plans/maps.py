@@ -24,7 +24,7 @@ from ..operators.spatial import (
     largest_region_per_name,
 )
 from ..sources.tables import Tables
-from .regions_sql import ACTIVE_POINTS_SQL, ALL_POINTS_SQL, containment_sql
+from .regions_sql import ACTIVE_POINTS_SQL, ALL_POINTS_SQL, containment_sql, region_area_sql, region_edges_sql
 
 COUNTRY, CONTINENT, CATCHMENT = 1, 2, 3
 POINT = "estimated_geometric_location"
@@ -408,6 +408,14 @@ SELECT DISTINCT g.name AS continent, c.key AS region_id, k.name AS country_name
 FROM contains c JOIN geo_regions g ON g.id = c.region_id JOIN geo_regions k ON k.id = c.key
 """
 
+LARGEST_REGION_PER_NAME_SQL = "WITH " + region_edges_sql() + "," + region_area_sql() + """
+SELECT name, region_id, area_deg2, centroid FROM (
+  SELECT g.name, g.id AS region_id, a.area AS area_deg2, g.centroid,
+         row_number() OVER (PARTITION BY g.name ORDER BY a.area DESC, g.id) AS rn
+  FROM geo_regions g JOIN areas a ON a.region_id = g.id
+) WHERE rn = 1
+"""
+
 ORGANIZATION_LOCATION_SQL = """
 SELECT p.organization_id, count(*) AS capture_count, avg(t.lon) AS lon, avg(t.lat) AS lat
 FROM trees t JOIN planter p ON p.id = t.planter_id
