@@ -259,6 +259,29 @@ def write_stakeholders(result: SyncResult, stakeholder_path: str, relation_path:
         rows.unpersist()
 
 
+def provision_authors(
+    growers: DataFrame,
+    org_edges: DataFrame,
+    roots: DataFrame | None,
+    authors: DataFrame | None = None,
+) -> DataFrame:
+    """New messaging author handles: each grower's ``wallet``.
+
+    ``growers`` has ``wallet`` and ``organization_id``; ``roots`` has
+    ``root_id`` (the approved organizations, whose subtrees are included),
+    or is ``None`` to take every grower.  Handles already in ``authors``
+    (column ``handle``) and repeats are skipped, so a rerun adds nothing.
+    """
+    g = growers.where(F.col("wallet").isNotNull())
+    if roots is not None:
+        scope = org_descendants(org_edges, roots).select("org_id").distinct()
+        g = in_scope(g, "organization_id", scope)
+    handles = g.select(F.col("wallet").alias("handle")).distinct()
+    if authors is not None:
+        handles = handles.join(authors.select("handle"), "handle", "left_anti")
+    return handles
+
+
 def planter_contact(planter: DataFrame) -> DataFrame:
     return planter.select(F.col("id").alias("planter_id"), contact(F.col("phone"), F.col("email")).alias("contact"))
 

@@ -231,6 +231,109 @@ def export_planter_totals(
     ).orderBy(F.col("tree_count").desc(), F.col("id").asc())
 
 
+def tree_report(
+    tree: DataFrame,
+    capture: DataFrame,
+    grower_account: DataFrame,
+    stakeholder: DataFrame,
+    species: DataFrame,
+) -> DataFrame:
+    """One reporting row per active tree of the newer schema.
+
+    The tree's latest capture and that capture's grower are required (inner
+    joins); the grower's organization and the species are optional (left
+    joins on small, broadcast dimensions).  The grower's wallet stands as
+    the planter identifier.
+    """
+    caps = capture.select(
+        F.col("id").alias("_cid"), F.col("grower_account_id").alias("_gid"), F.col("note")
+    )
+    growers = grower_account.select(
+        F.col("id").alias("_gid"),
+        F.col("first_name").alias("planter_first_name"),
+        F.col("last_name").alias("planter_last_name"),
+        F.col("wallet").alias("planter_identifier"),
+        F.col("organization_id").alias("_org"),
+    )
+    orgs = broadcast_if_small(
+        stakeholder.select(
+            F.col("id").alias("_org"),
+            F.col("id").alias("planting_organization_uuid"),
+            F.col("org_name").alias("planting_organization_name"),
+        )
+    )
+    sp = broadcast_if_small(species.select(F.col("id").alias("_sp"), F.col("scientific_name").alias("species")))
+    active = tree.where(F.col("status") == "active").select(
+        F.col("id").alias("tree_uuid"),
+        F.col("created_at").alias("tree_created_at"),
+        "lat",
+        "lon",
+        F.col("latest_capture_id").alias("_cid"),
+        F.col("species_id").alias("_sp"),
+    )
+    return (
+        active.join(caps, "_cid")
+        .join(growers, "_gid")
+        .join(orgs, "_org", "left")
+        .join(sp, "_sp", "left")
+        .select(
+            "tree_uuid",
+            "tree_created_at",
+            "planter_first_name",
+            "planter_last_name",
+            "planter_identifier",
+            "lat",
+            "lon",
+            "note",
+            "planting_organization_uuid",
+            "planting_organization_name",
+            "species",
+        )
+    )
+
+
+# The earnings export's columns, in file order.
+EARNINGS_EXPORT_COLUMNS = [
+    "id",
+    "worker_id",
+    "contract_id",
+    "funder_id",
+    "amount",
+    "currency",
+    "calculated_at",
+    "consolidation_rule_id",
+    "consolidation_period_start",
+    "consolidation_period_end",
+    "payment_confirmation_id",
+    "payment_system",
+    "payment_confirmed_by",
+    "payment_confirmation_method",
+    "paid_at",
+    "payment_confirmed_at",
+    "status",
+    "batch_id",
+]
+
+
+def export_earnings(earnings: DataFrame, day: str) -> tuple[str, DataFrame]:
+    """Earnings paid in the calendar month before ``day``, and the export's
+    file name ``earning-YYYY-MM.csv``.
+
+    The period is ``[first day of that month, first day of the next)`` in
+    UTC, applied to ``paid_at`` and pushed to the scan.
+    """
+    import datetime as dt
+
+    d = dt.date.fromisoformat(day[:10])
+    first_this = d.replace(day=1)
+    last_prev = first_this - dt.timedelta(days=1)
+    first_prev = last_prev.replace(day=1)
+    rows = earnings.where(
+        (F.col("paid_at") >= ts_literal(first_prev.isoformat())) & (F.col("paid_at") < ts_literal(first_this.isoformat()))
+    ).select(*EARNINGS_EXPORT_COLUMNS)
+    return f"earning-{first_prev:%Y-%m}.csv", rows
+
+
 # ---------------------------------------------------------------- runners
 
 

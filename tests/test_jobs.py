@@ -75,3 +75,30 @@ def test_results_do_not_depend_on_partitioning(spark, tables):
     shuffled = tables.trees.repartition(7)
     again = sorted(contract_earnings(shuffled, tables.planter, tables.entity, tables.org_edges, tables.contract_terms).earnings.collect())
     assert base == again
+
+
+def test_sync_validation_on_built_tables(spark, tmp_path):
+    # Made-up organizations and persons: person 11 holds two planters.
+    entity = spark.createDataFrame(
+        [(100, "o", "Root", None, None, None, None, "org-100"), (101, "o", "Child", None, None, None, None, "org-101"),
+         (10, "p", None, "A", "B", None, None, "p-10"), (11, "p", None, "C", "D", None, None, "p-11")],
+        "id long, type string, name string, first_name string, last_name string, email string, phone string, stakeholder_uuid string",
+    )
+    edges = spark.createDataFrame([(100, 101)], "parent_id long, child_id long")
+    planter = spark.createDataFrame(
+        [(1, "A", "B", "a@x", "1", "f", "img1", 101, 10), (2, "C", "D", None, None, "m", "img2", 101, 11),
+         (3, "C", "D", None, None, "m", "img3", 999, 11)],
+        "id long, first_name string, last_name string, email string, phone string, gender string, image_url string, "
+        "organization_id long, person_id long",
+    )
+    res = sync_stakeholders(entity, planter, edges, root=100)
+    rows = {r.person_id: r for r in res.rows.collect()}
+    assert rows[10].parent_stakeholder_id == "org-101" and rows[10].planter_count == 1
+    assert rows[11].planter_count == 2 and rows[11].logo_url == "img2"
+    with pytest.raises(StakeholderSyncError):
+        write_stakeholders(res, str(tmp_path / "s"), str(tmp_path / "r"))
+    assert not (tmp_path / "s").exists()
+    ok = sync_stakeholders(entity, planter.where("id < 3"), edges, root=100)
+    assert write_stakeholders(ok, str(tmp_path / "s2"), str(tmp_path / "r2")) == 2
+    rel = {tuple(r) for r in spark.read.parquet(str(tmp_path / "r2")).collect()}
+    assert rel == {("org-101", "p-10"), ("org-101", "p-11")}
