@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .sizing import materialize
 
 CELL_FACTOR = 1.5
 _OFFSET = 1 << 30
@@ -104,9 +105,15 @@ def cluster_cells(points: DataFrame, eps: float, key: str, x: str = "x", y: str
         F.col("a.x0").alias("ax0"), F.col("a.x1").alias("ax1"), F.col("a.y0").alias("ay0"), F.col("a.y1").alias("ay1"),
         F.col("b.x0").alias("bx0"), F.col("b.x1").alias("bx1"), F.col("b.y0").alias("by0"), F.col("b.y1").alias("by1"),
     )
+    # Cell pairs feed several steps below; compute them once.
+    pairs = materialize(pairs)
     sure = pairs.where("sure").select(F.col("ca").alias("u"), F.col("cb").alias("v"))
     open_pairs = pairs.where(~F.col("sure"))
-    positions = pts.select("cell", "x", "y").distinct()
+    # Only cells of undecided pairs need their positions, each once.
+    open_cells = open_pairs.select(F.col("ca").alias("cell")).unionByName(
+        open_pairs.select(F.col("cb").alias("cell"))
+    ).distinct()
+    positions = pts.select("cell", "x", "y").join(open_cells, "cell", "left_semi").distinct()
     near_a = open_pairs.join(positions.withColumnRenamed("cell", "ca"), "ca").where(
         _dist_to_box(F.col("x"), F.col("y"), "b") <= eps
     ).select("ca", "cb", F.col("x").alias("pax"), F.col("y").alias("pay"))

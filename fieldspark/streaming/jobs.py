@@ -191,7 +191,7 @@ def _close_segments(open_rows: DataFrame, emitted: DataFrame, watermark, gap_s:
     new segment.  Returns the closed segments (numbered after the ones
     already emitted), the rows still open and the new emitted counts.
     """
-    lab = label_segments(step_metrics(open_rows), gap_s=gap_s)
+    lab = label_segments(step_metrics(open_rows), gap_s=gap_s).persist()
     segs = lab.groupBy("session_id", "segment_no").agg(
         F.min("captured_at").alias("starts_at"),
         F.max("captured_at").alias("ends_at"),
@@ -203,7 +203,7 @@ def _close_segments(open_rows: DataFrame, emitted: DataFrame, watermark, gap_s:
     closed_flag = F.when(F.col("_next").isNotNull(), F.col("_next") < watermark).otherwise(
         (F.unix_micros(watermark) - F.unix_micros("ends_at")) > F.lit(gap_s * 1_000_000)
     )
-    segs = segs.withColumn("_closed", F.coalesce(closed_flag, F.lit(False)))
+    segs = segs.withColumn("_closed", F.coalesce(closed_flag, F.lit(False))).persist()
     base = emitted.select("session_id", "emitted")
     closed = (
         segs.where("_closed")
@@ -225,7 +225,7 @@ def _close_segments(open_rows: DataFrame, emitted: DataFrame, watermark, gap_s:
         .join(base, "session_id", "full")
         .select("session_id", (F.coalesce("emitted", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("emitted"))
     )
-    return closed, still, new_counts
+    return closed, still, new_counts, [segs, lab]
 
 
 def start_session_segments(
@@ -250,10 +250,12 @@ def start_session_segments(
             open_rows = prev_open.unionByName(kept).dropDuplicates(["id"]).persist()
             emitted = read_before(spark, out, "emitted", batch_id, EMITTED)
             watermark = new_max.select(F.col("max_ts") - F.expr(f"INTERVAL {allowed}")).scalar()
-            closed, still, counts = _close_segments(open_rows, emitted, watermark, gap_s)
+            closed, still, counts, held = _close_segments(open_rows, emitted, watermark, gap_s)
             write_batch(closed, out, "segments", batch_id)
             write_batch(still, out, "open", batch_id)
             write_batch(counts, out, "emitted", batch_id)
+            for df in held:
+                df.unpersist()
             write_batch(flagged.agg(F.count(F.when(F.col("_late"), 1)).alias("late_rows")), out, "late", batch_id)
             write_batch(new_max, out, "max_seen", batch_id)
             open_rows.unpersist()
@@ -270,8 +272,10 @@ def flush_sessions(spark: SparkSession, out: str, gap_s: int = 7200) -> DataFram
     last = 1 << 62
     open_rows = read_before(spark, out, "open", last, OPEN_ROWS)
     emitted = read_before(spark, out, "emitted", last, EMITTED)
-    closed, _, _ = _close_segments(open_rows, emitted, F.lit("9999-12-31 00:00:00").cast("timestamp"), gap_s)
+    closed, _, _, held = _close_segments(open_rows, emitted, F.lit("9999-12-31 00:00:00").cast("timestamp"), gap_s)
     closed.write.mode("overwrite").parquet(f"{out}/flushed")
+    for df in held:
+        df.unpersist()
     return spark.read.schema(SEGMENTS).parquet(f"{out}/flushed")
 
 
