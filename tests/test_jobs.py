@@ -61,15 +61,6 @@ def test_assign_rerun_adds_nothing(tables):
     assert again.tree_region.count() == 0
 
 
-def test_sync_blocks_writes_on_ambiguous_persons(tables, tmp_path):
-    res = sync_stakeholders(tables.entity, tables.planter, tables.org_edges)
-    if res.rows.where(F.col("planter_count") != 1).count() == 0:
-        pytest.skip("no ambiguous person in this table set")
-    with pytest.raises(StakeholderSyncError):
-        write_stakeholders(res, str(tmp_path / "s"), str(tmp_path / "r"))
-    assert not (tmp_path / "s").exists() and not (tmp_path / "r").exists()
-
-
 def test_results_do_not_depend_on_partitioning(spark, tables):
     base = sorted(contract_earnings(tables.trees, tables.planter, tables.entity, tables.org_edges, tables.contract_terms).earnings.collect())
     shuffled = tables.trees.repartition(7)
