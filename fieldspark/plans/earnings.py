@@ -134,9 +134,9 @@ def rank_captures(trees: DataFrame, planter: DataFrame) -> DataFrame:
 
     Equal times share a rank and leave gaps (``1 +`` the number of strictly
     earlier captures).  A person may hold a large share of all captures, so
-    the rank is computed per ``(person, day)`` window plus the person's
+    the rank is computed per ``(person, hour)`` window plus the person's
     count on earlier days (see ``bucketed_rank``); no window holds more than
-    one person-day.
+    one person-hour.
     """
     persons = broadcast_if_small(
         planter.where(F.col("person_id").isNotNull()).select(

@@ -139,6 +139,19 @@ def best_region_per_capture_zoom(
     return best_region_per_zoom(pairs, region_zoom)
 
 
+def catchment_capture_counts(trees: DataFrame, geo_regions: DataFrame) -> DataFrame:
+    """Active captures and distinct planters inside each catchment region,
+    for catchment reports.  Overlapping catchments each count a capture."""
+    pts = active_captures(trees).select(F.col("id").alias("tree_id"), "planter_id", POINT)
+    catch = geo_regions.where(F.col("type_id") == CATCHMENT).select("id", "geom", F.col("name").alias("catchment"))
+    pairs = contained_in(pts.select("tree_id", POINT), catch, "tree_id", POINT).join(
+        pts.select("tree_id", "planter_id"), "tree_id"
+    )
+    return pairs.groupBy("region_id", "catchment").agg(
+        F.count("*").alias("capture_count"), F.count_distinct("planter_id").alias("planter_count")
+    )
+
+
 # ---------------------------------------------------------------- assignment
 
 
@@ -276,6 +289,11 @@ def run_active_tree_region(spark: SparkSession, root: str) -> DataFrame:
     return active_tree_region(tree_region, t.trees, t.geo_regions)
 
 
+def run_catchment_capture_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catchment_capture_counts(t.trees, t.geo_regions)
+
+
 def run_countries_in_continent(spark: SparkSession, root: str) -> DataFrame:
     return countries_in_continent(Tables(spark, root).geo_regions)
 
@@ -416,6 +434,12 @@ SELECT name, region_id, area_deg2, centroid FROM (
 ) WHERE rn = 1
 """
 
+CATCHMENT_CAPTURE_COUNTS_SQL = "WITH " + ACTIVE_POINTS_SQL + "," + containment_sql("type_id = 3") + """
+SELECT c.region_id, g.name AS catchment, count(*) AS capture_count, count(DISTINCT t.planter_id) AS planter_count
+FROM contains c JOIN geo_regions g ON g.id = c.region_id JOIN trees t ON t.id = c.key
+GROUP BY c.region_id, g.name
+"""
+
 ORGANIZATION_LOCATION_SQL = """
 SELECT p.organization_id, count(*) AS capture_count, avg(t.lon) AS lon, avg(t.lat) AS lat
 FROM trees t JOIN planter p ON p.id = t.planter_id
