@@ -130,27 +130,143 @@ def grid_cell(x: Column, size: float) -> Column:
     return F.floor(x / F.lit(size)).cast("long")
 
 
+# Iterations of Vincenty's longitude recurrence; it settles to machine
+# precision within a handful for any pair that is not nearly antipodal.
+VINCENTY_ITERATIONS = 12
+
+
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``, evaluated once.
+
+    Column expressions have no local variables, and a value used several
+    times would be copied into the expression tree each time; binding it
+    to a lambda variable of a one-element ``transform`` keeps the tree (and
+    the work) linear.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _vincenty_terms(lam: Column, u: Column) -> Column:
+    """``struct(ss, cs, sigma, sa, c2a, c2sm)`` for longitude difference
+    ``lam`` on the auxiliary sphere (``u`` holds the reduced latitudes)."""
+    return let(
+        F.struct(F.sin(lam).alias("sl"), F.cos(lam).alias("cl")),
+        lambda sc: let(
+            F.struct(
+                F.sqrt(
+                    (u["cu2"] * sc["sl"]) * (u["cu2"] * sc["sl"])
+                    + (u["cu1"] * u["su2"] - u["su1"] * u["cu2"] * sc["cl"])
+                    * (u["cu1"] * u["su2"] - u["su1"] * u["cu2"] * sc["cl"])
+                ).alias("ss"),
+                (u["su1"] * u["su2"] + u["cu1"] * u["cu2"] * sc["cl"]).alias("cs"),
+                (u["cu1"] * u["cu2"] * sc["sl"]).alias("num"),
+            ),
+            lambda s1: let(
+                F.struct(
+                    s1["ss"].alias("ss"),
+                    s1["cs"].alias("cs"),
+                    F.atan2(s1["ss"], s1["cs"]).alias("sigma"),
+                    F.when(s1["ss"] == 0, F.lit(0.0)).otherwise(s1["num"] / s1["ss"]).alias("sa"),
+                ),
+                lambda s2: let(
+                    F.struct(
+                        s2["ss"].alias("ss"),
+                        s2["cs"].alias("cs"),
+                        s2["sigma"].alias("sigma"),
+                        s2["sa"].alias("sa"),
+                        (1.0 - s2["sa"] * s2["sa"]).alias("c2a"),
+                    ),
+                    lambda s3: F.struct(
+                        s3["ss"].alias("ss"),
+                        s3["cs"].alias("cs"),
+                        s3["sigma"].alias("sigma"),
+                        s3["sa"].alias("sa"),
+                        s3["c2a"].alias("c2a"),
+                        F.when(s3["c2a"] == 0, F.lit(0.0))
+                        .otherwise(s3["cs"] - 2.0 * u["su1"] * u["su2"] / s3["c2a"])
+                        .alias("c2sm"),
+                    ),
+                ),
+            ),
+        ),
+    )
+
+
 def geodesic_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Distance in metres between two WGS84 points.
-
-    Uses the ellipsoid's meridional (M) and prime-vertical (N) radii of
-    curvature at the mean latitude: the north-south offset is scaled by M and
-    the east-west offset by ``N cos(lat)``.  For the short steps that decide
-    a segment split (up to a few kilometres) this agrees with the exact
-    geodesic to well under a millimetre; longer steps stay far above any
-    split limit.  The longitude difference is wrapped into [-180, 180).
+    """Geodesic distance in metres between two points on the WGS84
+    ellipsoid (Vincenty's inverse formula, 1975).
+
+    The longitude recurrence runs a fixed number of times inside one
+    ``aggregate`` expression and every intermediate value is bound once
+    (``let``), so the whole computation is one JVM column expression of
+    modest size.  Coincident points give 0.
     """
-    phi = F.radians((lat1 + lat2) / 2.0)
-    s = F.sin(phi)
-    w = F.sqrt(1.0 - WGS84_E2 * s * s)
-    n_rad = F.lit(WGS84_A) / w
-    m_rad = F.lit(WGS84_A * (1 - WGS84_E2)) / (w * w * w)
-    dlat = F.radians(lat2 - lat1)
-    dlon_deg = F.pmod(lon2 - lon1 + 180.0, F.lit(360.0)) - 180.0
-    dlon = F.radians(dlon_deg)
-    north = m_rad * dlat
-    east = n_rad * F.cos(phi) * dlon
-    return F.sqrt(north * north + east * east)
+    f = WGS84_F
+    a_axis = WGS84_A
+    b_axis = (1 - f) * a_axis
+    ep2 = (a_axis * a_axis - b_axis * b_axis) / (b_axis * b_axis)
+    u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
+    u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
+    inputs = F.struct(
+        F.sin(u1).alias("su1"),
+        F.cos(u1).alias("cu1"),
+        F.sin(u2).alias("su2"),
+        F.cos(u2).alias("cu2"),
+        F.radians(lon2 - lon1).alias("big_l"),
+    )
+
+    def solve(u):
+        def step(lam, _i):
+            return let(
+                _vincenty_terms(lam, u),
+                lambda t: let(
+                    (f / 16.0 * t["c2a"] * (4.0 + f * (4.0 - 3.0 * t["c2a"]))),
+                    lambda c: u["big_l"]
+                    + (1.0 - c)
+                    * f
+                    * t["sa"]
+                    * (t["sigma"] + c * t["ss"] * (t["c2sm"] + c * t["cs"] * (-1.0 + 2.0 * t["c2sm"] * t["c2sm"]))),
+                ),
+            )
+
+        lam = F.aggregate(F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), u["big_l"], step)
+
+        def distance(t):
+            return let(
+                t["c2a"] * ep2,
+                lambda usq: let(
+                    F.struct(
+                        (1.0 + usq / 16384.0 * (4096.0 + usq * (-768.0 + usq * (320.0 - 175.0 * usq)))).alias("a"),
+                        (usq / 1024.0 * (256.0 + usq * (-128.0 + usq * (74.0 - 47.0 * usq)))).alias("b"),
+                    ),
+                    lambda k: F.when(t["ss"] == 0, F.lit(0.0)).otherwise(
+                        b_axis
+                        * k["a"]
+                        * (
+                            t["sigma"]
+                            - k["b"]
+                            * t["ss"]
+                            * (
+                                t["c2sm"]
+                                + k["b"]
+                                / 4.0
+                                * (
+                                    t["cs"] * (-1.0 + 2.0 * t["c2sm"] * t["c2sm"])
+                                    - k["b"]
+                                    / 6.0
+                                    * t["c2sm"]
+                                    * (-3.0 + 4.0 * t["ss"] * t["ss"])
+                                    * (-3.0 + 4.0 * t["c2sm"] * t["c2sm"])
+                                )
+                            )
+                        )
+                    ),
+                ),
+            )
+
+        return let(_vincenty_terms(lam, u), distance)
+
+    return let(inputs, solve)
 
 
 def geojson_point(lon: Column, lat: Column) -> Column:

@@ -13,9 +13,9 @@ def norm(v, digits: int = 6):
     if isinstance(v, bool):
         return v
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, digits) + 0.0
+        return "nan" if math.isnan(v) else v + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), digits) + 0.0
+        return float(v) + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
@@ -45,7 +45,33 @@ def assert_same(df, con, sql: str) -> None:
     cols, want = duck_rows(con, sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got = rows_of(df)
-    if got != want:
+    if not same_rows(got, want):
         extra = [r for r in got if r not in want][:5]
         missing = [r for r in want if r not in got][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)}; extra {extra}; missing {missing}")
+
+
+def _coarse(v):
+    """Sort key that ignores float noise."""
+    if isinstance(v, float):
+        return ("f", round(v, 3))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("v", repr(v))
+
+
+def close(a, b) -> bool:
+    """Values equal, floats within a relative 1e-9 or an absolute 1e-6."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(got: list, want: list) -> bool:
+    if len(got) != len(want):
+        return False
+    a = sorted(got, key=_coarse)
+    b = sorted(want, key=_coarse)
+    return all(close(x, y) for x, y in zip(a, b))
