@@ -53,8 +53,3 @@ def set_flag(target: DataFrame, matches: DataFrame, key: str, column: str, value
 def insert_if_absent(existing: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
     """Rows of ``new`` (first per key) whose key is not in ``existing``."""
     return new.dropDuplicates(key).join(existing.select(*key), key, "left_anti")
-
-
-def append_rows(existing: DataFrame, new: DataFrame) -> DataFrame:
-    """``existing`` plus ``new``, aligned by column name; missing columns NULL."""
-    return existing.unionByName(new, allowMissingColumns=True)

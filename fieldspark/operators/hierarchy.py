@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from .sizing import broadcast_if_small, materialize
 
 
-
 def _clean_edges(edges: DataFrame) -> DataFrame:
     return (
         edges.where(F.col("parent_id").isNotNull() & F.col("child_id").isNotNull())
@@ -58,8 +57,7 @@ def org_closure(edges: DataFrame) -> DataFrame:
             "anc", F.col("_far").alias("desc"), (F.col("depth") + F.col("_d2")).alias("depth")
         )
         closure = materialize(
-            closure.unionByName(longer).groupBy("anc", "desc").agg(F.min("depth").alias("depth")),
-            reliable=True,
+            closure.unionByName(longer).groupBy("anc", "desc").agg(F.min("depth").alias("depth"))
         )
         reach *= 2
         row = closure.agg(F.count("*").alias("n"), F.max("depth").alias("d")).first()

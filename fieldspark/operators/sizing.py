@@ -26,16 +26,12 @@ def broadcast_if_small(
     return F.broadcast(df) if n <= max_rows else df
 
 
-def materialize(df: DataFrame, reliable: bool = True) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage for the next loop iteration.
 
-    ``reliable`` writes a checkpoint to ``spark.checkpoint.dir`` (shared
-    storage), which survives the loss of executors; otherwise the frame is
-    cached, and a lost block is recomputed from its lineage.
+    The frame is checkpointed to ``spark.checkpoint.dir`` (shared storage),
+    so a lost executor costs a re-read, not a recomputation of every earlier
+    round, and the next round's plan starts from a file scan.
     """
-    if reliable:
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
-    df = df.cache()
-    df.count()
-    return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.ids import key_uuid, key_uuid_sql
 from ..functions.status import is_true
 from ..functions.text import contact, name_key
-from ..operators.changes import update_from
+from ..operators.changes import insert_if_absent, update_from
 from ..operators.hierarchy import in_scope, org_closure, org_descendants, org_scope, roots_frame
 from ..operators.sizing import broadcast_if_small
 from ..sources.tables import Tables
@@ -276,10 +276,10 @@ def provision_authors(
     if roots is not None:
         scope = org_descendants(org_edges, roots).select("org_id").distinct()
         g = in_scope(g, "organization_id", scope)
-    handles = g.select(F.col("wallet").alias("handle")).distinct()
-    if authors is not None:
-        handles = handles.join(authors.select("handle"), "handle", "left_anti")
-    return handles
+    handles = g.select(F.col("wallet").alias("handle"))
+    if authors is None:
+        return handles.distinct()
+    return insert_if_absent(authors.select("handle"), handles, ["handle"])
 
 
 def planter_contact(planter: DataFrame) -> DataFrame:
