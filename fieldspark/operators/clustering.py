@@ -13,9 +13,9 @@ planting sites, so the work is done on grid cells instead (Gan and Tao,
 2. Only cells at most two apart on either axis can link.  A cell pair is
    decided from the two point boxes when possible: boxes farther apart than
    ``eps`` never link, boxes whose farthest corners are within ``eps``
-   always link.  The remaining pairs are settled by a join of the distinct
-   positions of the two cells that lie within ``eps`` of the other cell's
-   box.
+   always link.  The remaining pairs repeat the test on a finer grid of
+   sub-cells, and only sub-cell pairs that are still open compare
+   positions.
 3. Connected components of the cell graph (large-star / small-star).
 
 Every step works on cells or on positions near cell borders; the points
@@ -59,9 +59,10 @@ def _box_span(a: str, b: str):
     return F.sqrt(dx * dx + dy * dy)
 
 
-def _dist_to_box(x, y, prefix: str):
-    dx = F.greatest(F.lit(0.0), F.col(f"{prefix}x0") - x, x - F.col(f"{prefix}x1"))
-    dy = F.greatest(F.lit(0.0), F.col(f"{prefix}y0") - y, y - F.col(f"{prefix}y1"))
+def _box_to_box(x0, x1, y0, y1, prefix: str):
+    """Gap between a box and the box ``{prefix}x0..`` of an open pair."""
+    dx = F.greatest(F.lit(0.0), F.col(f"{prefix}x0") - x1, x0 - F.col(f"{prefix}x1"))
+    dy = F.greatest(F.lit(0.0), F.col(f"{prefix}y0") - y1, y0 - F.col(f"{prefix}y1"))
     return F.sqrt(dx * dx + dy * dy)
 
 
@@ -109,30 +110,76 @@ def cluster_cells(points: DataFrame, eps: float, key: str, x: str = "x", y: str
     pairs = materialize(pairs)
     sure = pairs.where("sure").select(F.col("ca").alias("u"), F.col("cb").alias("v"))
     open_pairs = pairs.where(~F.col("sure"))
-    # Only cells of undecided pairs need their positions, each once.
+    checked = _settle_open_pairs(pts, open_pairs, eps)
+    comps = connected_components(sure.unionByName(checked))
+    labels = summary.select("cell").join(comps.withColumnRenamed("node", "cell"), "cell", "left").select(
+        "cell", F.coalesce(F.col("root"), F.col("cell")).alias("root")
+    )
+    return Cells(pts, summary, labels)
+
+
+# Sub-cells per cell side used to settle undecided cell pairs.
+SUB_FACTOR = 16
+
+
+def _settle_open_pairs(pts: DataFrame, open_pairs: DataFrame, eps: float) -> DataFrame:
+    """Linked ``(u, v)`` among cell pairs that the cell boxes leave open.
+
+    The points of the open cells are summarised on a finer grid (side
+    ``eps / SUB_FACTOR``), and sub-cell pairs are decided from their boxes
+    the same way as cells.  Only sub-cell pairs that are still undecided
+    (their boxes straddle ``eps``) compare positions, so the pairwise work
+    is confined to two tiny sub-cells at a distance of almost exactly
+    ``eps``; the number of sub-cell pairs per cell pair is bounded by the
+    geometry, not by the number of points.
+    """
+    g = eps / SUB_FACTOR
     open_cells = open_pairs.select(F.col("ca").alias("cell")).unionByName(
         open_pairs.select(F.col("cb").alias("cell"))
     ).distinct()
-    positions = pts.select("cell", "x", "y").join(open_cells, "cell", "left_semi").distinct()
-    near_a = open_pairs.join(positions.withColumnRenamed("cell", "ca"), "ca").where(
-        _dist_to_box(F.col("x"), F.col("y"), "b") <= eps
-    ).select("ca", "cb", F.col("x").alias("pax"), F.col("y").alias("pay"))
-    near_b = open_pairs.join(positions.withColumnRenamed("cell", "cb"), "cb").where(
-        _dist_to_box(F.col("x"), F.col("y"), "a") <= eps
-    ).select("ca", "cb", F.col("x").alias("pbx"), F.col("y").alias("pby"))
+    fine = (
+        pts.select("cell", "x", "y")
+        .join(open_cells, "cell", "left_semi")
+        .withColumn("sx", F.floor(F.col("x") / g).cast("long"))
+        .withColumn("sy", F.floor(F.col("y") / g).cast("long"))
+    )
+    subs = fine.groupBy("cell", "sx", "sy").agg(
+        F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1")
+    )
+    side_a = open_pairs.join(subs.withColumnRenamed("cell", "ca"), "ca").where(
+        _box_to_box(F.col("x0"), F.col("x1"), F.col("y0"), F.col("y1"), "b") <= eps
+    ).select("ca", "cb", F.struct(F.col("sx"), F.col("sy"), "x0", "x1", "y0", "y1").alias("sa"))
+    side_b = open_pairs.join(subs.withColumnRenamed("cell", "cb"), "cb").where(
+        _box_to_box(F.col("x0"), F.col("x1"), F.col("y0"), F.col("y1"), "a") <= eps
+    ).select("ca", "cb", F.struct(F.col("sx"), F.col("sy"), "x0", "x1", "y0", "y1").alias("sb"))
+    sub_pairs = (
+        side_a.join(side_b, ["ca", "cb"])
+        .where(_box_gap("sa", "sb") <= eps)
+        .withColumn("sure", _box_span("sa", "sb") <= eps)
+    )
+    sub_pairs = materialize(sub_pairs)
+    by_box = sub_pairs.where("sure").select("ca", "cb").distinct()
+    undecided = sub_pairs.where(~F.col("sure")).join(by_box, ["ca", "cb"], "left_anti").select(
+        "ca", "cb", F.col("sa.sx").alias("asx"), F.col("sa.sy").alias("asy"),
+        F.col("sb.sx").alias("bsx"), F.col("sb.sy").alias("bsy"),
+    )
+    positions = fine.select("cell", "sx", "sy", "x", "y").distinct()
+    pa = undecided.join(
+        positions.select(F.col("cell").alias("ca"), F.col("sx").alias("asx"), F.col("sy").alias("asy"),
+                         F.col("x").alias("pax"), F.col("y").alias("pay")),
+        ["ca", "asx", "asy"],
+    )
+    pb = positions.select(F.col("cell").alias("cb"), F.col("sx").alias("bsx"), F.col("sy").alias("bsy"),
+                          F.col("x").alias("pbx"), F.col("y").alias("pby"))
     dx = F.col("pax") - F.col("pbx")
     dy = F.col("pay") - F.col("pby")
-    checked = (
-        near_a.join(near_b, ["ca", "cb"])
+    by_points = (
+        pa.join(pb, ["cb", "bsx", "bsy"])
         .where(F.sqrt(dx * dx + dy * dy) <= eps)
-        .select(F.col("ca").alias("u"), F.col("cb").alias("v"))
+        .select("ca", "cb")
         .distinct()
     )
-    comps = connected_components(sure.unionByName(checked))
-    labels = summary.select("cell").join(comps.withColumnRenamed("node", "cell"), "cell", "left").select(
-        "cell", F.coalesce(F.col("root"), F.col("cell")).alias("root")
-    )
-    return Cells(pts, summary, labels)
+    return by_box.unionByName(by_points).select(F.col("ca").alias("u"), F.col("cb").alias("v"))
 
 
 def cluster_summaries(cells: Cells) -> DataFrame:
