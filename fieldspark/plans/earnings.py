@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import ts_literal
@@ -65,9 +65,11 @@ def term_pieces(terms: DataFrame) -> DataFrame:
         .union(active.select(F.col("end_date").alias("b")))
         .distinct()
     )
-    nxt = bounds.alias("x").join(
-        bounds.alias("y"), F.col("y.b") > F.col("x.b")
-    ).groupBy(F.col("x.b").alias("piece_start")).agg(F.min("y.b").alias("piece_end"))
+    # Consecutive boundaries form the pieces; the boundary list has at most
+    # two rows per term, so one ordered window over it is cheap.
+    nxt = bounds.select(
+        F.col("b").alias("piece_start"), F.lead("b").over(Window.orderBy("b")).alias("piece_end")
+    ).where(F.col("piece_end").isNotNull())
     cover = nxt.join(
         active,
         (active["start_date"] <= nxt["piece_start"]) & (active["end_date"] >= nxt["piece_end"]),
@@ -84,18 +86,39 @@ def term_pieces(terms: DataFrame) -> DataFrame:
     )
 
 
+def _utc_day_number(ts) -> F.Column:
+    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("long")
+
+
 def match_terms(captures: DataFrame, terms: DataFrame, time_col: str = "time_created") -> DataFrame:
     """Captures inside an active term, with the earliest such term.
 
     ``start_date <= t < end_date``; a capture in several terms is paid to the
     earliest by ``(start_date, end_date, id)``; ``terms_matched`` counts them.
     Captures in no active term drop out.
+
+    The disjoint term pieces are exploded to the UTC days they touch, so
+    each capture meets its candidates through an equi-join on the day (a
+    hash lookup in a broadcast table sized by the terms, not the captures)
+    and a range test on at most two candidates.
     """
-    pieces = broadcast_if_small(term_pieces(terms))
+    days = term_pieces(terms).withColumn(
+        "_day",
+        F.explode(
+            F.sequence(
+                _utc_day_number(F.col("piece_start")),
+                _utc_day_number(F.col("piece_end") - F.expr("INTERVAL 1 MICROSECOND")),
+            )
+        ),
+    )
+    days = broadcast_if_small(days)
     t = F.col(time_col)
-    return captures.join(
-        pieces, (t >= pieces["piece_start"]) & (t < pieces["piece_end"])
-    ).drop("piece_start", "piece_end", "term_start")
+    located = captures.withColumn("_day", _utc_day_number(t))
+    return (
+        located.join(days, "_day")
+        .where((t >= F.col("piece_start")) & (t < F.col("piece_end")))
+        .drop("_day", "piece_start", "piece_end", "term_start")
+    )
 
 
 # ---------------------------------------------------------------- aggregates
