@@ -24,10 +24,14 @@ def land(table_path: str, folder: str, parts: int) -> list[str]:
     os.makedirs(folder, exist_ok=True)
     n = t.num_rows
     names = []
+    base = 1_700_000_000
     for i in range(parts):
         lo, hi = n * i // parts, n * (i + 1) // parts
         name = os.path.join(folder, f"part-{i:04d}.parquet")
         pq.write_table(t.slice(lo, hi - lo), name)
+        # The file source takes files in modification-time order; space them
+        # out so that arrival order is the table order.
+        os.utime(name, (base + 10 * i, base + 10 * i))
         names.append(name)
     return names
 
