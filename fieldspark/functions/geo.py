@@ -192,7 +192,44 @@ def _vincenty_terms(lam: Column, u: Column) -> Column:
     )
 
 
+# Above this many metres the short-step formula hands over to Vincenty.
+EXACT_ABOVE_M = 150.0
+
+
+def short_step_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Distance in metres for short steps on the WGS84 ellipsoid.
+
+    The north-south offset is scaled by the meridional radius of curvature
+    and the east-west offset by the prime-vertical radius times the cosine,
+    both at the mean latitude; the longitude difference is wrapped.  Up to a
+    few hundred metres this agrees with the ellipsoidal geodesic to within
+    micrometres, and it is plain arithmetic that compiles with the scan.
+    """
+    phi = F.radians((lat1 + lat2) / 2.0)
+    s = F.sin(phi)
+    w = F.sqrt(1.0 - WGS84_E2 * s * s)
+    n_rad = F.lit(WGS84_A) / w
+    m_rad = F.lit(WGS84_A * (1 - WGS84_E2)) / (w * w * w)
+    dlat = F.radians(lat2 - lat1)
+    dlon = F.radians(F.pmod(lon2 - lon1 + 180.0, F.lit(360.0)) - 180.0)
+    north = m_rad * dlat
+    east = n_rad * F.cos(phi) * dlon
+    return F.sqrt(north * north + east * east)
+
+
 def geodesic_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Geodesic distance in metres between two points on the WGS84
+    ellipsoid.
+
+    Steps up to ``EXACT_ABOVE_M`` (nearly all field steps) use the
+    short-step formula; longer ones use Vincenty's inverse formula, which is
+    evaluated only on those rows.
+    """
+    short = short_step_distance_m(lat1, lon1, lat2, lon2)
+    return F.when(short > EXACT_ABOVE_M, vincenty_distance_m(lat1, lon1, lat2, lon2)).otherwise(short)
+
+
+def vincenty_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Geodesic distance in metres between two points on the WGS84
     ellipsoid (Vincenty's inverse formula, 1975).
 
