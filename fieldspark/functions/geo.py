@@ -9,8 +9,6 @@ inside the JVM next to the scan and needs no Python worker.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -316,4 +314,3 @@ def geojson_point(lon: Column, lat: Column) -> Column:
 
 # Vertices per quarter circle when a point or line is buffered.
 BUFFER_QUAD_SEGMENTS = 8
-BUFFER_ANGLES = [2 * math.pi * k / (4 * BUFFER_QUAD_SEGMENTS) for k in range(4 * BUFFER_QUAD_SEGMENTS)]

@@ -80,11 +80,6 @@ def text_column(field) -> F.Column:
     return F.col(field.name).cast("string").alias(field.name)
 
 
-def as_text(df: DataFrame) -> DataFrame:
-    """Every column as text, as the CSV writer will emit it."""
-    return df.select(*[text_column(f) for f in df.schema.fields])
-
-
 def csv_line_bytes(df: DataFrame) -> F.Column:
     """Upper bound on the bytes of a row of text columns written as one CSV
     line with its newline: every non-NULL field counted as quoted, quotes

@@ -66,3 +66,47 @@ def test_tokens_append_and_stamp(spark, tables, tmp_path):
     stamped = trees.join(tokens.selectExpr("tree_id AS id", "token_id AS t"), "id")
     assert stamped.where("token_id = t").count() == tokens.count()
     assert trees.count() == tables.trees.count()
+
+
+def test_write_steps_round_trip(spark, tables, tmp_path):
+    from fieldspark.plans.identity import link_persons
+    from fieldspark.plans.maps import assign_regions
+    from fieldspark.plans.publish import publish_assignment, publish_export_parts, publish_links, publish_segments
+    from fieldspark.plans.quality import ingest_raw_captures, write_ingested
+    from fieldspark.plans.reports import export_captures
+    from fieldspark.plans.sessions import segment_sessions
+    from fieldspark.plans.species import species_review, write_review
+
+    ing = ingest_raw_captures(tables.raw_capture)
+    write_ingested(ing, str(tmp_path / "clean"), str(tmp_path / "quarantine"))
+    clean = spark.read.parquet(str(tmp_path / "clean"))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert clean.count() + quarantine.count() == ing.count()
+    assert quarantine.where("status = 'ok'").count() == 0
+
+    review = species_review(tables.species_predictions)
+    write_review(review, str(tmp_path / "pairs"), str(tmp_path / "manifest"))
+    manifest = spark.read.json(str(tmp_path / "manifest"))
+    assert manifest.columns == ["source-ref"]
+    assert manifest.count() == review.pairs.select("image_url").distinct().count()
+
+    rows = export_captures(tables.trees, tables.planter, tables.org_edges)
+    publish_export_parts(rows, str(tmp_path / "parts"), "captures.csv", "id", max_bytes=4096)
+    from fieldspark.sources.sinks import CSV_READ_OPTIONS
+
+    back = spark.read.options(**CSV_READ_OPTIONS).csv(str(tmp_path / "parts"))
+    assert back.count() == rows.count()
+
+    seg = segment_sessions(tables.field_sessions, tables.raw_capture)
+    publish_segments(seg, *(str(tmp_path / n) for n in ("segments", "raw", "sessions", "bad")))
+    assert spark.read.parquet(str(tmp_path / "raw")).count() == tables.raw_capture.count()
+    assert spark.read.parquet(str(tmp_path / "segments")).count() == seg.segments.count()
+
+    link = link_persons(tables.planter, tables.entity, tables.org_edges)
+    publish_links(link, str(tmp_path / "entity"), str(tmp_path / "planter"))
+    assert spark.read.parquet(str(tmp_path / "entity")).count() == link.entities.count()
+
+    assign = assign_regions(tables.trees, tables.geo_regions, tables.region_zoom)
+    publish_assignment(assign, str(tmp_path / "tree_region"), str(tmp_path / "trees2"))
+    flagged = spark.read.parquet(str(tmp_path / "trees2")).where("cluster_regions_assigned")
+    assert flagged.count() >= assign.tree_region.select("tree_id").distinct().count()
