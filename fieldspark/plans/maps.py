@@ -22,6 +22,7 @@ from ..operators.spatial import (
     contained_in,
     countries_in_continent,
     largest_region_per_name,
+    with_regions_left,
 )
 from ..sources.tables import Tables
 from .regions_sql import ACTIVE_POINTS_SQL, ALL_POINTS_SQL, containment_sql, region_area_sql, region_edges_sql
@@ -114,10 +115,15 @@ def approx_distinct_planters_by_country(
 
 
 def captures_outside_regions(trees: DataFrame, geo_regions: DataFrame) -> DataFrame:
-    """Active captures inside no country, or with no point."""
+    """Active captures inside no country, or with no point.
+
+    The outer spatial join keeps a capture in no country as one row with a
+    NULL region, so a filter finds them in the same pass over the captures,
+    with no anti-join shuffle.
+    """
     act = active_captures(trees).select(F.col("id").alias("tree_id"), "planter_id", POINT)
-    inside = contained_in(act.select("tree_id", POINT), _regions_of_type(geo_regions, COUNTRY), "tree_id", POINT)
-    return act.join(inside.select("tree_id"), "tree_id", "left_anti").select(
+    located = with_regions_left(act, _regions_of_type(geo_regions, COUNTRY), "tree_id", POINT)
+    return located.where(F.col("region_id").isNull()).select(
         "tree_id", "planter_id", F.col(POINT)["lon"].alias("lon"), F.col(POINT)["lat"].alias("lat")
     )
 

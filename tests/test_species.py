@@ -47,3 +47,10 @@ def test_review(spark):
     assert pairs[("noext.json", "Baobab")].review_name == "noext_Baobab"
     c = review_counts(frame(spark), 0.7).first()
     assert (c.files, c.parsed_files, c.passing_pairs) == (7, 5, 4)
+
+
+def test_quarantine_lists_unparsed_files(spark):
+    from fieldspark.plans.species import quarantined_predictions
+
+    got = sorted(r.file_name for r in quarantined_predictions(frame(spark)).collect())
+    assert got == ["d.jpg.json", "e.jpg.json"]
