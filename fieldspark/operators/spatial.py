@@ -23,6 +23,11 @@ from .sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
 # cell table stays in the tens of thousands of rows for a world map.
 DEFAULT_CELL_DEG = 1.0
 
+# Most polygon vertices a broadcast may carry: the region shapes of the
+# inner join, or the per-cell candidate table of the outer join (boundary
+# cells carry their region's rings).  Above it the joins shuffle instead.
+CELL_VERTEX_LIMIT = 5_000_000
+
 
 def _edges(geom) -> F.Column:
     """Every ring edge of a polygon as ``struct(ax, ay, bx, by)``."""
@@ -133,14 +138,20 @@ def points_in_regions(
     # The unclassified grid bounds the cell table's size and is cheap to count.
     grid_rows = region_grid(regions.select("id", "geom"), cell_deg).limit(BROADCAST_ROW_LIMIT + 1).count()
     cells = broadcast_if_small(region_cells(regions, cell_deg), known_rows=grid_rows)
-    shapes = broadcast_if_small(
-        regions.select(
-            F.col("id").alias("region_id"),
-            "geom",
-            polygon_bounds(F.col("geom")).alias("_bb"),
-            *region_extra,
-        )
+    shapes = regions.select(
+        F.col("id").alias("region_id"),
+        "geom",
+        polygon_bounds(F.col("geom")).alias("_bb"),
+        *region_extra,
     )
+    # Rows say little about polygons: broadcast the shapes only while their
+    # vertices fit the bound; beyond it the candidates shuffle on the
+    # region id (AQE splits a region that holds most of the points).
+    vertices = regions.agg(
+        F.coalesce(F.sum(F.size(F.flatten(F.flatten(F.col("geom"))))), F.lit(0)).alias("v")
+    ).first()["v"]
+    if vertices <= CELL_VERTEX_LIMIT:
+        shapes = broadcast_if_small(shapes)
     px = F.col(point_col)["lon"]
     py = F.col(point_col)["lat"]
     located = points.where(px.isNotNull() & py.isNotNull()).withColumn(
@@ -180,12 +191,6 @@ def contained_in(
     )
 
 
-# Most polygon vertices that the per-cell candidate table of the outer join
-# may carry (boundary cells carry their region's rings); above it the outer
-# join falls back to a shuffle join on the fact key.
-CELL_VERTEX_LIMIT = 5_000_000
-
-
 def with_regions_left(
     facts: DataFrame,
     regions: DataFrame,
