@@ -24,6 +24,7 @@ from ..operators.spatial import (
     largest_region_per_name,
     with_regions_left,
 )
+from ..operators.spatial import points_in_regions as regions_containing
 from ..sources.tables import Tables
 from .regions_sql import ACTIVE_POINTS_SQL, ALL_POINTS_SQL, containment_sql, region_area_sql, region_edges_sql
 
@@ -43,10 +44,9 @@ def country_members(trees: DataFrame, geo_regions: DataFrame, extra: tuple[str,
     """``(tree_id, region_id, *extra)`` for active captures strictly inside a
     country region."""
     pts = active_captures(trees).select(F.col("id").alias("tree_id"), POINT, *extra)
-    pairs = contained_in(pts.select("tree_id", POINT), _regions_of_type(geo_regions, COUNTRY), "tree_id", POINT)
-    if not extra:
-        return pairs
-    return pairs.join(pts.select("tree_id", *extra), "tree_id")
+    # The extra columns ride through the spatial join, so nothing is joined
+    # back (and shuffled) afterwards.
+    return regions_containing(pts, _regions_of_type(geo_regions, COUNTRY), POINT).drop(POINT)
 
 
 # ---------------------------------------------------------------- counts
@@ -101,7 +101,7 @@ def daily_captures_by_country(trees: DataFrame, geo_regions: DataFrame) -> DataF
 
 
 def approx_distinct_planters_by_country(
-    trees: DataFrame, geo_regions: DataFrame, rsd: float = 0.01
+    trees: DataFrame, geo_regions: DataFrame, rsd: float = 0.004
 ) -> DataFrame:
     """HyperLogLog++ estimate of distinct planters per country.
 
@@ -150,9 +150,7 @@ def catchment_capture_counts(trees: DataFrame, geo_regions: DataFrame) -> DataFr
     for catchment reports.  Overlapping catchments each count a capture."""
     pts = active_captures(trees).select(F.col("id").alias("tree_id"), "planter_id", POINT)
     catch = geo_regions.where(F.col("type_id") == CATCHMENT).select("id", "geom", F.col("name").alias("catchment"))
-    pairs = contained_in(pts.select("tree_id", POINT), catch, "tree_id", POINT).join(
-        pts.select("tree_id", "planter_id"), "tree_id"
-    )
+    pairs = regions_containing(pts, catch, POINT)
     return pairs.groupBy("region_id", "catchment").agg(
         F.count("*").alias("capture_count"), F.count_distinct("planter_id").alias("planter_count")
     )

@@ -93,3 +93,25 @@ def test_sync_validation_on_built_tables(spark, tmp_path):
     assert write_stakeholders(ok, str(tmp_path / "s2"), str(tmp_path / "r2")) == 2
     rel = {tuple(r) for r in spark.read.parquet(str(tmp_path / "r2")).collect()}
     assert rel == {("org-101", "p-10"), ("org-101", "p-11")}
+
+
+def test_sketches_stay_within_their_error(spark, tables):
+    from fieldspark.plans.maps import approx_distinct_planters_by_country, country_members
+    from fieldspark.plans.quality import approx_planter_volume_quantiles, planter_counts
+
+    est = {r.region_id: r.planters_estimate for r in approx_distinct_planters_by_country(tables.trees, tables.geo_regions).collect()}
+    exact = {
+        r.region_id: r.n
+        for r in country_members(tables.trees, tables.geo_regions, ("planter_id",))
+        .where(F.col("planter_id").isNotNull())
+        .groupBy("region_id")
+        .agg(F.count_distinct("planter_id").alias("n"))
+        .collect()
+    }
+    assert set(est) == set(exact)
+    assert all(abs(est[k] - v) <= 0.05 * v for k, v in exact.items())
+
+    counts = sorted(r.n for r in planter_counts(tables.trees).collect())
+    for r in approx_planter_volume_quantiles(tables.trees).collect():
+        ranks = [i / len(counts) for i, c in enumerate(counts) if c == r.value]
+        assert ranks and min(abs(x - r.q) for x in ranks) <= 0.01 + 1 / len(counts)
