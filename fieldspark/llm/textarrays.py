@@ -95,11 +95,25 @@ def words(raw: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return starts, ends, np.searchsorted(offs, starts, side="right") - 1
 
 
+class SpanHasher:
+    """64-bit hashes of byte spans, equal for equal bytes wherever they lie."""
+
+    def __init__(self, raw: np.ndarray):
+        self.sums = np.zeros(len(raw) + 1, np.uint64)
+        np.cumsum(_BYTE_KEYS[raw] * _power_table(_BASE, len(raw)), out=self.sums[1:])
+        self.shift = _power_table(_BASE_INVERSE, len(raw) + 1)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[starts]) * self.shift[starts])
+
+    def of_length(self, length: int) -> np.ndarray:
+        """The hash of the ``length`` bytes from every position on."""
+        return mix((self.sums[length:] - self.sums[:-length]) * self.shift[: max(len(self.sums) - length, 0)])
+
+
 def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span, equal for equal bytes wherever they lie."""
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTE_KEYS[raw] * _power_table(_BASE, len(raw)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table(_BASE_INVERSE, len(raw) + 1)[starts])
+    """The hash of each byte span."""
+    return SpanHasher(raw)(starts, ends)
 
 
 def word_hashes(raw: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
