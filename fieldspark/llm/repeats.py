@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +39,9 @@ WIDTH = LENGTH - GRAM + 1
 #: Anchors are found in stretches of this many bytes (24 bits hold a place).
 STRETCH = 1 << 23
 #: Documents per task where work is cut by documents.
-GROUP = 4000
+GROUP = 2000
+#: Runs that a task holds before it sends them on.
+HELD = 400_000
 
 _PLACE = np.uint64((1 << 24) - 1)
 _RUNS = "slot int, docs binary, starts binary, counts binary, anchors binary, runs binary"
@@ -142,26 +145,35 @@ _SPANS = "doc long, starts binary, counts binary, anchors binary"
 def _group_runs(docs: DataFrame, slots: int) -> DataFrame:
     """Spans by document: decided repeats (no anchors), and runs still open."""
 
+    def sent(held: list[tuple], turn: int) -> pa.RecordBatch:
+        ids, starts, counts, anchors, hashes, first, _ = _sorted_runs(*(np.concatenate(x) for x in zip(*held, strict=True)))
+        # A run that repeats right here is decided; only its first copy travels on.
+        again = ~first
+        rows = [_row(turn % slots, ids[again], starts[again], counts[again])] if again.any() else []
+        ids, starts, counts, anchors, hashes = (x[first] for x in (ids, starts, counts, anchors, hashes))
+        ends = np.searchsorted(anchors, (np.arange(1, slots + 1, dtype=object) * 2**52 // slots).astype(np.uint64))
+        begin = 0
+        for slot, end in enumerate(ends.tolist()):
+            if end > begin:
+                at = slice(begin, end)
+                rows.append(_row(slot, ids[at], starts[at], counts[at], anchors[at], hashes[at]))
+            begin = end
+        return _batch(rows)
+
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, turn = [], TaskContext.get().partitionId()
         for batch in batches:
-            for part in pieces(batch, "text", 2 << 20):
+            for part in pieces(batch, "text", 1 << 20):
                 raw, offs = flat(part.column(1))
                 starts, counts, anchors, hashes = anchored_runs(raw, offs)
                 which = np.searchsorted(offs, starts, side="right") - 1
                 ids = part.column(0).to_numpy(zero_copy_only=False)
-                ids, starts, counts, anchors, hashes, first, _ = _sorted_runs(ids[which], starts - offs[which], counts, anchors, hashes)
-                # A run that repeats right here is decided; only its first copy travels on.
-                again = ~first
-                rows = [_row(int(mix(np.uint64([part.num_rows + len(raw)]))[0] % np.uint64(slots)), ids[again], starts[again], counts[again])] if again.any() else []
-                ids, starts, counts, anchors, hashes = (x[first] for x in (ids, starts, counts, anchors, hashes))
-                ends = np.searchsorted(anchors, (np.arange(1, slots + 1, dtype=object) * 2**52 // slots).astype(np.uint64))
-                begin = 0
-                for slot, end in enumerate(ends.tolist()):
-                    if end > begin:
-                        at = slice(begin, end)
-                        rows.append(_row(slot, ids[at], starts[at], counts[at], anchors[at], hashes[at]))
-                    begin = end
-                yield _batch(rows)
+                held.append((ids[which], starts - offs[which], counts, anchors, hashes))
+                if sum(len(x[0]) for x in held) >= HELD:
+                    yield sent(held, turn)
+                    held, turn = [], turn + 1
+        if held:
+            yield sent(held, turn)
 
     def decided(table: pa.Table) -> pa.Table:
         known = table["anchors"].is_null().to_numpy()
@@ -182,7 +194,7 @@ def _compare_open_runs(texts: DataFrame, open_runs: DataFrame, slots: int) -> Da
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, "text", 2 << 20):
+            for part in pieces(batch, "text", 1 << 20):
                 raw, offs = flat(part.column(1))
                 held: list[list[np.ndarray]] = []
                 for k, (doc, starts, counts, anchors) in enumerate(zip(*(part.column(c).to_pylist() for c in (0, 2, 3, 4)), strict=True)):
@@ -234,7 +246,7 @@ def repeated_spans(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     slots = max(8, texts.count() // GROUP)
     grouped = materialize(_group_runs(texts.where("doc_id is not null"), slots), "repeats")
-    compared = _compare_open_runs(texts, grouped.where("anchors is not null"), slots)
+    compared = _compare_open_runs(texts, grouped.where("anchors is not null"), 4 * slots)
     spans = (
         grouped.where("anchors is null").unionByName(compared)
         .groupBy("doc").agg(F.collect_list("starts").alias("starts"), F.collect_list("counts").alias("counts"))
