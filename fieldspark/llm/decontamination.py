@@ -33,14 +33,18 @@ BROADCAST_WINDOWS = 500_000
 
 
 def template_words(text: Column | str) -> Column:
-    """Lower-case words of a text without punctuation, slots marked; null is empty."""
-    t = F.translate(F.coalesce(text, F.lit("")), NAME + NUMBER + UNIT, "   ")
+    """Lower-case words of a text without punctuation, slots marked; null is empty.
+
+    The marks themselves are control characters that texts do not hold; where
+    one does, its word counts as a slot.
+    """
+    t = F.coalesce(text, F.lit(""))
     # A name is a capitalised word inside a sentence.
-    t = F.regexp_replace(t, r"(?<=[\p{Ll},;] )(\p{Lu}\p{L}+)", NAME + "$1")
-    t = F.regexp_replace(t, r"(?<![\p{L}\p{N}])(\d+(?:[.,]\d+)*)", NUMBER + "$1 ")
+    t = F.regexp_replace(t, r" (?<=[\p{Ll},;] )(\p{Lu}\p{L}+)", f" {NAME}$1")
+    t = F.regexp_replace(t, r"([0-9]++(?:[.,][0-9]+)*)", f" {NUMBER}$1 ")
     t = F.lower(t)
-    t = F.regexp_replace(t, rf"({NUMBER}[\d.,]+ +)({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}$2")
-    t = F.regexp_replace(t, rf"(?:(?<!\d)[.,]|[.,](?!\d)|[^\p{{L}}\p{{M}}\p{{N}}{NAME}-{UNIT}.,])+", " ")
+    t = F.regexp_replace(t, rf"({NUMBER}[0-9.,]+ +)({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}$2")
+    t = F.regexp_replace(t, rf"(?:[.,](?![0-9])|[^\p{{L}}\p{{M}}\p{{N}}{NAME}-{UNIT}.,])+", " ")
     return F.filter(F.split(t, " "), lambda w: w != "")
 
 
@@ -55,18 +59,21 @@ def windows(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     Texts with fewer than ``WINDOW`` words have no window.
     """
     words = df.select(key, template_words(F.col(text)).alias("words"))
-    hashed = words.where(F.size("words") >= WINDOW).select(
+    hashed = words.select(
         key,
         F.transform("words", lambda w: F.xxhash64(F.when(_is_slot(w), F.substring(w, 1, 1)).otherwise(w))).alias("kinds"),
         F.transform("words", lambda w: F.when(_is_slot(w), F.xxhash64(w)).otherwise(F.lit(0).cast("long"))).alias("values"),
     )
-    cut = F.transform(
-        F.sequence(F.lit(1), F.size("kinds") - (WINDOW - 1)),
-        lambda i: F.struct(
-            F.xxhash64(F.slice("kinds", i, WINDOW)).alias("template"), F.slice("values", i, WINDOW).alias("slots")
-        ),
+    # A filter on the number of words would be pushed down and cut every text
+    # twice; slice() would copy the whole array for every window.
+    steps = range(WINDOW)
+    templates = F.transform(
+        F.when(F.size("kinds") >= WINDOW, F.sequence(F.lit(0), F.size("kinds") - WINDOW)),
+        lambda i: F.xxhash64(*[F.get("kinds", i + k) for k in steps]),
+    )
+    return hashed.select(key, "values", F.posexplode(templates).alias("place", "template")).select(
+        key, "place", "template", F.array(*[F.get("values", F.col("place") + k) for k in steps]).alias("slots")
     )
-    return hashed.select(key, F.posexplode(cut).alias("place", "window")).select(key, "place", "window.template", "window.slots")
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
