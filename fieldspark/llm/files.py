@@ -17,7 +17,7 @@ def create(folder: str, stem: str, suffix: str):
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
     name = f"{stem}-{uuid.uuid4().hex}{suffix}"
-    return f"{folder.rstrip('/')}/{name}", system.open_output_stream(f"{path.rstrip('/')}/{name}")
+    return f"{folder.rstrip('/')}/{name}", system.open_output_stream(f"{path.rstrip('/')}/{name}", compression=None)
 
 
 def open_input(uri: str):
