@@ -20,7 +20,7 @@ def test_round_trip_and_lookup(spark, tmp_path, monkeypatch):
         assert tuple(rows[page]) == want
     key = df.where("page_id = 8").select(capture_key(df.url)).first()[0]
     assert key == "org,example,site0)/p/1?q=é"
-    found = [r for f in files.collect() for r in CaptureIndex(f.archive, f.index).find(key)]
+    found = [r for f in files.collect() for r in CaptureIndex(f["archive"], f["index"]).find(key)]
     assert {h["WARC-Record-ID"] for h, _ in found} == {"<urn:page:8>", "<urn:page:36>"}
 
 
