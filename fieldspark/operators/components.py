@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from .sizing import materialize
 
-MAX_ROUNDS = 100
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -58,19 +56,17 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return oriented.join(inner, "lo", "left_semi").limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node that has an edge; ``root`` is the
     smallest node of its component.  ``edges`` has long columns ``u`` and
     ``v``; direction and repeats do not matter.  Isolated nodes are absent
     (each is its own component).  Stops as soon as the edges form stars
     around each component's smallest node."""
     cur = materialize(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
-    for _ in range(max_rounds):
+    while True:
         cur = materialize(_small_star(_large_star(cur)))
         if _is_star_forest(cur):
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     star = cur.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("root"))
     roots = star.select(F.col("root").alias("node"), F.col("root")).distinct()
     return star.unionByName(roots).groupBy("node").agg(F.min("root").alias("root"))

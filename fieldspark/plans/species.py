@@ -27,6 +27,18 @@ def image_name(file_name: Column) -> Column:
     return F.regexp_replace(file_name, r"\.json$", "")
 
 
+def json_object(body: Column) -> Column:
+    """The members of a JSON object as text; NULL for anything else.
+
+    The body is read as the only element of an array, because the parser would
+    otherwise ignore what follows a complete object.
+    """
+    wrapped = F.from_json(
+        F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"}
+    )
+    return F.when(F.size(wrapped) == 1, wrapped[0])
+
+
 def parse_predictions(body: Column) -> Column:
     """``map<string,double>`` of a JSON object body; NULL when the body is
     not a JSON object.
@@ -35,7 +47,7 @@ def parse_predictions(body: Column) -> Column:
     including null, are dropped.  A key repeated in the object keeps its
     last value.
     """
-    raw = F.from_json(body, "map<string,string>")
+    raw = json_object(body)
     entries = F.map_entries(raw)
     last_of_key = F.filter(
         entries,
@@ -64,7 +76,7 @@ def ingest_predictions(species_predictions: DataFrame) -> DataFrame:
 def quarantined_predictions(species_predictions: DataFrame) -> DataFrame:
     """Prediction files whose body is not a JSON object."""
     files = species_predictions.dropDuplicates(["file_name"])
-    return files.where(F.from_json(F.col("body"), "map<string,string>").isNull())
+    return files.where(json_object(F.col("body")).isNull())
 
 
 def review_name(image: Column, species: Column) -> Column:

@@ -135,9 +135,18 @@ class Tables:
         The stream carries ``_file`` and ``_row`` (file name and row index in
         the file) so that jobs can reason about arrival order.
         """
+        path = table_path(self.root, name)
+        if _is_folder(self.spark, path):
+            return file_stream(self.spark, path, name, max_files_per_trigger)
         return file_stream(self.spark, self.root, name, max_files_per_trigger, f"{name}.parquet")
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset is a folder of part files, on any storage Spark reads."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory()
+
+
 def file_stream(
     spark: SparkSession,
     folder: str,

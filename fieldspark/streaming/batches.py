@@ -11,6 +11,7 @@ behind.  Nothing is appended twice and nothing depends on batch sizes.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -49,7 +50,9 @@ def read_before(
     if df is None:
         return spark.createDataFrame([], schema)
     earlier = df.where(F.col("batch_id") < batch_id)
-    latest = earlier.select(F.max("batch_id")).scalar()
+    # A batch may leave an empty state, so its folder counts and not its rows.
+    written = [int(m[1]) for f in df.inputFiles() if (m := re.search(r"/batch_id=(\d+)/", f))]
+    latest = max((b for b in written if b < batch_id), default=-1)
     return earlier.where(F.col("batch_id") == latest).drop("batch_id")
 
 

@@ -1,21 +1,12 @@
-"""Shared fixtures: one local Spark session, the test table folders and a
-DuckDB connection over the same tables."""
+"""Shared fixtures: one local Spark session and the test table folders."""
 
 from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = [
-    "trees", "planter", "planter_registrations", "entity", "org_edges", "geo_regions",
-    "region_zoom", "field_sessions", "raw_capture", "contract_terms", "tree_species",
-    "species_predictions",
-]
-
-
 @pytest.fixture(scope="session")
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -39,13 +30,3 @@ def spark(tmp_path_factory):
     if s.sparkContext.getCheckpointDir() is None:
         s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield s
-
-
-def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

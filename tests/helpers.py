@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
+
+import duckdb
 
 
 def norm(v, digits: int = 6):
@@ -75,3 +78,20 @@ def same_rows(got: list, want: list) -> bool:
     a = sorted(got, key=_coarse)
     b = sorted(want, key=_coarse)
     return all(close(x, y) for x, y in zip(a, b))
+
+
+TABLES = [
+    "trees", "planter", "planter_registrations", "entity", "org_edges", "geo_regions",
+    "region_zoom", "field_sessions", "raw_capture", "contract_terms", "tree_species",
+    "species_predictions",
+]
+
+
+def duck_over(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con

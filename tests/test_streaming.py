@@ -112,3 +112,14 @@ def test_session_segments_match_batch(spark, small, tmp_path):
         F.count_distinct("lon", "lat").alias("distinct_points"),
     )
     assert got == rows_of(want)
+
+
+def test_stream_reads_every_part_file_of_a_table(spark, data_root, tmp_path):
+    from fieldspark.sources.tables import Tables
+
+    source = os.path.join(data_root, "sf0.001", "trees.parquet")
+    trees = spark.read.parquet(source)
+    trees.repartition(3).write.parquet(str(tmp_path / "trees.parquet"))
+    query = Tables(spark, str(tmp_path)).stream("trees").writeStream.format("memory").queryName("all_parts").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert spark.table("all_parts").count() == trees.count()
