@@ -5,7 +5,8 @@ Jobs compute new DataFrames; these functions put them in place.  Tables
 that a job both reads and changes are written to a new location (a Parquet
 path that a plan is reading must not be overwritten), so every function
 takes its destinations as arguments and callers swap locations after a
-successful run.
+successful run.  Appends skip rows that are there already, so a job whose later
+write failed can run again.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.sinks import refuse_if_published, replace_slice, replace_table, write_csv, write_csv_parts
+from ..operators.changes import update_from
+from ..sources.sinks import append_absent, refuse_if_published, replace_slice, replace_table, write_csv, write_csv_parts
 from .earnings import EarningsResult
 from .identity import LinkResult, new_entity_rows
 from .leaderboard import CONFIG_NAME, board_document
@@ -63,25 +65,33 @@ def publish_export_parts(
 
 def publish_earnings(result: EarningsResult, earnings_path: str, trees_path: str) -> None:
     """Append the earnings rows and write ``trees`` with the stamps."""
-    result.earnings.write.mode("append").parquet(earnings_path)
+    append_absent(result.earnings, earnings_path, ["earnings_id"])
     result.trees.write.mode("errorifexists").parquet(trees_path)
 
 
 def publish_tokens(result: MintResult, tokens_path: str, trees_path: str) -> None:
     """Append the tokens and write ``trees`` with each minted token id."""
-    result.tokens.write.mode("append").parquet(tokens_path)
+    append_absent(result.tokens, tokens_path, ["tree_id"])
     result.trees.write.mode("errorifexists").parquet(trees_path)
 
 
 def publish_links(result: LinkResult, entity_path: str, planter_path: str) -> None:
-    """Append the new person entities and write the linked planters."""
-    new_entity_rows(result.entities).write.mode("append").parquet(entity_path)
-    result.planter.write.mode("errorifexists").parquet(planter_path)
+    """Append the new person entities and write the linked planters.
+
+    Planters are linked to the entities as stored: when an earlier attempt has
+    already written them, a new attempt computes other ids.
+    """
+    rows = new_entity_rows(result.entities)
+    append_absent(rows, entity_path, ["stakeholder_uuid"])
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(entity_path)
+    links = result.entities.select("stakeholder_uuid", "planter_id").join(stored, "stakeholder_uuid")
+    links = links.select(F.col("planter_id").alias("id"), F.col("id").alias("_stored"))
+    update_from(result.planter, links, "id", {"person_id": "_stored"}).write.mode("errorifexists").parquet(planter_path)
 
 
 def publish_assignment(result: AssignResult, tree_region_path: str, trees_path: str) -> None:
     """Append the region rows and write ``trees`` with the assigned flags."""
-    result.tree_region.write.mode("append").parquet(tree_region_path)
+    append_absent(result.tree_region, tree_region_path, ["tree_id", "zoom_level"])
     result.trees.write.mode("errorifexists").parquet(trees_path)
 
 
@@ -90,7 +100,7 @@ def publish_segments(
 ) -> None:
     """Append the segments and quarantined rows; write the stamped captures
     and the marked sessions."""
-    result.segments.write.mode("append").parquet(segments_path)
-    result.quarantine.write.mode("append").parquet(quarantine_path)
+    append_absent(result.segments, segments_path, ["segment_id"])
+    append_absent(result.quarantine, quarantine_path, ["id"])
     result.raw_capture.write.mode("errorifexists").parquet(raw_capture_path)
     result.field_sessions.write.mode("errorifexists").parquet(sessions_path)

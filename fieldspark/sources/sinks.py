@@ -7,6 +7,7 @@ DataFrame writer, so the data never passes through the driver.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,6 +154,24 @@ def replace_slice(df: DataFrame, path: str, column: str, value) -> None:
     df.drop(column).write.mode("overwrite").parquet(slice_path)
 
 
+def append_absent(df: DataFrame, path: str, key: list[str]) -> None:
+    """Append the rows of ``df`` whose ``key`` the table at ``path`` lacks.
+
+    A job that failed after this write can then run again without a second copy
+    of its rows.  Null keys match each other.  A missing table is created.
+    """
+    try:
+        there = df.sparkSession.read.schema(df.schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        old = there.select(*[F.col(k).alias(f"_old_{k}") for k in key])
+        same = [F.col(k).eqNullSafe(F.col(f"_old_{k}")) for k in key]
+        df = df.join(old, same, "left_anti")
+    df.write.mode("append").parquet(path)
+
+
 def write_manifest(urls: DataFrame, path: str, url_col: str = "image_url") -> None:
     """One JSON line per URL under the key ``source-ref``."""
     urls.select(F.col(url_col).alias("source-ref")).write.mode("errorifexists").json(path)

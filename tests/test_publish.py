@@ -110,3 +110,31 @@ def test_write_steps_round_trip(spark, tables, tmp_path):
     publish_assignment(assign, str(tmp_path / "tree_region"), str(tmp_path / "trees2"))
     flagged = spark.read.parquet(str(tmp_path / "trees2")).where("cluster_regions_assigned")
     assert flagged.count() >= assign.tree_region.select("tree_id").distinct().count()
+
+
+def test_retry_after_a_failed_second_write_adds_nothing(spark, tables, tmp_path):
+    """The second table's place is taken at first, so its write fails."""
+    from fieldspark.plans.identity import link_persons, new_entity_rows
+    from fieldspark.plans.publish import publish_links
+
+    taken = tmp_path / "taken"
+    taken.mkdir()
+    minted = mint_tokens(tables.trees, tables.planter, tables.org_edges)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        publish_tokens(minted, str(tmp_path / "tokens"), str(taken))
+    publish_tokens(minted, str(tmp_path / "tokens"), str(tmp_path / "trees"))
+    tokens = spark.read.parquet(str(tmp_path / "tokens"))
+    assert tokens.count() == tokens.select("tree_id").distinct().count() == minted.tokens.count() > 0
+
+    entity = str(tmp_path / "entity")
+    new_entity_rows(link_persons(tables.planter, tables.entity, tables.org_edges).entities).limit(0).write.parquet(entity)
+    first = link_persons(tables.planter, tables.entity, tables.org_edges)
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        publish_links(first, entity, str(taken))
+    stored = {r.stakeholder_uuid: r.id for r in spark.read.parquet(entity).collect()}
+    grown = tables.entity.unionByName(spark.read.parquet(entity), allowMissingColumns=True)
+    again = link_persons(tables.planter, grown, tables.org_edges)
+    publish_links(again, entity, str(tmp_path / "planter"))
+    assert {r.stakeholder_uuid: r.id for r in spark.read.parquet(entity).collect()} == stored
+    linked = {r.id: r.person_id for r in spark.read.parquet(str(tmp_path / "planter")).collect()}
+    assert all(linked[r.planter_id] == stored[r.stakeholder_uuid] for r in first.entities.collect())
