@@ -259,6 +259,10 @@ def write_stakeholders(result: SyncResult, stakeholder_path: str, relation_path:
         rows.unpersist()
 
 
+#: Organizations whose growers get messaging author handles.
+APPROVED_ROOTS = [103, 106, 107, 112, 140, 170]
+
+
 def provision_authors(
     growers: DataFrame,
     org_edges: DataFrame,
@@ -381,6 +385,15 @@ def run_org_descendants(spark: SparkSession, root: str, roots: tuple[int, ...] =
     return org_descendants(t.org_edges, roots_frame(spark, roots))
 
 
+def run_provision_authors(spark: SparkSession, root: str) -> DataFrame:
+    """New handles for growers under the approved organizations; a handle that
+    any account holds already exists."""
+    t = Tables(spark, root)
+    growers = t.grower_account
+    taken = growers.select(F.col("author_handle").alias("handle"))
+    return provision_authors(growers, t.org_edges, roots_frame(spark, APPROVED_ROOTS), taken)
+
+
 def run_org_scope_captures(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return org_scope_captures(t.trees, t.planter, t.org_edges)
@@ -520,3 +533,14 @@ SELECT e.id AS organization_id,
   (SELECT count(*) FROM caps WHERE caps.active AND caps.organization_id IN (SELECT org_id FROM reach WHERE root_id = e.id)) AS subtree_active
 FROM entity e WHERE e.type = 'o'
 """
+
+PROVISION_AUTHORS_SQL = f"""
+WITH RECURSIVE scope(org_id) AS (
+  SELECT unnest({APPROVED_ROOTS})::BIGINT
+  UNION
+  SELECT e.child_id FROM org_edges e JOIN scope s ON e.parent_id = s.org_id
+)
+SELECT DISTINCT wallet AS handle FROM grower_account
+WHERE organization_id IN (SELECT org_id FROM scope)
+  AND wallet NOT IN (SELECT author_handle FROM grower_account WHERE author_handle IS NOT NULL)
+"""

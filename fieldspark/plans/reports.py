@@ -342,6 +342,10 @@ def run_capture_report(spark: SparkSession, root: str) -> DataFrame:
     return capture_report(t.trees, t.planter, t.entity, t.tree_species, t.geo_regions, t.org_edges)
 
 
+def run_export_earnings(spark: SparkSession, root: str) -> DataFrame:
+    return export_earnings(Tables(spark, root).earnings, "2024-07-15")[1]
+
+
 def run_verification_status_counts(spark: SparkSession, root: str) -> DataFrame:
     return verification_status_counts(Tables(spark, root).trees)
 
@@ -465,3 +469,8 @@ WHERE p.organization_id IN (SELECT org_id FROM scope)
 GROUP BY ALL
 ORDER BY tree_count DESC, p.id
 """
+
+EXPORT_EARNINGS_SQL = f"""
+SELECT {", ".join(EARNINGS_EXPORT_COLUMNS)} FROM earnings
+WHERE paid_at >= TIMESTAMPTZ '2024-06-01 00:00:00+00' AND paid_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'
+"""

@@ -100,6 +100,36 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "tree_species": _schema(("id", L), ("name", S)),
     "species_predictions": _schema(("file_name", S), ("body", S)),
+    "earnings": _schema(
+        ("id", L),
+        ("uuid", S),
+        ("worker_id", S),
+        ("contract_id", S),
+        ("funder_id", S),
+        ("consolidation_rule_id", S),
+        ("amount", T.DecimalType(18, 2)),
+        ("currency", S),
+        ("calculated_at", TS),
+        ("consolidation_period_start", TS),
+        ("consolidation_period_end", TS),
+        ("payment_confirmation_id", S),
+        ("payment_system", S),
+        ("payment_confirmed_by", S),
+        ("payment_confirmation_method", S),
+        ("paid_at", TS),
+        ("payment_confirmed_at", TS),
+        ("status", S),
+        ("batch_id", S),
+    ),
+    "grower_account": _schema(
+        ("id", L),
+        ("planter_id", L),
+        ("wallet", S),
+        ("first_name", S),
+        ("last_name", S),
+        ("organization_id", L),
+        ("author_handle", S),
+    ),
 }
 
 
