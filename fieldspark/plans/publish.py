@@ -21,6 +21,7 @@ from .identity import LinkResult, new_entity_rows
 from .leaderboard import CONFIG_NAME, board_document
 from .maps import AssignResult
 from .sessions import SegmentResult
+from .species import quarantined_predictions
 from .tokens import MintResult
 
 
@@ -104,3 +105,13 @@ def publish_segments(
     append_absent(result.quarantine, quarantine_path, ["id"])
     result.raw_capture.write.mode("errorifexists").parquet(raw_capture_path)
     result.field_sessions.write.mode("errorifexists").parquet(sessions_path)
+
+
+def publish_authors(handles: DataFrame, path: str) -> None:
+    """Append new messaging author handles; a handle is never added twice."""
+    append_absent(handles, path, ["handle"])
+
+
+def quarantine_predictions(species_predictions: DataFrame, path: str) -> None:
+    """Append the prediction files that do not parse, each file once."""
+    append_absent(quarantined_predictions(species_predictions), path, ["file_name"])

@@ -138,3 +138,15 @@ def test_retry_after_a_failed_second_write_adds_nothing(spark, tables, tmp_path)
     assert {r.stakeholder_uuid: r.id for r in spark.read.parquet(entity).collect()} == stored
     linked = {r.id: r.person_id for r in spark.read.parquet(str(tmp_path / "planter")).collect()}
     assert all(linked[r.planter_id] == stored[r.stakeholder_uuid] for r in first.entities.collect())
+
+
+def test_handles_and_unreadable_files_are_written_once(spark, tmp_path):
+    from fieldspark.plans.publish import publish_authors, quarantine_predictions
+
+    # Bodies are made up: one object, one cut short, one with text after it.
+    files = spark.createDataFrame([("a.json", '{"X": 0.9}'), ("b.json", '{"X": 0.'), ("c.json", '{"X": 1} end')], "file_name string, body string")
+    for names in (["ann", "Ann"], ["ann", "bo"]):
+        publish_authors(spark.createDataFrame([(n,) for n in names], "handle string"), str(tmp_path / "authors"))
+        quarantine_predictions(files, str(tmp_path / "bad"))
+    assert sorted(r.handle for r in spark.read.parquet(str(tmp_path / "authors")).collect()) == ["Ann", "ann", "bo"]
+    assert sorted(r.file_name for r in spark.read.parquet(str(tmp_path / "bad")).collect()) == ["b.json", "c.json"]
