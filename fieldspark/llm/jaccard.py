@@ -55,7 +55,9 @@ def _by_slot(slots: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 def _repeated_shingles(docs: DataFrame, slots: int, size: int) -> DataFrame:
     """One row per document: doc_id, n_shingles, and for documents that may
-    have a near duplicate the repeated ``shingles`` and the ``keys`` among them."""
+    have a near duplicate the repeated ``shingles`` and the ``keys`` among them.
+    ``alike`` tells whether another document of this size with the same repeated
+    shingles is a near duplicate, although all their other shingles differ."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = 0
@@ -121,13 +123,14 @@ def _repeated_shingles(docs: DataFrame, slots: int, size: int) -> DataFrame:
             {
                 "doc_id": pa.array(ids.astype(np.int64)), "n_shingles": pa.array(sizes),
                 "shingles": pa.array(sets, pa.binary()), "keys": pa.array(keys, pa.list_(pa.int64())),
+                "alike": pa.array(100 * (right - left) >= 75 * (2 * sizes - (right - left))),
             }
         )
 
     return (
         docs.mapInArrow(hashed, _PACKED)
         .groupBy("slot").applyInArrow(repeated, _PACKED)
-        .groupBy("slot").applyInArrow(gathered, "doc_id long, n_shingles long, shingles binary, keys array<long>")
+        .groupBy("slot").applyInArrow(gathered, "doc_id long, n_shingles long, shingles binary, keys array<long>, alike boolean")
     )
 
 
@@ -173,18 +176,22 @@ def near_duplicates(docs: DataFrame, size: int = 5) -> DataFrame:
     slots = max(8, rows.count() // GROUP)
     found = materialize(_repeated_shingles(rows.where("doc_id is not null"), slots, size), "shingles")
 
-    # Equal sets are one set from here on.
+    # Documents of one size with the same repeated shingles are equally similar
+    # to any other document, so one of them is compared for all.
     some = found.where("shingles is not null").withColumn("same", F.struct("n_shingles", F.xxhash64("shingles"), F.crc32("shingles")))
     first = some.groupBy("same").agg(F.min("doc_id").alias("first"))
-    copies = some.join(first, "same").where("doc_id != first").select(F.col("doc_id").alias("u"), F.col("first").alias("v"))
-    sets = some.join(first, F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"]).drop("same")
+    others = some.join(first, "same").where("doc_id != first").select(F.col("doc_id").alias("u"), F.col("first").alias("v"), "alike")
+    sets = some.join(first, F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"]).drop("same", "alike")
 
     keyed = sets.select("doc_id", F.explode("keys").alias("key"))
     heads = keyed.groupBy("key").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1")
     candidates = keyed.join(heads, "key").where("doc_id != head").select(F.col("doc_id").alias("u"), F.col("head").alias("v"))
     groups = connected_components(candidates)
     links = _links(sets.drop("keys"), groups, slots)
-    components = connected_components(links.unionByName(copies)).select(F.col("node").alias("doc_id"), "root")
+    components = connected_components(links.unionByName(others.where("alike").drop("alike")))
+    # Those that are not alike link only through what the compared one links to.
+    through = others.where("not alike").join(components, F.col("v") == F.col("node")).select(F.col("u").alias("node"), "root")
+    components = components.unionByName(through).withColumnRenamed("node", "doc_id")
     nameless = rows.where("doc_id is null").select("doc_id", F.lit(None).cast("long").alias("n_shingles"), F.lit(None).cast("long").alias("component_id"))
     return (
         found.select("doc_id", "n_shingles").join(components, "doc_id", "left")

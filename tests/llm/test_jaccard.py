@@ -83,6 +83,17 @@ def test_near_duplicates_match_all_pairs(spark):
     check(spark, corpus())
 
 
+def test_words_replaced_in_place(spark):
+    """Equal in size and in all that repeats, but too different to link."""
+    words = [f"w{i}" for i in range(100)]
+    copy = ["new" if i in (20, 50, 80) else w for i, w in enumerate(words)]
+    check(spark, [" ".join(words), " ".join(copy)])
+    common = [f"c{i}" for i in range(88)]
+    longer = [" ".join(common + [f"{k}{i}" for i in range(16)]) for k in "xyz"]
+    check(spark, longer)
+    check(spark, [*longer, " ".join(common)])  # similar to each of them
+
+
 def test_large_groups_are_cut_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "GROUP", 7)
     check(spark, corpus()[:100])
