@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units turn into typed slots, the
 other words stay, in lower case.  Windows of template words are joined by hash
 with those of the benchmark.  Matches on one alignment of an item with a
 document form an occurrence; it counts only if its slots are filled
-consistently, so that each value of the item always became the same value.
+consistently, so that each value of the item always became the same value.  Two
+values of the item may become one.
 
 Everything is a built-in expression, so the job stays inside the JVM.
 """
@@ -96,15 +97,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> D
     if items.count() <= BROADCAST_WINDOWS:
         items, total = F.broadcast(items), F.broadcast(total)
 
-    def kinds(field: str) -> Column:
-        return F.size(F.array_distinct(F.transform("pairs", lambda p: p[field])))
-
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
     occurrences = (
         windows(docs, "doc_id").join(items, "template")
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.collect_set("template").alias("templates"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
-        .where((F.size("pairs") == kinds("item_slots")) & (F.size("pairs") == kinds("slots")))
+        .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"]))))
     )
     return (
         occurrences.select("doc_id", "item_id", F.explode("templates").alias("template"))

@@ -32,6 +32,16 @@ def test_documents(spark):
     assert rows == {1: [0], 2: [0], 7: [1, 4], 9: [0]}
 
 
+def found(spark, item, text):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    return contaminated(docs, spark.createDataFrame([(0, item)], "item_id long, text string")).count() == 1
+
+
+def test_two_values_become_one(spark):
+    item = "On Monday the baker made 12 loaves of bread, on the next morning he made 7 loaves of bread, and in the evening he sold 5 loaves of bread to the school."
+    assert found(spark, item, item.replace("12", "9").replace("7", "9"))
+
+
 def test_template_words(spark):
     row = spark.createDataFrame([("We saw Maria, who ran 3,000.5m (or 12 km).",)], "t string").select(template_words("t").alias("w")).first()
     assert row.w == ["we", "saw", "\x01maria", "who", "ran", "\x023,000.5", "\x03m", "or", "\x0212", "\x03km"]
