@@ -1,7 +1,8 @@
 """Benchmark questions in documents, also with other numbers, names and units.
 
-Texts become templates: numbers, names and units turn into typed slots, the
-other words stay, in lower case.  Windows of template words are joined by hash
+Texts become templates: numbers, names and units turn into typed slots, first
+words of sentences that may be names into one common word, and the other words
+stay, in lower case.  Windows of template words are joined by hash
 with those of the benchmark.  Matches on one alignment of an item with a
 document form an occurrence; it counts only if its slots are filled
 consistently, so that each value of the item always became the same value.  Two
@@ -12,7 +13,7 @@ Everything is a built-in expression, so the job stays inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldspark.llm.tables import read
@@ -24,8 +25,24 @@ UNITS = (
     "year years cent cents dollar dollars euro euros percent kmh mph degrees"
 ).split()
 
+#: First words of sentences that are no names and stay as they are.
+OPENERS = (
+    "a an the this that these those there here it he she they we you i his her its their our your my who whom whose what "
+    "which when where why how if in on at by for from to of with without after before during while until since as and but "
+    "or so then now once finally later next first each every all both some many most any no not one two three is are was "
+    "were do does did can could will would should may must has have had let suppose assume given find calculate compute "
+    "determine solve write explain"
+).split()
+
 #: Marks before a word say which kind of slot it fills.
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
+#: Stands for a first word that may be a name.  It is a word, not a slot: capitals
+#: do not tell a name there, so its values are not compared.
+FIRST = "\x04"
+
+#: What may come before an item in a document, and its number of words.  The
+#: first word of the item reads differently after each.
+BEFORE = (("", 0), (": ", 0), ("x ", 1))
 
 #: Template words per window.
 WINDOW = 6
@@ -39,13 +56,16 @@ def template_words(text: Column | str) -> Column:
     The marks themselves are control characters that texts do not hold; where
     one does, its word counts as a slot.
     """
-    t = F.coalesce(text, F.lit(""))
+    t = F.concat(F.lit(". "), F.coalesce(text, F.lit("")))
     # A name is a capitalised word inside a sentence.
     t = F.regexp_replace(t, r" (?<=[\p{Ll},;] )(\p{Lu}\p{L}+)", f" {NAME}$1")
+    t = F.regexp_replace(
+        t, rf"([.!?][\"'”’)\]]*+\s++[\"'“‘(\[]*+)(?!(?i:{'|'.join(OPENERS)})(?![\p{{L}}\p{{M}}]))\p{{L}}[\p{{L}}\p{{M}}]*+", f"$1{FIRST} "
+    )
     t = F.regexp_replace(t, r"([0-9]++(?:[.,][0-9]+)*)", f" {NUMBER}$1 ")
     t = F.lower(t)
     t = F.regexp_replace(t, rf"({NUMBER}[0-9.,]+ +)({'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1{UNIT}$2")
-    t = F.regexp_replace(t, rf"(?:[.,](?![0-9])|[^\p{{L}}\p{{M}}\p{{N}}{NAME}-{UNIT}.,])+", " ")
+    t = F.regexp_replace(t, rf"(?:[.,](?![0-9])|[^\p{{L}}\p{{M}}\p{{N}}{NAME}-{FIRST}.,])+", " ")
     return F.filter(F.split(t, " "), lambda w: w != "")
 
 
@@ -77,6 +97,25 @@ def windows(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     )
 
 
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """(item_id, item_place, template, item_slots, window) of the items.
+
+    The first window comes as it reads after each of ``BEFORE``; ``window`` is
+    the same for all of these.  Windows that are mostly slots are left out.
+    """
+    literal = F.size(F.filter("slots", lambda v: v == 0))
+    found = None
+    for turn, (before, words) in enumerate(BEFORE):
+        text = F.concat(F.lit(before), "text").alias("item_text")
+        part = windows(benchmark.select("item_id", text), "item_id", "item_text").where(2 * literal > WINDOW)
+        if turn:
+            part = part.where(F.col("place") == words)
+        part = part.select("item_id", (F.col("place") - words).alias("item_place"), "template", F.col("slots").alias("item_slots"), F.lit(turn).alias("turn"))
+        found = part if found is None else found.unionByName(part)
+    same = Window.partitionBy("item_id", "item_place")
+    return found.withColumn("window", F.min_by("template", "turn").over(same)).drop("turn").distinct()
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> DataFrame:
     """Documents that hold benchmark items: doc_id, item_ids, share.
 
@@ -87,13 +126,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> D
     windows that are mostly slots, say too little to be matched.  Repeated items
     are reported under each of their ids.  Only doc_id, item_id and text are read.
     """
-    literal = F.size(F.filter("slots", lambda v: v == 0))
-    items = (
-        windows(benchmark.select("item_id", F.col("text").alias("item_text")), "item_id", "item_text")
-        .where(2 * literal > WINDOW)
-        .select("item_id", F.col("place").alias("item_place"), "template", F.col("slots").alias("item_slots"))
-    )
-    total = items.groupBy("item_id").agg(F.countDistinct("template").alias("total"))
+    items = _item_windows(benchmark)
+    total = items.groupBy("item_id").agg(F.countDistinct("window").alias("total"))
     if items.count() <= BROADCAST_WINDOWS:
         items, total = F.broadcast(items), F.broadcast(total)
 
@@ -101,12 +135,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> D
     occurrences = (
         windows(docs, "doc_id").join(items, "template")
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.collect_set("template").alias("templates"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
+        .agg(F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
         .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"]))))
     )
     return (
-        occurrences.select("doc_id", "item_id", F.explode("templates").alias("template"))
-        .groupBy("doc_id", "item_id").agg(F.countDistinct("template").alias("found"))
+        occurrences.select("doc_id", "item_id", F.explode("windows").alias("window"))
+        .groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("found"))
         .join(total, "item_id")
         .where(F.col("found") >= F.lit(share) * F.col("total"))
         .groupBy("doc_id")

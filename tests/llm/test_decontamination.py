@@ -42,6 +42,24 @@ def test_two_values_become_one(spark):
     assert found(spark, item, item.replace("12", "9").replace("7", "9"))
 
 
+def test_sentences_that_start_with_names(spark):
+    item = (
+        "Anna has 12 apples in her basket. Boris has 7 apples in his basket. "
+        "Clara gives them 5 more apples each. How many apples do they have together now?"
+    )
+    other = item.replace("Anna", "Dora").replace("Boris", "Emil").replace("Clara", "Fiona")
+    assert found(spark, item, other)
+    assert found(spark, item, f"Question 5: {other}")
+
+
+def test_first_word_after_any_text(spark):
+    item = "Apples cost less than pears today"
+    for before in ("", "Q: ", "Well. ", "we know that ", "12 "):
+        assert found(spark, item, before + item)
+        assert found(spark, item, before + item.lower())
+    assert not found(spark, "What is the capital of France?", "It is the capital of Spain.")
+
+
 def test_template_words(spark):
     row = spark.createDataFrame([("We saw Maria, who ran 3,000.5m (or 12 km).",)], "t string").select(template_words("t").alias("w")).first()
     assert row.w == ["we", "saw", "\x01maria", "who", "ran", "\x023,000.5", "\x03m", "or", "\x0212", "\x03km"]
