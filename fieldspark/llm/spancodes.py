@@ -44,7 +44,8 @@ class SpanCodes:
     """Ids of distinct spans, kept between batches up to a bound.
 
     ``encode`` maps a list of span bytes to their ids, one integer array or
-    list each.  The store starts afresh once it holds ``max_ids`` ids or spans.
+    list each.  A store of more than ``max_ids`` ids and spans starts afresh before
+    it learns new ones; it always holds every span of the present texts.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], list], dtype=np.int32, max_ids: int = 4_000_000):
@@ -58,8 +59,6 @@ class SpanCodes:
         self.ids = np.zeros(0, self.dtype)
 
     def _learn(self, raw: np.ndarray, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
-        if len(self.ids) + len(self.keys) > self.max_ids:
-            self.clear()
         data = raw.tobytes()
         found = self.encode([data[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
         lengths = np.fromiter(map(len, found), np.int64, len(found))
@@ -89,12 +88,11 @@ class SpanCodes:
         keys, first, which = np.unique(span_hashes(raw, starts, ends), return_index=True, return_inverse=True)
         at, held = self._find(keys)
         if not held.all():
+            if len(self.ids) + len(self.keys) > self.max_ids:
+                self.clear()
+                held[:] = False
             new = first[~held]
-            before = len(self.keys)
             self._learn(raw, keys[~held], starts[new], ends[new])
-            if len(self.keys) < before + len(new):  # the store started afresh
-                known = first[held]
-                self._learn(raw, keys[held], starts[known], ends[known])
             at, _ = self._find(keys)
         lengths = self.lengths[at][which]
         ids = gather(self.ids, self.starts[at][which], lengths)
