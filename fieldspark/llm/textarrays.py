@@ -76,12 +76,14 @@ def pieces(batch: pa.RecordBatch | pa.Table, column: str, max_bytes: int = 4 <<
         start = end
 
 
-def words(raw: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and document of every word; a word never crosses documents."""
+def words(raw: np.ndarray, offs: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and document of every word; a word never crosses documents.
+
+    ``space`` tells for each byte whether it separates words."""
     if len(raw) == 0:
         none = np.zeros(0, np.int64)
         return none, none, none
-    solid = ~SPACE[raw]
+    solid = ~space[raw]
     first = solid.copy()
     first[1:] &= ~solid[:-1]
     last = solid.copy()
