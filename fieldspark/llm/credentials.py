@@ -229,9 +229,13 @@ def run_secret_spans(spark: SparkSession, root: str) -> DataFrame:
     found = find_secrets(read(spark, root, "documents").select("doc_id", "text"))
     kinds = [kind for kind, _, _ in FORMS]
     base = F.filter("secrets", lambda s: s["rank"] < len(FORMS))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind))
+
     return found.select(
         "doc_id",
-        *[F.size(F.filter("secrets", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        *[count(kind).cast("long").alias(f"n_{kind}") for kind in kinds],
         F.sha2(written(base), 256).alias("base_sha256"),
         written(F.col("secrets")).alias("spans"),
     )
