@@ -127,7 +127,7 @@ def _scan(docs: DataFrame, visit: Callable[[Corpus], Iterator[list]], schema: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, "text", 8 << 20, 1 << 16):
+            for part in pieces(batch, "text", max_rows=1 << 16):
                 for columns in visit(Corpus(part.column("text"), part.column("lang"))):
                     yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=names)
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,13 +29,17 @@ def image_name(file_name: Column) -> Column:
 def json_object(body: Column) -> Column:
     """The members of a JSON object as text; NULL for anything else.
 
-    The body is read as the only element of an array, because the parser would
-    otherwise ignore what follows a complete object.
+    The parser stops after a complete value and ignores what follows, so the body is
+    read as the first of two array elements.  Only if the second is the mark behind it,
+    a hash of the body, did the body end where its object ended.
     """
+    mark = F.xxhash64(body).cast("string")
     wrapped = F.from_json(
-        F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"}
+        F.concat(F.lit("["), body, F.lit(',{"end":"'), mark, F.lit('"}]')),
+        "array<map<string,string>>",
+        {"allowSingleQuotes": "false"},
     )
-    return F.when(F.size(wrapped) == 1, wrapped[0])
+    return F.when((F.size(wrapped) == 2) & (wrapped[1]["end"] == mark), wrapped[0])
 
 
 def parse_predictions(body: Column) -> Column:
@@ -152,7 +155,7 @@ def run_species_review(spark: SparkSession, root: str) -> DataFrame:
     return species_review(Tables(spark, root).species_predictions).pairs
 
 
-# ---------------------------------------------------------------- files and scoring
+# ---------------------------------------------------------------- files
 
 
 def read_prediction_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
@@ -185,74 +188,15 @@ def read_images(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
     )
 
 
-STAGED = "image_url string, key string, content binary, error string"
-SCORED = "image_url string, predictions map<string,double>, error string"
-
-
-def stage_images(urls: DataFrame, fetch, prefix: str = "inference/") -> DataFrame:
-    """Fetch each image URL with ``fetch(url) -> bytes`` on the executors.
-
-    Yields ``(image_url, key, content, error)``; the key is ``prefix`` plus
-    the last URL segment.  A failed fetch keeps its row with the error text,
-    so one bad image never fails the batch.  Write the result as a table.
-    """
-
-    def run(batches):
-        for pdf in batches:
-            keys, contents, errors = [], [], []
-            for url in pdf["image_url"]:
-                keys.append(prefix + str(url).rstrip("/").rsplit("/", 1)[-1])
-                try:
-                    contents.append(fetch(url))
-                    errors.append(None)
-                except Exception as exc:  # keep the row, report the failure
-                    contents.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"image_url": pdf["image_url"], "key": keys, "content": contents, "error": errors})
-
-    return urls.select("image_url").mapInPandas(run, STAGED)
-
-
-def score_images(images: DataFrame, load_model, batch_size: int = 64) -> DataFrame:
-    """Batch inference: ``load_model()`` returns a function from a list of
-    image bytes to a list of species-to-probability dicts.
-
-    The model is loaded once per task and fed Arrow batches of
-    ``batch_size`` images; the output is one typed map per image, ready for
-    ``confident_predictions``.
-    """
-
-    def run(batches):
-        model = load_model()
-        for pdf in batches:
-            for start in range(0, len(pdf), batch_size):
-                part = pdf.iloc[start : start + batch_size]
-                try:
-                    preds = model(list(part["content"]))
-                    errors = [None] * len(part)
-                except Exception as exc:  # report the batch, go on
-                    preds = [None] * len(part)
-                    errors = [f"{type(exc).__name__}: {exc}"] * len(part)
-                yield pd.DataFrame(
-                    {
-                        "image_url": part["image_url"].values,
-                        "predictions": [None if p is None else {str(k): float(v) for k, v in p.items()} for p in preds],
-                        "error": errors,
-                    }
-                )
-
-    return images.select("image_url", "content").mapInPandas(run, SCORED)
-
-
 def scored_as_ingested(scored: DataFrame) -> DataFrame:
     """Scores shaped like ``ingest_predictions`` rows, so the review steps
     apply to fresh inference as to prediction files."""
     name = F.regexp_extract(F.col("image_url"), r"([^/]+)$", 1)
-    preds = F.coalesce(F.col("predictions"), F.create_map().cast("map<string,double>"))
+    preds = F.coalesce(F.col("probabilities"), F.create_map().cast("map<string,double>"))
     return scored.select(
         F.concat(name, F.lit(".json")).alias("file_name"),
         name.alias("image_name"),
-        F.col("predictions").isNotNull().alias("parsed"),
+        F.col("probabilities").isNotNull().alias("parsed"),
         preds.alias("predictions"),
         F.size(preds).alias("species_count"),
     )

@@ -130,6 +130,18 @@ SCHEMAS: dict[str, T.StructType] = {
         ("organization_id", L),
         ("author_handle", S),
     ),
+    # One row per tree of the newer app; latest_capture_id is a trees id.
+    "tree": _schema(
+        ("id", L),
+        ("uuid", S),
+        ("created_at", TS),
+        ("status", S),
+        ("latest_capture_id", L),
+        ("species_id", L),
+        ("lat", D),
+        ("lon", D),
+    ),
+    "images": _schema(("image_url", S), ("content", T.BinaryType())),
 }
 
 

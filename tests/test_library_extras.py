@@ -1,4 +1,4 @@
-"""File sources, batch scoring, the newer-schema tree report, the earnings
+"""File sources, the newer-schema tree report, the earnings
 export and author provisioning, on small hand-built inputs."""
 
 from __future__ import annotations
@@ -11,13 +11,8 @@ import pyarrow.parquet as pq
 from fieldspark.plans.identity import provision_authors
 from fieldspark.plans.reports import export_earnings, tree_report
 from fieldspark.plans.species import (
-    confident_predictions,
     ingest_predictions,
-    read_images,
     read_prediction_files,
-    score_images,
-    scored_as_ingested,
-    stage_images,
 )
 from fieldspark.sources.tables import Tables
 from helpers import rows_of
@@ -35,36 +30,6 @@ def test_prediction_files_round_trip(spark, data_root, tmp_path):
     assert rows_of(ingest_predictions(files)) == rows_of(want)
 
 
-def test_stage_and_score_images(spark, tmp_path):
-    # Made-up image bytes and a stub model for the test.
-    for i in range(5):
-        (tmp_path / f"img{i}.jpg").write_bytes(bytes([i]) * (100 + i))
-    images = read_images(spark, str(tmp_path), "*.jpg")
-    assert images.count() == 5
-
-    def load_model():
-        def model(contents):
-            return [{"Size tree": len(c) / 1000.0, "Big tree": 0.9 if len(c) > 102 else 0.1} for c in contents]
-
-        return model
-
-    scored = {r.image_url.rsplit("/", 1)[-1]: r.predictions for r in score_images(images, load_model, 2).collect()}
-    assert scored == {f"img{i}.jpg": {"Size tree": (100 + i) / 1000.0, "Big tree": 0.9 if i > 2 else 0.1} for i in range(5)}
-    pairs = confident_predictions(scored_as_ingested(score_images(images, load_model)), 0.7, "https://x.invalid")
-    assert sorted(r.review_name for r in pairs.collect()) == ["img3_Big tree.jpg", "img4_Big tree.jpg"]
-
-    urls = spark.createDataFrame([("https://h.invalid/a/b.jpg",), ("https://h.invalid/missing.jpg",)], "image_url string")
-
-    def fetch(url):
-        if "missing" in url:
-            raise FileNotFoundError(url)
-        return b"\x00\x01"
-
-    staged = {r.key: (r.content, r.error) for r in stage_images(urls, fetch).collect()}
-    assert staged["inference/b.jpg"] == (bytearray(b"\x00\x01"), None)
-    assert staged["inference/missing.jpg"][0] is None and "FileNotFoundError" in staged["inference/missing.jpg"][1]
-
-
 def test_tree_report(spark):
     # Made-up rows of the newer schema.
     t0 = dt.datetime(2024, 1, 1)

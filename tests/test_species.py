@@ -60,8 +60,9 @@ def test_only_a_whole_json_object_counts_as_parsed(spark):
     from fieldspark.plans import species
 
     # Deliberately damaged bodies, made up for the test.
-    bodies = {'{"N": 0.9}': True, '{"N": 0.9, "N": 0.8}': True, "{}": True, '{"N": 0.9} trailing': False, '{"N": 0.9}{"M": 1}': False, '{"N": 0.9},{"M": 1}': False, "{'N': 0.9}": False, "": False, "[1]": False}
+    bodies = {'{"N": 0.9}': True, '{"N": 0.9, "N": 0.8}': True, "{}": True, '{"N": 0.9} trailing': False, '{"N": 0.9}{"M": 1}': False, '{"N": 0.9},{"M": 1}': False, "{'N': 0.9}": False, "": False, "[1]": False,
+              '{"a": 1}]': False, '{"a": 0.9}]]': False, '{"a": 1}],[{"b": 1}': False, '{"a": 1},': False, "null": False}
     df = spark.createDataFrame([(f"{i}.json", b) for i, b in enumerate(bodies)], "file_name string, body string")
     rows = {r.file_name: r.parsed for r in species.ingest_predictions(df).collect()}
     assert rows == {f"{i}.json": ok for i, ok in enumerate(bodies.values())}
-    assert species.quarantined_predictions(df).count() == 6
+    assert species.quarantined_predictions(df).count() == 11
