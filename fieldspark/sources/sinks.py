@@ -7,11 +7,14 @@ DataFrame writer, so the data never passes through the driver.
 
 from __future__ import annotations
 
+import uuid
+
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.ordered import prefix_sum
+from ..operators.ordered import fill_in_order
 
 # CSV options for RFC 4180 output: quote with '"' where needed, escape
 # quotes by doubling, keep spaces, write NULL as an empty field and the empty
@@ -29,8 +32,6 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
-TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
 # Options to read such a file back with the same values: an unquoted empty
 # field is NULL and a quoted empty field is the empty string (the null marker
 # is a control character that never occurs in the data, so only a truly
@@ -60,73 +61,50 @@ def refuse_if_published(name: str, published: DataFrame | None) -> None:
 
 
 def write_csv(df: DataFrame, path: str, order: list | None = None) -> None:
-    """One CSV file with a header in the frame's column order.
+    """One CSV file at ``path`` with a header in the frame's column order.
 
-    With ``order`` the rows are range-partitioned and sorted in parallel and
-    land in a single file in that order.
+    Spark writes into a new folder beside it; the one file in there then gets its name.
+    With ``order`` the rows come in that order; as one file needs one writer, one task
+    sorts them, on disk if they are many.
     """
-    out = df
+    system, place = fs.FileSystem.from_uri(path)
+    if system.get_file_info(place).type != fs.FileType.NotFound:
+        raise FileExistsError(path)
+    rows = df.repartition(1)
     if order:
-        out = out.orderBy(*order)
-    out.coalesce(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-
-
-def text_column(field) -> F.Column:
-    """A column as the exact text the CSV writer will emit for it."""
-    t = field.dataType.typeName()
-    if t == "timestamp":
-        return F.date_format(F.col(field.name), TIMESTAMP_TEXT).alias(field.name)
-    if t == "string":
-        return F.col(field.name)
-    return F.col(field.name).cast("string").alias(field.name)
+        rows = rows.sortWithinPartitions(*order)
+    draft = f".unfinished-{uuid.uuid4().hex}"
+    rows.write.options(**CSV_OPTIONS).csv(f"{path}{draft}")
+    files = system.get_file_info(fs.FileSelector(f"{place}{draft}"))
+    system.move(next(f.path for f in files if f.base_name.startswith("part-")), place)
+    system.delete_dir(f"{place}{draft}")
 
 
 def csv_line_bytes(df: DataFrame) -> F.Column:
-    """Upper bound on the bytes of a row of text columns written as one CSV
-    line with its newline: every non-NULL field counted as quoted, quotes
-    doubled, NULL as an empty field."""
-    fields = [
-        F.when(F.col(c).isNull(), F.lit(0)).otherwise(
-            F.octet_length(F.col(c)) + 2 + F.length(F.col(c)) - F.length(F.replace(F.col(c), F.lit('"'), F.lit("")))
-        )
-        for c in df.columns
-    ]
-    total = fields[0]
-    for f in fields[1:]:
-        total = total + f
-    return total + F.lit(len(df.columns))
+    """Bytes of a row in a CSV file with its line end, as the CSV writer puts it."""
+    options = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "lineSep")}
+    return F.octet_length(F.to_csv(F.struct(*df.columns), options)) + 1
 
 
 def assign_parts(df: DataFrame, order_col: str, max_bytes: int) -> DataFrame:
-    """``df`` as text columns plus ``_ord`` (the order value) and ``part``.
-
-    Parts hold consecutive rows in ``order_col`` order (a unique long), and
-    each part, with its header, exceeds ``max_bytes`` by at most its last
-    row: a part ends with the row whose running byte total first passes the
-    next multiple of the per-part budget (``max_bytes`` less the header).
-    Row sizes are upper bounds, so real parts are never larger.
-    The running total is a two-level prefix sum (``operators.ordered``), so
-    no task sees more than one block of rows.
+    """``df`` with ``part``, the number of its CSV part from 0.
+
+    Parts hold consecutive rows by ``order_col``, a unique long.  A new part starts
+    after the row that takes a part, with its header, past ``max_bytes``.
     """
     header = len(",".join(df.columns).encode()) + 1
-    budget = max(max_bytes - header, 1)
-    text = df.select(*[text_column(f) for f in df.schema.fields], F.col(order_col).alias("_ord"))
-    sized = text.withColumn("_bytes", csv_line_bytes(text.drop("_ord")))
-    cum = prefix_sum(sized, "_ord", "_bytes", "_cum")
-    return cum.withColumn(
-        "part", F.floor((F.col("_cum") - F.col("_bytes")) / F.lit(budget)).cast("long")
-    ).drop("_cum", "_bytes")
+    sized = df.withColumn("_bytes", csv_line_bytes(df).cast("long"))
+    return fill_in_order(sized, order_col, "_bytes", max(max_bytes - header, 0)).drop("_bytes")
 
 
 def write_csv_parts(df: DataFrame, path: str, order_col: str, max_bytes: int = 1 << 20) -> None:
     """Write ``df`` as CSV parts of bounded size, each with a header and its
     rows in ``order_col`` order; part ``k`` lands in ``path/part=k``.  Parts
     are written in parallel, one file per part."""
-    parts = assign_parts(df, order_col, max_bytes)
     (
-        parts.repartition("part")
-        .sortWithinPartitions("part", "_ord")
-        .drop("_ord")
+        assign_parts(df, order_col, max_bytes)
+        .repartition("part")
+        .sortWithinPartitions("part", order_col)
         .write.mode("errorifexists")
         .partitionBy("part")
         .options(**CSV_OPTIONS)

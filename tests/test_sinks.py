@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import random
+import re
 
 import pytest
 
+from fieldspark.operators.ordered import fill_in_order
 from fieldspark.sources.sinks import (
     CSV_READ_OPTIONS,
     AlreadyPublished,
@@ -38,33 +41,44 @@ def test_csv_round_trip(spark, tmp_path):
     write_csv(df, path, order=["id"])
     back = sorted(read_back(spark, path).collect())
     assert [tuple(r) for r in back] == [tuple(r) for r in sorted(df.collect())]
-    header = open(glob.glob(os.path.join(path, "*.csv"))[0], encoding="utf-8").readline().strip()
-    assert header == "id,a,b,t"
-    body = open(glob.glob(os.path.join(path, "*.csv"))[0], encoding="utf-8").read()
+    body = open(path, encoding="utf-8", newline="").read()
+    assert body.startswith("id,a,b,t\n1,") and [line[:2] for line in body.splitlines() if line[1:2] == ","] == ["1,", "2,", "3,", "4,"]
     assert '3,"",,' in body
+    assert os.listdir(tmp_path) == ["out"]
+    with pytest.raises(FileExistsError):
+        write_csv(df, path)
 
 
-def test_parts_are_bounded_ordered_and_complete(spark, tmp_path):
-    rows = [(i, "x" * (i % 50), f"v{i}", dt.datetime(2024, 1, 1)) for i in range(1, 2001)]
+def test_parts_equal_those_of_a_sequential_writer(spark, tmp_path):
+    # Made-up rows: quotes, line breaks, empty and NULL text, and rows longer than a part.
+    awkward = ['say "hi"', "a,b", "line\nbreak", "", None, " padded ", "ü" * 9, "#", "\\", "'"]
+    rows = [(i * 7 - 900, "x" * (i % 50 if i % 97 else 9000), awkward[i % 10], dt.datetime(2024, 1, 1)) for i in range(2000)]
     df = spark.createDataFrame(rows, SCHEMA)
-    path = str(tmp_path / "parts")
-    max_bytes = 4096
-    write_csv_parts(df, path, "id", max_bytes)
-    parts = sorted(glob.glob(os.path.join(path, "part=*")), key=lambda p: int(p.rsplit("=", 1)[1]))
-    assert len(parts) > 10
-    seen = []
-    longest_row = max(len(",".join(f'"{v}"' for v in (i, "x" * (i % 50), f"v{i}", "2024-01-01T00:00:00.000000Z"))) + 1 for i in range(1, 2001))
-    for p in parts:
-        files = glob.glob(os.path.join(p, "*.csv"))
-        assert len(files) == 1
-        data = open(files[0], "rb").read()
-        assert len(data) <= max_bytes + longest_row
-        lines = data.decode().splitlines()
-        assert lines[0] == "id,a,b,t"
-        ids = [int(line.split(",")[0]) for line in lines[1:]]
-        assert ids == sorted(ids)
-        seen.extend(ids)
-    assert seen == list(range(1, 2001))
+    path, whole, max_bytes = str(tmp_path / "parts"), str(tmp_path / "whole.csv"), 4096
+    write_csv_parts(df.repartition(7), path, "id", max_bytes)
+    write_csv(df, whole, ["id"])
+    header, *lines = re.split(rb"(?<=\n)(?=-?[0-9]+,)", open(whole, "rb").read())
+    want = [header]
+    for line in lines:
+        if len(want[-1]) > max_bytes:
+            want.append(header)
+        want[-1] += line
+    got = [open(f, "rb").read() for k in range(len(want)) for f in glob.glob(os.path.join(path, f"part={k}", "*.csv"))]
+    assert got == want and len(glob.glob(os.path.join(path, "part=*"))) == len(want) > 20
+
+
+@pytest.mark.parametrize("room", [0, 1, 10, 10_000])
+def test_rows_fill_parts_in_order(spark, room):
+    rng = random.Random(room)
+    sizes = {i: rng.choice([1, 2, 3, 40]) for i in rng.sample(range(-5000, 5000), 60)}
+    part = filled = 0
+    want = {}
+    for i in sorted(sizes):
+        if filled > room:
+            part, filled = part + 1, 0
+        want[i], filled = part, filled + sizes[i]
+    df = spark.createDataFrame(list(sizes.items()), "id long, size long")
+    assert {r.id: r.part for r in fill_in_order(df, "id", "size", room).collect()} == want
 
 
 def test_refuses_a_published_name(spark):
