@@ -232,53 +232,42 @@ def export_planter_totals(
 
 
 def tree_report(
-    tree: DataFrame,
-    capture: DataFrame,
-    grower_account: DataFrame,
-    stakeholder: DataFrame,
-    species: DataFrame,
+    tree: DataFrame, trees: DataFrame, grower_account: DataFrame, entity: DataFrame, tree_species: DataFrame
 ) -> DataFrame:
-    """One reporting row per active tree of the newer schema.
+    """One reporting row per active tree, with its latest capture and that one's grower.
 
-    The tree's latest capture and that capture's grower are required (inner
-    joins); the grower's organization and the species are optional (left
-    joins on small, broadcast dimensions).  The grower's wallet stands as
-    the planter identifier.
+    ``trees`` holds the captures.  A tree needs its capture and an account of the
+    capture's planter, of several the one with the lowest id; organization and species
+    may be missing. 
     """
-    caps = capture.select(
-        F.col("id").alias("_cid"), F.col("grower_account_id").alias("_gid"), F.col("note")
-    )
-    growers = grower_account.select(
-        F.col("id").alias("_gid"),
-        F.col("first_name").alias("planter_first_name"),
-        F.col("last_name").alias("planter_last_name"),
-        F.col("wallet").alias("planter_identifier"),
-        F.col("organization_id").alias("_org"),
-    )
-    orgs = broadcast_if_small(
-        stakeholder.select(
-            F.col("id").alias("_org"),
-            F.col("id").alias("planting_organization_uuid"),
-            F.col("org_name").alias("planting_organization_name"),
-        )
+    named = grower_account.select(
+        F.col("planter_id"),
+        F.struct(
+            "id",
+            F.col("first_name").alias("planter_first_name"),
+            F.col("last_name").alias("planter_last_name"),
+            F.col("wallet").alias("planter_identifier"),
+            F.col("organization_id").alias("_org"),
+        ).alias("_account"),
     )
-    sp = broadcast_if_small(species.select(F.col("id").alias("_sp"), F.col("scientific_name").alias("species")))
-    active = tree.where(F.col("status") == "active").select(
-        F.col("id").alias("tree_uuid"),
-        F.col("created_at").alias("tree_created_at"),
-        "lat",
-        "lon",
-        F.col("latest_capture_id").alias("_cid"),
-        F.col("species_id").alias("_sp"),
+    accounts = named.where(F.col("planter_id").isNotNull()).groupBy("planter_id").agg(F.min("_account").alias("_account"))
+    organizations = entity.select(
+        F.col("id").alias("_org"),
+        F.col("stakeholder_uuid").alias("planting_organization_uuid"),
+        F.col("name").alias("planting_organization_name"),
     )
+    species = tree_species.select(F.col("id").alias("species_id"), F.col("name").alias("species"))
+    captures = trees.select(F.col("id").alias("latest_capture_id"), "planter_id", "note")
     return (
-        active.join(caps, "_cid")
-        .join(growers, "_gid")
-        .join(orgs, "_org", "left")
-        .join(sp, "_sp", "left")
+        tree.where(F.col("status") == "active")
+        .select("uuid", "created_at", "lat", "lon", "latest_capture_id", "species_id")
+        .join(captures, "latest_capture_id")
+        .join(accounts.select("planter_id", "_account.*"), "planter_id")
+        .join(organizations, "_org", "left")
+        .join(species, "species_id", "left")
         .select(
-            "tree_uuid",
-            "tree_created_at",
+            F.col("uuid").alias("tree_uuid"),
+            F.col("created_at").alias("tree_created_at"),
             "planter_first_name",
             "planter_last_name",
             "planter_identifier",
@@ -342,6 +331,11 @@ def run_capture_report(spark: SparkSession, root: str) -> DataFrame:
     return capture_report(t.trees, t.planter, t.entity, t.tree_species, t.geo_regions, t.org_edges)
 
 
+def run_tree_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tree_report(t.tree, t.trees, t.grower_account, t.entity, t.tree_species)
+
+
 def run_export_earnings(spark: SparkSession, root: str) -> DataFrame:
     return export_earnings(Tables(spark, root).earnings, "2024-07-15")[1]
 
@@ -474,3 +468,13 @@ EXPORT_EARNINGS_SQL = f"""
 SELECT {", ".join(EARNINGS_EXPORT_COLUMNS)} FROM earnings
 WHERE paid_at >= TIMESTAMPTZ '2024-06-01 00:00:00+00' AND paid_at < TIMESTAMPTZ '2024-07-01 00:00:00+00'
 """
+
+TREE_REPORT_SQL = """
+WITH account AS (SELECT * FROM grower_account QUALIFY row_number() OVER (PARTITION BY planter_id ORDER BY id) = 1)
+SELECT t.uuid AS tree_uuid, t.created_at AS tree_created_at, g.first_name AS planter_first_name,
+       g.last_name AS planter_last_name, g.wallet AS planter_identifier, t.lat, t.lon, c.note,
+       e.stakeholder_uuid AS planting_organization_uuid, e.name AS planting_organization_name, s.name AS species
+FROM tree t JOIN trees c ON c.id = t.latest_capture_id JOIN account g ON g.planter_id = c.planter_id
+LEFT JOIN entity e ON e.id = g.organization_id LEFT JOIN tree_species s ON s.id = t.species_id
+WHERE t.status = 'active'
+"""

@@ -140,6 +140,43 @@ def write_review(result: ReviewResult, pairs_path: str, manifest_path: str) -> N
     result.manifest.write.mode("overwrite").json(manifest_path)
 
 
+# ---------------------------------------------------------------- species ids
+
+
+def species_ids(tree_species: DataFrame) -> DataFrame:
+    """Names, in lower case and without outer spaces, and the lowest id of each."""
+    return tree_species.groupBy(F.lower(F.trim("name")).alias("_name")).agg(F.min("id").alias("species_id"))
+
+
+def write_back_species(
+    species_predictions: DataFrame, trees: DataFrame, tree_species: DataFrame, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """The likeliest known species of every capture whose image has a prediction above
+    ``threshold``, beside the species on record, which stays.
+
+    Files are reduced to one species each before they meet the captures.  Of equally
+    likely species the one with the lowest id counts.
+    """
+    likely = (
+        ingest_predictions(species_predictions)
+        .select("image_name", F.explode("predictions").alias("_key", "probability"))
+        .where(F.col("probability") > threshold)
+        .withColumn("_name", F.lower(F.trim("_key")))
+        .join(species_ids(tree_species), "_name")
+    )
+    best = F.max(F.struct("probability", (-F.col("species_id")).alias("_rank"))).alias("_best")
+    images = likely.groupBy("image_name").agg(best)
+    captures = trees.select(
+        F.col("id").alias("tree_id"), "species_id", F.substring_index("image_url", "/", -1).alias("image_name")
+    )
+    return captures.join(images, "image_name").select(
+        "tree_id",
+        (-F.col("_best._rank")).alias("predicted_species_id"),
+        F.col("_best.probability").alias("probability"),
+        F.col("species_id").alias("current_species_id"),
+    )
+
+
 # ---------------------------------------------------------------- runners
 
 
@@ -155,6 +192,11 @@ def run_species_review(spark: SparkSession, root: str) -> DataFrame:
     return species_review(Tables(spark, root).species_predictions).pairs
 
 
+def run_write_back_species(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return write_back_species(t.species_predictions, t.trees, t.tree_species)
+
+
 # ---------------------------------------------------------------- files
 
 

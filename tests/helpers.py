@@ -83,7 +83,7 @@ def same_rows(got: list, want: list) -> bool:
 TABLES = [
     "trees", "planter", "planter_registrations", "entity", "org_edges", "geo_regions",
     "region_zoom", "field_sessions", "raw_capture", "contract_terms", "tree_species",
-    "species_predictions", "earnings", "grower_account",
+    "species_predictions", "earnings", "grower_account", "tree",
 ]
 
 

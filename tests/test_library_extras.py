@@ -1,5 +1,4 @@
-"""File sources, the newer-schema tree report, the earnings
-export and author provisioning, on small hand-built inputs."""
+"""File sources, the earnings export and author provisioning, on small hand-built inputs."""
 
 from __future__ import annotations
 
@@ -9,7 +8,7 @@ import os
 import pyarrow.parquet as pq
 
 from fieldspark.plans.identity import provision_authors
-from fieldspark.plans.reports import export_earnings, tree_report
+from fieldspark.plans.reports import export_earnings
 from fieldspark.plans.species import (
     ingest_predictions,
     read_prediction_files,
@@ -30,26 +29,6 @@ def test_prediction_files_round_trip(spark, data_root, tmp_path):
     assert rows_of(ingest_predictions(files)) == rows_of(want)
 
 
-def test_tree_report(spark):
-    # Made-up rows of the newer schema.
-    t0 = dt.datetime(2024, 1, 1)
-    tree = spark.createDataFrame(
-        [("t1", t0, 1.0, 2.0, "c1", 7, "active"), ("t2", t0, 0.0, 0.0, "c2", 99, "active"),
-         ("t3", t0, 0.0, 0.0, "c3", 7, "deleted"), ("t4", t0, 0.0, 0.0, "cx", 7, "active")],
-        "id string, created_at timestamp, lat double, lon double, latest_capture_id string, species_id long, status string",
-    )
-    capture = spark.createDataFrame([("c1", "g1", "n1"), ("c2", "g2", None), ("c3", "g1", "n3")],
-                                    "id string, grower_account_id string, note string")
-    grower = spark.createDataFrame([("g1", "Ann", "Bo", "ann.bo", "s1"), ("g2", "Cy", None, "cy", "nope")],
-                                   "id string, first_name string, last_name string, wallet string, organization_id string")
-    stakeholder = spark.createDataFrame([("s1", "Org One")], "id string, org_name string")
-    species = spark.createDataFrame([(7, "Acacia")], "id long, scientific_name string")
-    got = {r.tree_uuid: r for r in tree_report(tree, capture, grower, stakeholder, species).collect()}
-    assert set(got) == {"t1", "t2"}
-    assert (got["t1"].planter_identifier, got["t1"].planting_organization_name, got["t1"].species) == ("ann.bo", "Org One", "Acacia")
-    assert got["t2"].planting_organization_uuid is None and got["t2"].species is None
-
-
 def test_export_earnings_month(spark):
     cols = ["id", "worker_id", "contract_id", "funder_id", "amount", "currency", "calculated_at", "consolidation_rule_id",
             "consolidation_period_start", "consolidation_period_end", "payment_confirmation_id", "payment_system",

@@ -150,3 +150,19 @@ def test_handles_and_unreadable_files_are_written_once(spark, tmp_path):
         quarantine_predictions(files, str(tmp_path / "bad"))
     assert sorted(r.handle for r in spark.read.parquet(str(tmp_path / "authors")).collect()) == ["Ann", "ann", "bo"]
     assert sorted(r.file_name for r in spark.read.parquet(str(tmp_path / "bad")).collect()) == ["b.json", "c.json"]
+
+
+def test_migrated_rows_are_written_once(spark, tmp_path):
+    # Made-up captures; the second has a planter without an account.
+    from fieldspark.plans.migration import migrate_captures, publish_captures
+
+    columns = "id long, uuid string, planter_id long, active boolean, approved boolean, planting_organization_id long"
+    rows = [(1, "a", 5, True, True, 1), (2, "b", 6, True, True, 1), (3, "c", None, True, True, 1), (4, "d", 5, True, None, 1)]
+    trees = spark.createDataFrame(rows, columns).selectExpr(
+        "*", "timestamp'2024-01-01' AS time_created", "0D AS lat", "0D AS lon", "'' AS note", "'' AS image_url"
+    )
+    accounts = spark.createDataFrame([(8, 5), (7, 5), (1, None)], "id long, planter_id long")
+    for _ in range(2):
+        publish_captures(migrate_captures(trees, accounts), str(tmp_path / "captures"), str(tmp_path / "quarantine"))
+    assert [(r.uuid, r.grower_account_id) for r in spark.read.parquet(str(tmp_path / "captures")).collect()] == [("a", 7)]
+    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()) == [2, 3]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fieldspark.plans.species import ingest_predictions, review_counts, species_review
+from fieldspark.plans.species import ingest_predictions, review_counts, species_review, write_back_species
 
 # Made-up prediction files: numbers, numeric text, null, booleans, an empty
 # object, a truncated file, an array, a repeated key and a repeated file.
@@ -66,3 +66,18 @@ def test_only_a_whole_json_object_counts_as_parsed(spark):
     rows = {r.file_name: r.parsed for r in species.ingest_predictions(df).collect()}
     assert rows == {f"{i}.json": ok for i, ok in enumerate(bodies.values())}
     assert species.quarantined_predictions(df).count() == 11
+
+
+def test_likeliest_species_goes_back_to_each_capture(spark):
+    species = spark.createDataFrame([(3, "Neem"), (2, " neem "), (5, "Teak"), (4, "Shea"), (9, None)], "id long, name string")
+    files = spark.createDataFrame(
+        [("a.jpg.json", '{"NEEM ": 0.8, "Teak": 0.8, "Unknown": 0.99}')] * 2
+        + [("b.jpg.json", '{"Teak": 0.7}'), ("c.jpg.json", '{"Teak": 0.9, "Shea": "0.95"}'), ("d.jpg.json", '{"Teak": 0.9')],
+        "file_name string, body string",
+    )
+    trees = spark.createDataFrame(
+        [(1, "h/x/a.jpg", 7), (2, "a.jpg", None), (3, "h/b.jpg", 7), (4, "h/c.jpg", 4), (5, "h/d.jpg", 4), (6, None, 4)],
+        "id long, image_url string, species_id long",
+    )
+    got = sorted(tuple(r) for r in write_back_species(files, trees, species).collect())
+    assert got == [(1, 2, 0.8, 7), (2, 2, 0.8, None), (4, 4, 0.95, 4)]
