@@ -9,6 +9,8 @@ inside the JVM next to the scan and needs no Python worker.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -192,6 +194,7 @@ def _vincenty_terms(lam: Column, u: Column) -> Column:
 
 # Above this many metres the short-step formula hands over to Vincenty.
 EXACT_ABOVE_M = 150.0
+NEAR_ANTIPODE_DEG = 10.0
 
 
 def short_step_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -220,28 +223,80 @@ def geodesic_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column)
     ellipsoid.
 
     Steps up to ``EXACT_ABOVE_M`` (nearly all field steps) use the
-    short-step formula; longer ones use Vincenty's inverse formula, which is
-    evaluated only on those rows.
+    short-step formula; longer ones use Vincenty's inverse formula, and those
+    within ``NEAR_ANTIPODE_DEG`` of the antipode a search for the azimuth.  Each is
+    evaluated only on its rows.
     """
     short = short_step_distance_m(lat1, lon1, lat2, lon2)
-    return F.when(short > EXACT_ABOVE_M, vincenty_distance_m(lat1, lon1, lat2, lon2)).otherwise(short)
+    across = F.abs(F.pmod(lon2 - lon1, F.lit(360.0)) - 180.0)
+    far = (F.abs(lat1 + lat2) < NEAR_ANTIPODE_DEG) & (across * F.cos(F.radians(lat1)) < NEAR_ANTIPODE_DEG)
+    return (
+        F.when(short <= EXACT_ABOVE_M, short)
+        .when(far, antipodal_distance_m(lat1, lon1, lat2, lon2))
+        .otherwise(vincenty_distance_m(lat1, lon1, lat2, lon2))
+    )
+
+
+def _longitude_change(t: Column) -> Column:
+    """How far the longitude on the auxiliary sphere exceeds that on the ellipsoid."""
+    f = WGS84_F
+    return let(
+        (f / 16.0 * t["c2a"] * (4.0 + f * (4.0 - 3.0 * t["c2a"]))),
+        lambda c: (1.0 - c)
+        * f
+        * t["sa"]
+        * (t["sigma"] + c * t["ss"] * (t["c2sm"] + c * t["cs"] * (-1.0 + 2.0 * t["c2sm"] * t["c2sm"]))),
+    )
+
+
+def _arc_length_m(t: Column) -> Column:
+    """Length on the ellipsoid of an arc ``t`` of the auxiliary sphere."""
+    b_axis = (1 - WGS84_F) * WGS84_A
+    ep2 = (WGS84_A * WGS84_A - b_axis * b_axis) / (b_axis * b_axis)
+    return let(
+        t["c2a"] * ep2,
+        lambda usq: let(
+            F.struct(
+                (1.0 + usq / 16384.0 * (4096.0 + usq * (-768.0 + usq * (320.0 - 175.0 * usq)))).alias("a"),
+                (usq / 1024.0 * (256.0 + usq * (-128.0 + usq * (74.0 - 47.0 * usq)))).alias("b"),
+            ),
+            lambda k: F.when(t["sigma"] == 0, F.lit(0.0)).otherwise(
+                b_axis
+                * k["a"]
+                * (
+                    t["sigma"]
+                    - k["b"]
+                    * t["ss"]
+                    * (
+                        t["c2sm"]
+                        + k["b"]
+                        / 4.0
+                        * (
+                            t["cs"] * (-1.0 + 2.0 * t["c2sm"] * t["c2sm"])
+                            - k["b"]
+                            / 6.0
+                            * t["c2sm"]
+                            * (-3.0 + 4.0 * t["ss"] * t["ss"])
+                            * (-3.0 + 4.0 * t["c2sm"] * t["c2sm"])
+                        )
+                    )
+                )
+            ),
+        ),
+    )
 
 
 def vincenty_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Geodesic distance in metres between two points on the WGS84
-    ellipsoid (Vincenty's inverse formula, 1975).
+    ellipsoid that are not nearly antipodal (Vincenty's inverse formula, 1975).
 
     The longitude recurrence runs a fixed number of times inside one
     ``aggregate`` expression and every intermediate value is bound once
     (``let``), so the whole computation is one JVM column expression of
     modest size.  Coincident points give 0.
     """
-    f = WGS84_F
-    a_axis = WGS84_A
-    b_axis = (1 - f) * a_axis
-    ep2 = (a_axis * a_axis - b_axis * b_axis) / (b_axis * b_axis)
-    u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
-    u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
+    u1 = F.atan((1 - WGS84_F) * F.tan(F.radians(lat1)))
+    u2 = F.atan((1 - WGS84_F) * F.tan(F.radians(lat2)))
     inputs = F.struct(
         F.sin(u1).alias("su1"),
         F.cos(u1).alias("cu1"),
@@ -252,54 +307,89 @@ def vincenty_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column)
 
     def solve(u):
         def step(lam, _i):
-            return let(
-                _vincenty_terms(lam, u),
-                lambda t: let(
-                    (f / 16.0 * t["c2a"] * (4.0 + f * (4.0 - 3.0 * t["c2a"]))),
-                    lambda c: u["big_l"]
-                    + (1.0 - c)
-                    * f
-                    * t["sa"]
-                    * (t["sigma"] + c * t["ss"] * (t["c2sm"] + c * t["cs"] * (-1.0 + 2.0 * t["c2sm"] * t["c2sm"]))),
-                ),
-            )
+            return let(_vincenty_terms(lam, u), lambda t: u["big_l"] + _longitude_change(t))
 
         lam = F.aggregate(F.sequence(F.lit(1), F.lit(VINCENTY_ITERATIONS)), u["big_l"], step)
+        return let(_vincenty_terms(lam, u), _arc_length_m)
 
-        def distance(t):
-            return let(
-                t["c2a"] * ep2,
-                lambda usq: let(
-                    F.struct(
-                        (1.0 + usq / 16384.0 * (4096.0 + usq * (-768.0 + usq * (320.0 - 175.0 * usq)))).alias("a"),
-                        (usq / 1024.0 * (256.0 + usq * (-128.0 + usq * (74.0 - 47.0 * usq)))).alias("b"),
-                    ),
-                    lambda k: F.when(t["ss"] == 0, F.lit(0.0)).otherwise(
-                        b_axis
-                        * k["a"]
-                        * (
-                            t["sigma"]
-                            - k["b"]
-                            * t["ss"]
-                            * (
-                                t["c2sm"]
-                                + k["b"]
-                                / 4.0
-                                * (
-                                    t["cs"] * (-1.0 + 2.0 * t["c2sm"] * t["c2sm"])
-                                    - k["b"]
-                                    / 6.0
-                                    * t["c2sm"]
-                                    * (-3.0 + 4.0 * t["ss"] * t["ss"])
-                                    * (-3.0 + 4.0 * t["c2sm"] * t["c2sm"])
-                                )
-                            )
-                        )
-                    ),
+    return let(inputs, solve)
+
+
+# Halvings of the azimuth range, down to the precision of a double.
+AZIMUTH_HALVINGS = 53
+
+
+def _arc_from(azimuth: Column, u: Column) -> Column:
+    """The arc that leaves the first point at ``azimuth`` and first reaches the second
+    one's latitude northwards; ``lam`` is its longitude difference on the sphere."""
+    return let(
+        F.struct(
+            (F.sin(azimuth) * u["cu1"]).alias("sa"),
+            (F.cos(azimuth) * u["cu1"]).alias("n1"),
+        ),
+        lambda g: let(
+            F.struct(
+                g["sa"].alias("sa"),
+                g["n1"].alias("n1"),
+                F.sqrt(F.greatest(g["n1"] * g["n1"] + u["cu2"] * u["cu2"] - u["cu1"] * u["cu1"], F.lit(0.0))).alias("n2"),
+            ),
+            lambda h: let(
+                F.struct(
+                    h["sa"].alias("sa"),
+                    F.atan2(u["su1"], h["n1"]).alias("s1"),
+                    F.atan2(u["su2"], h["n2"]).alias("s2"),
+                    (F.atan2(h["sa"] * u["su2"], h["n2"]) - F.atan2(h["sa"] * u["su1"], h["n1"])).alias("lam"),
+                ),
+                lambda k: F.struct(
+                    F.sin(k["s2"] - k["s1"]).alias("ss"),
+                    F.cos(k["s2"] - k["s1"]).alias("cs"),
+                    (k["s2"] - k["s1"]).alias("sigma"),
+                    k["sa"].alias("sa"),
+                    (1.0 - k["sa"] * k["sa"]).alias("c2a"),
+                    F.cos(k["s1"] + k["s2"]).alias("c2sm"),
+                    k["lam"].alias("lam"),
                 ),
-            )
+            ),
+        ),
+    )
+
+
+def antipodal_distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Geodesic distance in metres on the WGS84 ellipsoid, for any two points.
+
+    Between nearly antipodal points Vincenty's recurrence does not settle.  Here the
+    azimuth at the start is the unknown.  With the point farther from the equator first
+    and in the south, the longitude that a geodesic reaches grows with its azimuth, so
+    halving the range of azimuths always finds it.  What remains of the longitude, all of
+    it between points on the equator, adds its length at the azimuth found.
+    """
+    u1 = F.atan((1 - WGS84_F) * F.tan(F.radians(lat1)))
+    u2 = F.atan((1 - WGS84_F) * F.tan(F.radians(lat2)))
+    first = F.when(F.abs(u1) >= F.abs(u2), u1).otherwise(u2)
+    second = F.when(F.abs(u1) >= F.abs(u2), u2).otherwise(u1)
+    # A start on the equator counts as a trace south of it.
+    south = -F.greatest(F.abs(first), F.lit(1e-200))
+    inputs = let(
+        F.struct(south.alias("b1"), F.when(first > 0, -second).otherwise(second).alias("b2")),
+        lambda b: F.struct(
+            F.sin(b["b1"]).alias("su1"),
+            F.cos(b["b1"]).alias("cu1"),
+            F.sin(b["b2"]).alias("su2"),
+            F.cos(b["b2"]).alias("cu2"),
+            F.abs(F.radians(F.pmod(lon2 - lon1 + 180.0, F.lit(360.0)) - 180.0)).alias("big_l"),
+        ),
+    )
+
+    def solve(u):
+        def left(arc):
+            return u["big_l"] - arc["lam"] + _longitude_change(arc)
+
+        def halve(low, i):
+            middle = low + math.pi * F.pow(F.lit(0.5), i)
+            return let(middle, lambda m: F.when(let(_arc_from(m, u), left) >= 0, m).otherwise(low))
 
-        return let(_vincenty_terms(lam, u), distance)
+        azimuth = F.aggregate(F.sequence(F.lit(1), F.lit(AZIMUTH_HALVINGS)), F.lit(0.0), halve)
+        return let(_arc_from(azimuth, u), lambda arc: _arc_length_m(arc) + WGS84_A * arc["sa"] * left(arc))
 
     return let(inputs, solve)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 POINT = T.StructType(
@@ -172,11 +173,7 @@ class Tables:
         raise AttributeError(name)
 
     def stream(self, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-        """Read table ``name`` as a file stream, in file and row order.
-
-        The stream carries ``_file`` and ``_row`` (file name and row index in
-        the file) so that jobs can reason about arrival order.
-        """
+        """Read table ``name`` as a file stream with its order of arrival."""
         path = table_path(self.root, name)
         if _is_folder(self.spark, path):
             return file_stream(self.spark, path, name, max_files_per_trigger)
@@ -207,9 +204,10 @@ def file_stream(
 
 
 def stream_with_position(df: DataFrame) -> DataFrame:
-    """Add arrival-order columns from the Parquet file metadata."""
-    from pyspark.sql import functions as F
+    """Add the place of each row in the order of arrival: ``_file`` and ``_row``.
 
-    return df.withColumn("_file", F.col("_metadata.file_name")).withColumn(
-        "_row", F.col("_metadata.row_index")
-    )
+    Files arrive by modification time, as the stream takes them, and those of one
+    moment by path.  Names alone may sort otherwise.
+    """
+    arrived = F.struct(F.col("_metadata.file_modification_time").alias("at"), F.col("_metadata.file_path").alias("path"))
+    return df.withColumn("_file", arrived).withColumn("_row", F.col("_metadata.row_index"))

@@ -82,7 +82,7 @@ def prior_max_in_arrival_order(
     wr = Window.partitionBy("_file", "_blk").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     within = d.withColumn("_before_row", F.max(value_col).over(wr))
     return (
-        within.join(F.broadcast(earlier), ["_file", "_blk"], "left")
+        within.join(earlier, ["_file", "_blk"], "left")
         .withColumn(out, F.greatest(F.col("_before_row"), F.col("_before_blk"), carry))
         .drop("_blk", "_before_row", "_before_blk")
     )

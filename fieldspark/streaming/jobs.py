@@ -1,7 +1,7 @@
 """Structured Streaming versions of the incremental jobs.
 
 Each job is a ``foreachBatch`` sink over a file stream read in arrival
-order (file, then row within the file).  Lateness is judged row by row
+order (files by modification time, then row within the file).  Lateness is judged row by row
 against the greatest event time of all earlier rows, which is carried from
 batch to batch as one-row state, so the outcome does not depend on how the
 stream is cut into batches.  Outputs and state are written per batch id
@@ -13,7 +13,7 @@ stream is cut into batches.  Outputs and state are written per batch id
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -31,6 +31,7 @@ from .batches import prior_max_in_arrival_order, read_all, read_before, write_ba
 
 MAX_SEEN = T.StructType([T.StructField("max_ts", T.TimestampType())])
 LATE = T.StructType([T.StructField("late_rows", T.LongType())])
+LAST_BATCH = 1 << 62
 
 
 def _carry(spark: SparkSession, root: str, batch_id: int):
@@ -57,12 +58,18 @@ def _start(stream: DataFrame, fn, checkpoint: str, trigger_once: bool = True) ->
 
 # ---------------------------------------------------------------- daily counts
 
-ACCEPTED_DAY = T.StructType([T.StructField("day", T.DateType()), T.StructField("uuid", T.StringType())])
+OPEN_DAY = T.StructType([T.StructField("day", T.DateType()), T.StructField("uuid", T.StringType())])
+DAY_COUNT = T.StructType([T.StructField("day", T.DateType()), T.StructField("capture_count", T.LongType())])
 
 
 def start_daily_counts(stream: DataFrame, out: str, checkpoint: str, allowed: str = "2 days", **kw) -> StreamingQuery:
     """Count distinct active captures per UTC day from a ``trees`` stream,
-    dropping rows more than ``allowed`` behind the latest earlier row."""
+    dropping rows more than ``allowed`` behind the latest earlier row.
+
+    The captures of a day are state only while further ones can be on time.  Then the
+    day closes: its count is written and its captures are forgotten, so state covers
+    the last days and not the whole stream.
+    """
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -72,11 +79,15 @@ def start_daily_counts(stream: DataFrame, out: str, checkpoint: str, allowed: st
             flagged, new_max = _split_late(b, "time_created", carry, allowed)
             flagged = flagged.persist()
             kept = flagged.where(~F.col("_late") & is_true(F.col("active")))
-            write_batch(
-                kept.select(utc_day(F.col("time_created")).alias("day"), "uuid").distinct(), out, "accepted", batch_id
-            )
+            seen = read_before(spark, out, "open_days", batch_id, OPEN_DAY)
+            days = seen.union(kept.select(utc_day(F.col("time_created")).alias("day"), "uuid")).distinct().persist()
+            safe = new_max.select(F.col("max_ts") - F.expr(f"INTERVAL {allowed}")).scalar()
+            closed = F.coalesce(F.col("day") < utc_day(safe), F.lit(False))
+            write_batch(_count_days(days.where(closed)), out, "days", batch_id)
+            write_batch(days.where(~closed), out, "open_days", batch_id)
             write_batch(flagged.agg(F.count(F.when(F.col("_late"), 1)).alias("late_rows")), out, "late", batch_id)
             write_batch(new_max, out, "max_seen", batch_id)
+            days.unpersist()
             flagged.unpersist()
         finally:
             b.unpersist()
@@ -84,10 +95,14 @@ def start_daily_counts(stream: DataFrame, out: str, checkpoint: str, allowed: st
     return _start(stream, batch_fn, checkpoint, **kw)
 
 
+def _count_days(captures: DataFrame) -> DataFrame:
+    return captures.groupBy("day").agg(F.count("uuid").alias("capture_count")).where(F.col("capture_count") > 0)
+
+
 def daily_counts(spark: SparkSession, out: str) -> DataFrame:
-    return read_all(spark, out, "accepted", ACCEPTED_DAY).groupBy("day").agg(
-        F.count_distinct("uuid").alias("capture_count")
-    )
+    """Closed days, and the days still open as far as they got."""
+    still_open = read_before(spark, out, "open_days", LAST_BATCH, OPEN_DAY)
+    return read_all(spark, out, "days", DAY_COUNT).union(_count_days(still_open))
 
 
 def late_rows(spark: SparkSession, out: str) -> DataFrame:
@@ -167,20 +182,19 @@ OPEN_ROWS = T.StructType(
         T.StructField("lon", T.DoubleType()),
     ]
 )
-EMITTED = T.StructType([T.StructField("session_id", T.StringType()), T.StructField("emitted", T.LongType())])
 SEGMENTS = T.StructType(
     [
         T.StructField("session_id", T.StringType()),
-        T.StructField("segment_no", T.IntegerType()),
         T.StructField("starts_at", T.TimestampType()),
         T.StructField("ends_at", T.TimestampType()),
         T.StructField("point_count", T.LongType()),
         T.StructField("distinct_points", T.LongType()),
+        T.StructField("first_id", T.StringType()),
     ]
 )
 
 
-def _close_segments(open_rows: DataFrame, emitted: DataFrame, watermark, gap_s: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _close_segments(open_rows: DataFrame, watermark: Column, gap_s: int) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
     """Segment the open rows of each session and split off the segments that
     no later on-time row can change.
 
@@ -188,8 +202,8 @@ def _close_segments(open_rows: DataFrame, emitted: DataFrame, watermark, gap_s:
     segment that starts before the watermark is closed: no later row can
     fall between them.  A session's last segment is closed when the
     watermark is more than ``gap_s`` past its end: any later row starts a
-    new segment.  Returns the closed segments (numbered after the ones
-    already emitted), the rows still open and the new emitted counts.
+    new segment.  Returns the closed segments, the rows still open, and what
+    to unpersist after use.
     """
     lab = label_segments(step_metrics(open_rows), gap_s=gap_s).persist()
     segs = lab.groupBy("session_id", "segment_no").agg(
@@ -197,6 +211,7 @@ def _close_segments(open_rows: DataFrame, emitted: DataFrame, watermark, gap_s:
         F.max("captured_at").alias("ends_at"),
         F.count("*").alias("point_count"),
         F.count_distinct("lon", "lat").alias("distinct_points"),
+        F.min_by("id", F.struct("captured_at", "id")).alias("first_id"),
     )
     w = Window.partitionBy("session_id").orderBy("segment_no")
     segs = segs.withColumn("_next", F.lead("starts_at").over(w))
@@ -204,28 +219,9 @@ def _close_segments(open_rows: DataFrame, emitted: DataFrame, watermark, gap_s:
         (F.unix_micros(watermark) - F.unix_micros("ends_at")) > F.lit(gap_s * 1_000_000)
     )
     segs = segs.withColumn("_closed", F.coalesce(closed_flag, F.lit(False))).persist()
-    base = emitted.select("session_id", "emitted")
-    closed = (
-        segs.where("_closed")
-        .join(base, "session_id", "left")
-        .select(
-            "session_id",
-            (F.col("segment_no") + F.coalesce(F.col("emitted"), F.lit(0))).cast("int").alias("segment_no"),
-            "starts_at",
-            "ends_at",
-            "point_count",
-            "distinct_points",
-        )
-    )
-    still = lab.join(segs.where(~F.col("_closed")).select("session_id", "segment_no"), ["session_id", "segment_no"], "left_semi").select(
-        "id", "session_id", "captured_at", "lat", "lon"
-    )
-    new_counts = (
-        segs.where("_closed").groupBy("session_id").agg(F.count("*").alias("_n"))
-        .join(base, "session_id", "full")
-        .select("session_id", (F.coalesce("emitted", F.lit(0)) + F.coalesce("_n", F.lit(0))).alias("emitted"))
-    )
-    return closed, still, new_counts, [segs, lab]
+    closed = segs.where("_closed").select(*SEGMENTS.names)
+    still = lab.join(segs.where(~F.col("_closed")).select("session_id", "segment_no"), ["session_id", "segment_no"], "left_semi")
+    return closed, still.select(*OPEN_ROWS.names), [segs, lab]
 
 
 def start_session_segments(
@@ -234,8 +230,9 @@ def start_session_segments(
     """Segment sessions from a ``raw_capture`` stream.
 
     Rows more than ``allowed`` behind the latest earlier row are dropped and
-    counted; the rest wait in per-session state until their segment can no
-    longer change, and each segment is emitted exactly once.
+    counted; the rest wait until their segment can no longer change, and each
+    segment is written exactly once.  Waiting rows are the only state, so it
+    covers little more than ``allowed``; ``session_segments`` numbers the segments.
     """
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
@@ -245,15 +242,13 @@ def start_session_segments(
             carry = _carry(spark, out, batch_id)
             flagged, new_max = _split_late(b, "captured_at", carry, allowed)
             flagged = flagged.persist()
-            kept = usable_captures(flagged.where(~F.col("_late"))).select("id", "session_id", "captured_at", "lat", "lon")
+            kept = usable_captures(flagged.where(~F.col("_late"))).select(*OPEN_ROWS.names)
             prev_open = read_before(spark, out, "open", batch_id, OPEN_ROWS)
             open_rows = prev_open.unionByName(kept).dropDuplicates(["id"]).persist()
-            emitted = read_before(spark, out, "emitted", batch_id, EMITTED)
             watermark = new_max.select(F.col("max_ts") - F.expr(f"INTERVAL {allowed}")).scalar()
-            closed, still, counts, held = _close_segments(open_rows, emitted, watermark, gap_s)
+            closed, still, held = _close_segments(open_rows, watermark, gap_s)
             write_batch(closed, out, "segments", batch_id)
             write_batch(still, out, "open", batch_id)
-            write_batch(counts, out, "emitted", batch_id)
             for df in held:
                 df.unpersist()
             write_batch(flagged.agg(F.count(F.when(F.col("_late"), 1)).alias("late_rows")), out, "late", batch_id)
@@ -266,26 +261,21 @@ def start_session_segments(
     return _start(stream, batch_fn, checkpoint, **kw)
 
 
-def flush_sessions(spark: SparkSession, out: str, gap_s: int = 7200) -> DataFrame:
-    """Close every open segment once the stream has ended (the watermark
-    moves past everything); returns the flushed segments after writing them."""
-    last = 1 << 62
-    open_rows = read_before(spark, out, "open", last, OPEN_ROWS)
-    emitted = read_before(spark, out, "emitted", last, EMITTED)
-    closed, _, _, held = _close_segments(open_rows, emitted, F.lit("9999-12-31 00:00:00").cast("timestamp"), gap_s)
-    closed.write.mode("overwrite").parquet(f"{out}/flushed")
+def flush_sessions(spark: SparkSession, out: str, gap_s: int = 7200) -> None:
+    """Close every open segment once the stream has ended, as if the watermark had
+    moved past everything.  Repeating it changes nothing."""
+    open_rows = read_before(spark, out, "open", LAST_BATCH, OPEN_ROWS)
+    closed, _, held = _close_segments(open_rows, F.lit("9999-12-31 00:00:00").cast("timestamp"), gap_s)
+    write_batch(closed, out, "flushed", 0)
     for df in held:
         df.unpersist()
-    return spark.read.schema(SEGMENTS).parquet(f"{out}/flushed")
 
 
 def session_segments(spark: SparkSession, out: str) -> DataFrame:
-    emitted = read_all(spark, out, "segments", SEGMENTS)
-    try:
-        flushed = spark.read.schema(SEGMENTS).parquet(f"{out}/flushed")
-    except Exception:
-        flushed = spark.createDataFrame([], SEGMENTS)
-    return emitted.unionByName(flushed)
+    """All closed segments, numbered within their session."""
+    closed = read_all(spark, out, "segments", SEGMENTS).unionByName(read_all(spark, out, "flushed", SEGMENTS))
+    number = F.row_number().over(Window.partitionBy("session_id").orderBy("starts_at", "first_id"))
+    return closed.select("session_id", number.alias("segment_no"), *SEGMENTS.names[1:-1])
 
 
 # ---------------------------------------------------------------- runners

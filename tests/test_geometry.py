@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from fieldspark.functions.geo import geodesic_distance_m, polygon_area
+from fieldspark.functions.geo import antipodal_distance_m, geodesic_distance_m, polygon_area
 from fieldspark.operators.spatial import contained_in, largest_region_per_name
 
 
@@ -85,3 +86,29 @@ def test_geodesic_distance(spark):
     assert out[1] == pytest.approx(55.800, rel=1e-3)
     # Across the antimeridian the short way round.
     assert out[2] == pytest.approx(2 * 0.0005 * math.pi / 180 * 6378137 * math.cos(math.radians(10)), rel=5e-3)
+
+
+def test_geodesics_near_the_antipode(spark):
+    # Lengths by numeric integration along the geodesic; the first two are those of half
+    # a meridian and of the equator.
+    pairs = {
+        (0.0, 0.0, 0.0, 180.0): 20003931.4586,
+        (0.0, 10.0, 0.0, -171.0): math.radians(179) * 6378137,
+        (0.0, 0.0, 0.5, 179.7): 19944127.4208,
+        (0.0, 0.0, 0.5, 179.5): 19936288.5790,
+        (30.0, 0.0, -30.0, 179.9): 20003008.4215,
+    }
+    df = spark.createDataFrame(list(pairs), "a double, b double, c double, d double")
+    points = [F.col(c) for c in "abcd"]
+    for r in df.select("*", geodesic_distance_m(*points).alias("m"), geodesic_distance_m(*points[2:], *points[:2]).alias("back")).collect():
+        assert r.m == pytest.approx(pairs[tuple(r)[:4]], abs=1e-3)
+        assert r.back == pytest.approx(r.m, abs=1e-3)
+
+
+def test_both_geodesic_solutions_agree(spark):
+    rng = random.Random(2)
+    rows = [(rng.uniform(-90, 90), rng.uniform(-180, 180), rng.uniform(-70, 70), rng.uniform(-180, 180)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    points = [F.col(c) for c in "abcd"]
+    for r in df.select(geodesic_distance_m(*points).alias("m"), antipodal_distance_m(*points).alias("x")).collect():
+        assert r.m == pytest.approx(r.x, abs=1e-3)

@@ -19,7 +19,7 @@ from helpers import rows_of
 
 
 def land(table_path: str, folder: str, parts: int) -> list[str]:
-    """Cut a table into ``parts`` files named in row order."""
+    """Cut a table into ``parts`` files whose names sort against their arrival."""
     t = pq.read_table(table_path)
     os.makedirs(folder, exist_ok=True)
     n = t.num_rows
@@ -27,7 +27,7 @@ def land(table_path: str, folder: str, parts: int) -> list[str]:
     base = 1_700_000_000
     for i in range(parts):
         lo, hi = n * i // parts, n * (i + 1) // parts
-        name = os.path.join(folder, f"part-{i:04d}.parquet")
+        name = os.path.join(folder, f"part-{parts - i:04d}.parquet")
         pq.write_table(t.slice(lo, hi - lo), name)
         # The file source takes files in modification-time order; space them
         # out so that arrival order is the table order.
@@ -91,11 +91,24 @@ def test_tokens_and_regions_match_batch(spark, small, tmp_path):
     assert rows_of(jobs.assigned(spark, str(tmp_path / "reg"))) == rows_of(batch)
 
 
-def test_session_segments_match_batch(spark, small, tmp_path):
+@pytest.mark.parametrize("per_batch", [1, 2, None])
+def test_results_do_not_depend_on_batches(spark, small, tmp_path, per_batch):
+    """The same counts and late rows for one, two or all files a batch."""
+    land(os.path.join(small, "trees.parquet"), str(tmp_path / "trees"), 5)
+    out = str(tmp_path / "days")
+    run(jobs.start_daily_counts(file_stream(spark, str(tmp_path / "trees"), "trees", per_batch), out, str(tmp_path / "c1")))
+    whole = str(tmp_path / "whole")
+    run(jobs.start_daily_counts(Tables(spark, small).stream("trees"), whole, str(tmp_path / "c2")))
+    assert rows_of(jobs.daily_counts(spark, out)) == rows_of(jobs.daily_counts(spark, whole))
+    assert rows_of(jobs.late_rows(spark, out)) == rows_of(jobs.late_rows(spark, whole))
+
+
+@pytest.mark.parametrize("per_batch", [1, 2, None])
+def test_session_segments_match_batch(spark, small, tmp_path, per_batch):
     landing = tmp_path / "landing"
     land(os.path.join(small, "raw_capture.parquet"), str(landing), 5)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    run(jobs.start_session_segments(file_stream(spark, str(landing), "raw_capture", 1), out, ckpt))
+    run(jobs.start_session_segments(file_stream(spark, str(landing), "raw_capture", per_batch), out, ckpt))
     jobs.flush_sessions(spark, out)
     got = rows_of(jobs.session_segments(spark, out))
 
