@@ -13,9 +13,8 @@ planting sites, so the work is done on grid cells instead (Gan and Tao,
 2. Only cells at most two apart on either axis can link.  A cell pair is
    decided from the two point boxes when possible: boxes farther apart than
    ``eps`` never link, boxes whose farthest corners are within ``eps``
-   always link.  The remaining pairs repeat the test on a finer grid of
-   sub-cells, and only sub-cell pairs that are still open compare
-   positions.
+   always link.  The remaining pairs are split into finer cells and tested
+   again until none is open; no two positions are compared one by one.
 3. Connected components of the cell graph (large-star / small-star).
 
 Every step works on cells or on positions near cell borders; the points
@@ -27,7 +26,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
@@ -118,68 +117,61 @@ def cluster_cells(points: DataFrame, eps: float, key: str, x: str = "x", y: str
     return Cells(pts, summary, labels)
 
 
-# Sub-cells per cell side used to settle undecided cell pairs.
-SUB_FACTOR = 16
+# Undecided cells are split into 2 ** SPLIT_BITS by 2 ** SPLIT_BITS parts a round.
+SPLIT_BITS = 3
 
 
 def _settle_open_pairs(pts: DataFrame, open_pairs: DataFrame, eps: float) -> DataFrame:
     """Linked ``(u, v)`` among cell pairs that the cell boxes leave open.
 
-    The points of the open cells are summarised on a finer grid (side
-    ``eps / SUB_FACTOR``), and sub-cell pairs are decided from their boxes
-    the same way as cells.  Only sub-cell pairs that are still undecided
-    (their boxes straddle ``eps``) compare positions, so the pairwise work
-    is confined to two tiny sub-cells at a distance of almost exactly
-    ``eps``; the number of sub-cell pairs per cell pair is bounded by the
-    geometry, not by the number of points.
+    Each round splits both cells of every open pair and tests the boxes of their
+    parts.  One pair of parts that surely links settles its cells; pairs that can not
+    link drop out.  What stays open lies within a part's width of ``eps`` while nothing
+    of the cell pair is closer, so few parts remain, however many points they hold.  A
+    part with a single position is a box without extent, which is always decided; the
+    rounds end there at the latest.
     """
-    g = eps / SUB_FACTOR
-    open_cells = open_pairs.select(F.col("ca").alias("cell")).unionByName(
-        open_pairs.select(F.col("cb").alias("cell"))
-    ).distinct()
-    fine = (
-        pts.select("cell", "x", "y")
-        .join(open_cells, "cell", "left_semi")
-        .withColumn("sx", F.floor(F.col("x") / g).cast("long"))
-        .withColumn("sy", F.floor(F.col("y") / g).cast("long"))
-    )
-    subs = fine.groupBy("cell", "sx", "sy").agg(
-        F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1")
-    )
-    side_a = open_pairs.join(subs.withColumnRenamed("cell", "ca"), "ca").where(
-        _box_to_box(F.col("x0"), F.col("x1"), F.col("y0"), F.col("y1"), "b") <= eps
-    ).select("ca", "cb", F.struct(F.col("sx"), F.col("sy"), "x0", "x1", "y0", "y1").alias("sa"))
-    side_b = open_pairs.join(subs.withColumnRenamed("cell", "cb"), "cb").where(
-        _box_to_box(F.col("x0"), F.col("x1"), F.col("y0"), F.col("y1"), "a") <= eps
-    ).select("ca", "cb", F.struct(F.col("sx"), F.col("sy"), "x0", "x1", "y0", "y1").alias("sb"))
-    sub_pairs = (
-        side_a.join(side_b, ["ca", "cb"])
-        .where(_box_gap("sa", "sb") <= eps)
-        .withColumn("sure", _box_span("sa", "sb") <= eps)
-    )
-    sub_pairs = materialize(sub_pairs)
-    by_box = sub_pairs.where("sure").select("ca", "cb").distinct()
-    undecided = sub_pairs.where(~F.col("sure")).join(by_box, ["ca", "cb"], "left_anti").select(
-        "ca", "cb", F.col("sa.sx").alias("asx"), F.col("sa.sy").alias("asy"),
-        F.col("sb.sx").alias("bsx"), F.col("sb.sy").alias("bsy"),
-    )
-    positions = fine.select("cell", "sx", "sy", "x", "y").distinct()
-    pa = undecided.join(
-        positions.select(F.col("cell").alias("ca"), F.col("sx").alias("asx"), F.col("sy").alias("asy"),
-                         F.col("x").alias("pax"), F.col("y").alias("pay")),
-        ["ca", "asx", "asy"],
-    )
-    pb = positions.select(F.col("cell").alias("cb"), F.col("sx").alias("bsx"), F.col("sy").alias("bsy"),
-                          F.col("x").alias("pbx"), F.col("y").alias("pby"))
-    dx = F.col("pax") - F.col("pbx")
-    dy = F.col("pay") - F.col("pby")
-    by_points = (
-        pa.join(pb, ["cb", "bsx", "bsy"])
-        .where(F.sqrt(dx * dx + dy * dy) <= eps)
-        .select("ca", "cb")
-        .distinct()
+    side = eps / CELL_FACTOR
+    cells = open_pairs.select(F.explode(F.array("ca", "cb")).alias("cell")).distinct()
+    fine = materialize(pts.select("cell", "x", "y").join(cells, "cell", "left_semi").distinct())
+
+    def index(cell: str) -> list[Column]:
+        return [F.floor(F.col(cell) / (1 << 32)) - _OFFSET, F.col(cell) % (1 << 32) - _OFFSET]
+
+    (ax, ay), (bx, by) = index("ca"), index("cb")
+    todo = open_pairs.select(
+        "ca", "cb", ax.cast("long").alias("ax"), ay.alias("ay"), bx.cast("long").alias("bx"), by.alias("by"),
+        "ax0", "ax1", "ay0", "ay1", "bx0", "bx1", "by0", "by1",
     )
-    return by_box.unionByName(by_points).select(F.col("ca").alias("u"), F.col("cb").alias("v"))
+    linked = None
+    while True:
+        side /= 1 << SPLIT_BITS
+        parts = fine.groupBy("cell", F.floor(F.col("x") / side).alias("px"), F.floor(F.col("y") / side).alias("py")).agg(
+            F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1")
+        )
+
+        def half(name: str, other: str) -> DataFrame:
+            """Parts of one cell of each pair that the other cell's box may reach."""
+            up = [F.shiftright(c, SPLIT_BITS).alias(f"{name}{c[1]}") for c in ("px", "py")]
+            mine = parts.select(F.col("cell").alias(f"c{name}"), *up, "px", "py", "x0", "x1", "y0", "y1")
+            near = todo.join(mine, [f"c{name}", f"{name}x", f"{name}y"]).where(
+                _box_to_box(F.col("x0"), F.col("x1"), F.col("y0"), F.col("y1"), other) <= eps
+            )
+            return near.select("ca", "cb", "ax", "ay", "bx", "by", F.struct("px", "py", "x0", "x1", "y0", "y1").alias(f"s{name}"))
+
+        pairs = materialize(
+            half("a", "b")
+            .join(half("b", "a"), ["ca", "cb", "ax", "ay", "bx", "by"])
+            .where(_box_gap("sa", "sb") <= eps)
+            .select("ca", "cb", "sa", "sb", (_box_span("sa", "sb") <= eps).alias("sure"))
+        )
+        sure = pairs.where("sure").select("ca", "cb").distinct()
+        linked = sure if linked is None else linked.union(sure)
+        boxes = [F.col(f"s{c}.{v}").alias(f"{c}{v}") for c in "ab" for v in ("x0", "x1", "y0", "y1")]
+        names = [F.col(f"s{c}.p{v}").alias(f"{c}{v}") for c in "ab" for v in "xy"]
+        todo = materialize(pairs.where(~F.col("sure")).join(sure, ["ca", "cb"], "left_anti").select("ca", "cb", *names, *boxes))
+        if todo.isEmpty():
+            return linked.select(F.col("ca").alias("u"), F.col("cb").alias("v"))
 
 
 def cluster_summaries(cells: Cells) -> DataFrame:

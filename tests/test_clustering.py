@@ -64,3 +64,21 @@ def test_summaries_count_repeats(spark):
     df = spark.createDataFrame(pts, "k long, x double, y double")
     got = sorted((r["count"], round(r.lon, 6)) for r in cluster_summaries(cluster_cells(df, 0.005, "k")).collect())
     assert got == [(1, 1.0), (3, round(0.001 / 3, 6))]
+
+
+def test_dense_points_on_both_sides_of_a_border(spark):
+    """Thousands of points face each other at almost exactly the linking distance."""
+    rnd = random.Random(3)
+    eps, k = 0.01, 4000
+    for gap, clusters in ((eps * (1 - 1e-12), 1), (eps * (1 + 1e-9), 2)):
+        left = [(i, -rnd.random() * eps / 2, rnd.random() * eps) for i in range(k)]
+        right = [(k + i, gap + rnd.random() * eps / 2, rnd.random() * eps) for i in range(k)]
+        left[7], right[9] = (7, 0.0, eps / 3), (k + 9, gap, eps / 3)
+        got = labels(spark, left + right, eps)
+        assert set(got.values()) == ({(0, 2 * k)} if clusters == 1 else {(0, k), (k, k)})
+
+
+def test_positions_exactly_at_the_distance_link(spark):
+    eps = 0.25
+    pts = [(1, 0.0, 0.0), (2, 0.25, 0.0), (3, 0.25, 0.25), (4, 0.5000001, 0.25), (5, -7.0, -3.0), (6, -7.15, -3.2)]
+    assert labels(spark, pts, eps) == brute(pts, eps)
