@@ -1,14 +1,19 @@
 """SentencePiece ids by a streaming Viterbi search, and back to text.
 
-The search finds the segmentation with the largest sum of piece scores.  It
-keeps only a window of open positions: as soon as the back pointers of every
-position that a piece can still start from meet in one boundary, the ids before
-it are final and leave the window.  So memory depends on the longest piece, not
-on the text.
+The vocabulary belongs to byte pair encoding: starting from characters, the
+neighbours whose joint piece ranks first are merged, until none are left.  The
+encoder finds the outcome from left to right.  Pieces in a row are an encoding just
+when merging each two neighbours alone would leave them as they are, so for every
+prefix of a text exactly one last piece fits to what comes before it.  The search
+keeps that piece as a back pointer, and only a window of open positions: as soon as
+the back pointers of every position that a piece can still start from meet in one
+boundary, the ids before it are final and leave the window.  So memory depends on
+the longest piece, not on the text.
 
 Spaces are written as U+2581 and one more is put in front of the text, as the
-vocabulary expects.  A character without a piece (and U+2581 itself, so that
-decoding is exact) is written as its UTF-8 byte pieces.
+vocabulary expects.  A character without a piece is written as its UTF-8 byte pieces.
+So is U+2581 itself, where the vocabulary's own library would write a space, so that
+decoding is exact.
 """
 
 from __future__ import annotations
@@ -28,28 +33,50 @@ from fieldspark.llm.textarrays import flat, pieces
 SPACE_MARK = "▁"
 #: Stands for a literal U+2581 while spaces are marked; not a character of any text.
 _LITERAL = "\udc81"
+#: Pairs of pieces whose merging a worker remembers.
+_KNOWN_PAIRS = 2_000_000
 
 
 @dataclass
 class Vocabulary:
-    """Pieces with id and score, and what decoding needs."""
+    """Pieces with id and score, the best merges having the highest, and what decoding
+    needs."""
 
     scores: dict[str, tuple[int, float]]
     byte_ids: list[int]
     size: int
     longest: int = field(init=False)
     stems: set[str] = field(init=False)
-    byte_score: float = field(init=False)
     #: No piece holds a space mark after another character, so a space that
     #: follows a character always starts a piece.
     splits_at_spaces: bool = field(init=False)
+    _fits: dict[tuple[str, str], bool] = field(init=False, default_factory=dict)
 
     def __post_init__(self):
         self.longest = max(map(len, self.scores), default=1)
         self.stems = {p[:k] for p in self.scores for k in range(1, len(p) + 1)}
-        self.byte_score = min((s for _, s in self.scores.values() if s > -1e8), default=0.0) - 10
         self.splits_at_spaces = not any(SPACE_MARK in p.lstrip(SPACE_MARK) for p in self.scores)
 
+    def merged(self, text: str) -> list[str]:
+        """The pieces of a short text by merging: best piece first, then leftmost."""
+        parts = list(text)
+        while True:
+            joints = [(-self.scores[a + b][1], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
+            if not joints:
+                return parts
+            _, i = min(joints)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+
+    def fits(self, piece: str, after: str) -> bool:
+        """Whether the two pieces stay apart and whole when their text is merged."""
+        key = after, piece
+        known = self._fits.get(key)
+        if known is None:
+            if len(self._fits) >= _KNOWN_PAIRS:
+                self._fits.clear()
+            known = self._fits[key] = self.merged(after + piece) == ([after, piece] if after else [piece])
+        return known
+
     @staticmethod
     def load(path: str) -> Vocabulary:
         from sentencepiece import SentencePieceProcessor
@@ -71,55 +98,47 @@ class Vocabulary:
 
 
 def segment(marked: str, vocabulary: Vocabulary) -> Iterator[int]:
-    """Ids of the best segmentation of text whose spaces are already marked.
-
-    Of equally good ways to reach a position, the one whose last piece starts
-    first wins.
-    """
-    scores, stems, longest = vocabulary.scores, vocabulary.stems, vocabulary.longest
+    """Ids of text whose spaces are already marked."""
+    scores, stems, longest, fits = vocabulary.scores, vocabulary.stems, vocabulary.longest, vocabulary.fits
     base = 0  # everything before it is committed
-    best = [0.0]
-    back: list[tuple[int, tuple[int, ...]] | None] = [None]
+    last: list[str | None] = [""]  # the last piece of the text up to each position
     n = len(marked)
 
     def path(start: int, end: int) -> list[int]:
         ids: list[int] = []
         while end > start:
-            end, piece = back[end - base]
-            ids.extend(reversed(piece))
+            piece = last[end - base]
+            if piece in scores:
+                ids.append(scores[piece][0])
+            else:
+                ids.extend(vocabulary.byte_ids[b] for b in reversed((SPACE_MARK if piece == _LITERAL else piece).encode()))
+            end -= len(piece)
         return ids[::-1]
 
     for at in range(n):
-        here = best[at - base]
-        if at + longest - base >= len(best):
-            grow = min(n, at + longest) - base + 1 - len(best)
-            best.extend([float("-inf")] * grow)
-            back.extend([None] * grow)
-        char = marked[at]
-        if char not in scores:
-            literal = (SPACE_MARK if char == _LITERAL else char).encode()
-            score = here + vocabulary.byte_score * len(literal)
-            if score > best[at + 1 - base]:
-                best[at + 1 - base], back[at + 1 - base] = score, (at, tuple(vocabulary.byte_ids[b] for b in literal))
-        for end in range(at + 1, min(n, at + longest) + 1):
-            piece = marked[at:end]
-            if piece not in stems:
-                break
-            if piece in scores:
-                i, score = scores[piece]
-                if here + score > best[end - base]:
-                    best[end - base], back[end - base] = here + score, (at, (i,))
+        if at + longest - base >= len(last):
+            last.extend([None] * (min(n, at + longest) - base + 1 - len(last)))
+        before = last[at - base]
+        if marked[at] not in scores:
+            last[at + 1 - base] = marked[at]
+        else:
+            for end in range(at + 1, min(n, at + longest) + 1):
+                piece = marked[at:end]
+                if piece not in stems:
+                    break
+                if last[end - base] is None and piece in scores and fits(piece, before):
+                    last[end - base] = piece
         if (at + 1 - base) >= 4 * longest:
             # Later pieces start at at + 1 or beyond; these are all ways to get there.
-            ends = {k for k in range(at + 1, min(n, at + longest) + 1) if back[k - base] is not None}
+            ends = {k for k in range(at + 1, min(n, at + longest) + 1) if last[k - base] is not None}
             while len(ends) > 1:
-                last = max(ends)
-                ends.remove(last)
-                ends.add(back[last - base][0])
+                end = max(ends)
+                ends.remove(end)
+                ends.add(end - len(last[end - base]))
             meet = ends.pop()
             if meet > base:
                 yield from path(base, meet)
-                best, back, base = best[meet - base :], back[meet - base :], meet
+                last, base = last[meet - base :], meet
     yield from path(base, n)
 
 

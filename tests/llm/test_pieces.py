@@ -1,7 +1,6 @@
-"""Streaming segmentation against exhaustive search, and exact round trips."""
+"""Streaming segmentation against plain merging and the vocabulary's library, and exact round trips."""
 
 import numpy as np
-import pytest
 
 from fieldspark.llm.pieces import SPACE_MARK, Vocabulary, decode_documents, encode_documents, round_trip, segment
 from fieldspark.llm.tables import tokenizer_file
@@ -10,28 +9,31 @@ from fieldspark.llm.tables import tokenizer_file
 ODD = [None, "", " ", "a", "  two  spaces ", "line\nbreak\tand tab", "mark ▁ itself", "日本語 🙂 é", "x" * 5000, "ab " * 3000]
 
 
-def best_score(text, vocabulary):
-    best = [0.0] + [float("-inf")] * len(text)
-    for end in range(1, len(text) + 1):
-        for start in range(end):
-            if text[start:end] in vocabulary.scores:
-                best[end] = max(best[end], best[start] + vocabulary.scores[text[start:end]][1])
-    return best[-1]
-
-
-def test_streaming_segmentation_is_optimal_with_a_small_window():
+def test_streaming_equals_merging_the_whole_text():
     rng = np.random.default_rng(3)
     letters = "abc"
-    pieces = {x: -4.0 for x in letters}
-    for k in (2, 3, 4):
-        pieces |= {"".join(rng.choice(list(letters), k)): -float(rng.integers(3, 12)) for _ in range(9)}
-    vocabulary = Vocabulary({p: (i, s) for i, (p, s) in enumerate(pieces.items())}, list(range(1000, 1256)), 1256)
-    names = list(pieces)
-    for n in (0, 1, 5, 40, 400):
-        text = "".join(rng.choice(list(letters), n))
-        ids = list(segment(text, vocabulary))
-        assert "".join(names[i] for i in ids) == text
-        assert sum(pieces[names[i]] for i in ids) == pytest.approx(best_score(text, vocabulary))
+    for _ in range(30):
+        found = list(letters)
+        for _ in range(25):
+            piece = "".join(rng.choice(found, 2))
+            if piece not in found and len(piece) < 9:
+                found.append(piece)
+        vocabulary = Vocabulary({p: (i, -float(i)) for i, p in enumerate(found)}, list(range(1000, 1256)), 1256)
+        for n in (0, 1, 2, 5, 40, 400):
+            text = "".join(rng.choice(list(letters), n)) if n != 40 else "a" * n
+            assert [found[i] for i in segment(text, vocabulary)] == vocabulary.merged(text)
+
+
+def test_ids_are_those_of_the_vocabularys_library(spark, data_root):
+    from sentencepiece import SentencePieceProcessor
+
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    odd = spark.createDataFrame([(-1 - i, t) for i, t in enumerate(ODD) if "▁" not in (t or "")], docs.schema)
+    texts = {r.doc_id: r.text or "" for r in docs.union(odd).collect()}
+    got = {r.doc_id: r.ids for r in encode_documents(docs.union(odd), model).collect()}
+    want = SentencePieceProcessor(model_file=model).encode(list(texts.values()))
+    assert got == dict(zip(texts, want))
 
 
 def test_round_trip_of_odd_texts(spark):
