@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldspark.llm.packing import pack, unpack, unpack_all
@@ -237,13 +237,27 @@ def _compare_open_runs(texts: DataFrame, open_runs: DataFrame, slots: int) -> Da
     )
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_place``, a number of its own for every row, in order of doc_id.
+
+    Rows that share a doc_id come by text; without such rows the number is the doc_id.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    most = docs.where("doc_id is not null").groupBy("doc_id").count().agg(F.max("count")).first()[0] or 1
+    if most == 1:
+        return docs.withColumn("_place", doc_id)
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")) - 1
+    return docs.withColumn("_place", doc_id * most + copy)
+
+
 def repeated_spans(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """(doc_id, text, rest, starts, counts) of every document, spans packed.
 
     Strings that start at ``starts`` .. ``starts + counts - 1`` occurred before;
     ``rest`` carries the columns in ``keep``.  Matches never cross documents.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = _numbered(docs)
+    texts = docs.select(F.col("_place").alias("doc_id"), "text")
     slots = max(8, texts.count() // GROUP)
     grouped = materialize(_group_runs(texts.where("doc_id is not null"), slots), "repeats")
     compared = _compare_open_runs(texts, grouped.where("anchors is not null"), 4 * slots)
@@ -251,8 +265,8 @@ def repeated_spans(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         grouped.where("anchors is null").unionByName(compared)
         .groupBy("doc").agg(F.collect_list("starts").alias("starts"), F.collect_list("counts").alias("counts"))
     )
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.struct(F.lit(0).alias("_"), *keep).alias("rest"))
-    return rows.join(spans, rows["doc_id"] == spans["doc"], "left").select("doc_id", "text", "rest", "starts", "counts")
+    rows = docs.select(F.col("doc_id").cast("long"), "_place", "text", F.struct(F.lit(0).alias("_"), *keep).alias("rest"))
+    return rows.join(spans, rows["_place"] == spans["doc"], "left").select("doc_id", "text", "rest", "starts", "counts")
 
 
 def _removed(starts: list[bytes] | None, counts: list[bytes] | None) -> tuple[np.ndarray, np.ndarray]:
@@ -275,7 +289,8 @@ def deduplicated(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Spans are judged on the input, not on what is left.  Where a cut falls
     inside a character, ``text`` drops the character's other bytes as well; the
-    counts and the checksum are exact.  A null text counts as empty; a row
+    counts and the checksum are exact.  A null text counts as empty.  Of equal rows one
+    stays whole; rows that share a doc_id come in order of their texts.  A row
     without doc_id is kept whole and is no source for others.
     """
 

@@ -68,3 +68,12 @@ def test_empty_and_nameless_rows(spark):
     assert repeats.deduplicated(spark.createDataFrame([], schema)).count() == 0
     rows = repeats.deduplicated(spark.createDataFrame([(None, "z" * 300), (1, "z" * 99)], schema)).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in rows) == [(0, 0), (1, 0)]
+
+
+def test_of_equal_rows_one_stays_whole(spark):
+    rng = np.random.default_rng(8)
+    text = "".join(rng.choice(list("abcdefgh "), 425))
+    rows = [(5, text, 1), (5, text, 1), (6, text[:200], 1), (6, "other " * 3, 1), (4, "x" + text[300:], 1)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, place int")
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed) for r in repeats.deduplicated(df, ("place",)).collect())
+    assert got == [(4, 126, 0), (5, 425, 125), (5, 425, 425), (6, 18, 0), (6, 200, 200)]
