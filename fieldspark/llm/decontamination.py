@@ -2,7 +2,7 @@
 
 Texts become templates: numbers, names and units turn into typed slots, first
 words of sentences that may be names into one common word, and the other words
-stay, in lower case.  Windows of template words are joined by hash
+stay, in lower case.  A window with hardly a telling word keeps its names as words.  Windows of template words are joined by hash
 with those of the benchmark.  Matches on one alignment of an item with a
 document form an occurrence; it counts only if its slots are filled
 consistently, so that each value of the item always became the same value.  Two
@@ -34,6 +34,17 @@ OPENERS = (
     "determine solve write explain"
 ).split()
 
+#: Words that any text of English, German, French or Spanish holds.
+COMMON = (
+    "a an the this that these those he she it they we you i his her its their our your is are was were be been has have had do "
+    "does did will would can could may must and or but if as than so not no of to in on at by for from with into about "
+    "der die das den dem des ein eine einen einem einer er sie es wir ihr ich und oder aber wenn als wie nicht kein zu im am "
+    "auf aus bei mit nach von vor um ist sind war hat haben wird "
+    "le la les l un une des du de il elle ils elles nous vous je et ou mais si que qui ne pas en au aux dans sur par pour avec "
+    "est sont a ont "
+    "el los las una unos y o pero no se su sus del al con por para como es son ha han"
+).split()
+
 #: Marks before a word say which kind of slot it fills.
 NAME, NUMBER, UNIT = "\x01", "\x02", "\x03"
 #: Stands for a first word that may be a name.  It is a word, not a slot: capitals
@@ -46,6 +57,9 @@ BEFORE = (("", 0), (": ", 0), ("x ", 1))
 
 #: Template words per window.
 WINDOW = 6
+#: Ordinary words that a window needs for its names to be slots.  Otherwise, as where all
+#: nouns have capitals, little but common words would be left, and names stay words.
+TELLING = 2
 #: Benchmark windows that may be broadcast (about 100 bytes each).
 BROADCAST_WINDOWS = 500_000
 
@@ -80,21 +94,33 @@ def windows(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     Texts with fewer than ``WINDOW`` words have no window.
     """
     words = df.select(key, template_words(F.col(text)).alias("words"))
-    hashed = words.select(
-        key,
-        F.transform("words", lambda w: F.xxhash64(F.when(_is_slot(w), F.substring(w, 1, 1)).otherwise(w))).alias("kinds"),
-        F.transform("words", lambda w: F.when(_is_slot(w), F.xxhash64(w)).otherwise(F.lit(0).cast("long"))).alias("values"),
-    )
+
+    def described(w: Column) -> Column:
+        own, kind, name = F.xxhash64(w), F.xxhash64(F.substring(w, 1, 1)), w.startswith(NAME)
+        nothing = F.lit(0).cast("long")
+        return F.struct(
+            F.when(_is_slot(w), kind).otherwise(own).alias("kind"),
+            F.when(_is_slot(w), own).otherwise(nothing).alias("value"),
+            F.when(name, F.xxhash64(F.substring(w, 2, 1 << 20))).when(_is_slot(w), kind).otherwise(own).alias("named"),
+            F.when(_is_slot(w) & ~name, own).otherwise(nothing).alias("number"),
+            F.when(_is_slot(w) | w.isin(FIRST, *COMMON), 0).otherwise(1).alias("telling"),
+        )
+
+    parts = words.select(key, F.transform("words", described).alias("w"))
+    hashed = parts.select(key, *[F.col(f"w.{c}").alias(c) for c in ("kind", "value", "named", "number", "telling")])
     # A filter on the number of words would be pushed down and cut every text
     # twice; slice() would copy the whole array for every window.
     steps = range(WINDOW)
-    templates = F.transform(
-        F.when(F.size("kinds") >= WINDOW, F.sequence(F.lit(0), F.size("kinds") - WINDOW)),
-        lambda i: F.xxhash64(*[F.get("kinds", i + k) for k in steps]),
-    )
-    return hashed.select(key, "values", F.posexplode(templates).alias("place", "template")).select(
-        key, "place", "template", F.array(*[F.get("values", F.col("place") + k) for k in steps]).alias("slots")
-    )
+
+    def template(i: Column) -> Column:
+        telling = sum((F.get("telling", i + k) for k in steps[1:]), F.get("telling", i)) >= TELLING
+        hashes = [F.xxhash64(*[F.get(c, i + k) for k in steps]) for c in ("kind", "named")]
+        return F.struct(telling.alias("telling"), F.when(telling, hashes[0]).otherwise(hashes[1]).alias("template"))
+
+    templates = F.transform(F.when(F.size("kind") >= WINDOW, F.sequence(F.lit(0), F.size("kind") - WINDOW)), template)
+    found = hashed.select(key, "value", "number", F.posexplode(templates).alias("place", "found"))
+    slots = [F.array(*[F.get(c, F.col("place") + k) for k in steps]) for c in ("value", "number")]
+    return found.select(key, "place", "found.template", F.when(F.col("found.telling"), slots[0]).otherwise(slots[1]).alias("slots"))
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:

@@ -71,3 +71,11 @@ def test_empty_tables(spark):
     some = spark.createDataFrame([(1, PLAIN)], "doc_id long, text string")
     assert contaminated(docs, some.withColumnRenamed("doc_id", "item_id")).count() == 0
     assert contaminated(some, bench).count() == 0
+
+
+def test_german_nouns_are_no_names(spark):
+    item = "In der Kirche gibt es ein Fest, und in dem Fest wohnt ein Geist mit einem Schwert."
+    assert not found(spark, item, "In der Stadt gibt es ein Haus, und in dem Haus wohnt ein Mann mit einem Hund.")
+    assert found(spark, item, f"Es war einmal. {item} Und so weiter.")
+    sums = "Am Montag kauft die Schule 12 Tische und 30 Stühle, am Dienstag noch 7 Tische. Wie viele Tische hat die Schule dann im Haus?"
+    assert found(spark, sums, sums.replace("12", "15").replace("30", "44").replace("7", "9"))
