@@ -18,6 +18,8 @@ import hashlib
 import json
 import zlib
 from collections.abc import Iterator
+from datetime import datetime, timezone
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -28,6 +30,9 @@ from fieldspark.llm.files import create, open_input
 from fieldspark.llm.tables import materialize, read
 from fieldspark.session import scratch_path
 
+#: Characters that stay as they are in a URI; others are percent-encoded.
+_URI = "%/:?#[]@!$&'()*+,;=-._~"
+
 #: Capture lines per compressed index block.
 LINES = 500
 
@@ -43,12 +48,12 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int, url: str, payload: bytes, sha1: str, refers_to: int | None) -> bytes:
+def record(page_id: int, url: str, payload: bytes, sha1: str, refers_to: int | None, written: str) -> bytes:
     """One WARC record; a revisit carries the length of its payload, not the payload."""
     kind = "response" if refers_to is None else "revisit"
     body = payload if refers_to is None else b""
     head = [
-        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Target-URI: {json.dumps(url)[1:-1]}",
+        "WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>", f"WARC-Date: {written}", f"WARC-Target-URI: {quote(url, safe=_URI)}",
         f"WARC-Payload-Digest: sha1:{sha1}", f"X-Payload-Length: {len(payload)}", f"Content-Length: {len(body)}",
     ]
     if refers_to is not None:
@@ -98,26 +103,35 @@ def write_archives(pages: DataFrame, folder: str, smallest: int = 0) -> DataFram
     """Write (page_id, url, html) below ``folder``: one row (archive, index) per file.
 
     Of equal payloads with at least ``smallest`` bytes, the one with the smallest
-    page_id is the response.  Null html counts as empty, a null url as "".
+    page_id is the response.  Null html counts as empty, a null url as "".  Repeated
+    rows are written each time.
     """
-    sha1 = F.sha1(F.coalesce("html", F.lit("")).cast("binary"))
-    first = pages.select(sha1.alias("sha1"), "page_id").groupBy("sha1").agg(F.min("page_id").alias("first"))
-    rows = (
-        pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"), sha1.alias("sha1"))
-        .join(first, "sha1").select("page_id", "url", "html", "first", capture_key(F.col("url")).alias("key"))
-    )
+    html = F.coalesce("html", F.lit(""))
+    url = F.coalesce("url", F.lit(""))
+    known = ["page_id", capture_key(url).alias("key"), F.sha1(html.cast("binary")).alias("sha1")]
+    # Only ids and digests meet to find the first page of each payload.  Its number then
+    # travels beside the page, so that pages are shuffled once.
+    plain = pages.select(*known)
+    first = plain.groupBy("sha1").agg(F.min("page_id").alias("first"))
+    leaders = plain.join(first, "sha1").where("page_id != first").distinct()
+    rows = leaders.select(*plain.columns, "first", F.lit(None).cast("string").alias("url"), F.lit(None).cast("string").alias("html"))
+    rows = rows.union(pages.select(*known, F.lit(None).cast("long").alias("first"), url.alias("url"), html.alias("html")))
+    written = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        archive = None
+        archive, leader, led = None, None, None
         for batch in batches:
-            for page, url, html, leader, key in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for page, key, sha1, first, url, html in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if html is None:
+                    leader, led = first, (page, sha1)
+                    continue
                 if archive is None:
                     stem = f"pages-{TaskContext.get().partitionId():05d}"
                     (archive, out), (index, lines_out) = create(folder, stem, ".warc.gz"), create(folder, stem, ".index")
                     at, place, lines, directory = 0, 0, [], []
                 payload = html.encode()
-                refers_to = leader if leader != page and len(payload) >= smallest else None
-                data = gzip.compress(record(page, url, payload, digest(payload), refers_to), 1, mtime=0)
+                refers_to = leader if led == (page, sha1) and len(payload) >= smallest else None
+                data = gzip.compress(record(page, url, payload, digest(payload), refers_to, written), 1, mtime=0)
                 out.write(data)
                 lines.append([key, page, at, len(data)])
                 at += len(data)
@@ -132,7 +146,8 @@ def write_archives(pages: DataFrame, folder: str, smallest: int = 0) -> DataFram
             yield pa.RecordBatch.from_pydict({"archive": [archive], "index": [index]})
 
     # Python compares strings by code point, Spark by UTF-8 bytes: the same order.
-    return rows.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id").mapInArrow(run, "archive string, index string")
+    places = ["key", "page_id", "sha1"]
+    return rows.repartitionByRange(*places).sortWithinPartitions(*places, F.desc_nulls_last("first")).mapInArrow(run, "archive string, index string")
 
 
 def _close_block(out, lines: list[list], directory: list[list], place: int) -> int:
@@ -166,7 +181,8 @@ def read_archives(files: DataFrame) -> DataFrame:
                     )
 
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return files.select("archive", "index").repartition("archive").mapInArrow(run, schema)
+    # As many partitions as archives; otherwise these short rows would share a task.
+    return files.select("archive", "index").repartition(max(files.count(), 1), "archive").mapInArrow(run, schema)
 
 
 def run_archives(spark: SparkSession, root: str) -> DataFrame:

@@ -22,6 +22,20 @@ def test_round_trip_and_lookup(spark, tmp_path, monkeypatch):
     assert key == "org,example,site0)/p/1?q=é"
     found = [r for f in files.collect() for r in CaptureIndex(f["archive"], f["index"]).find(key)]
     assert {h["WARC-Record-ID"] for h, _ in found} == {"<urn:page:8>", "<urn:page:36>"}
+    assert all(h["WARC-Target-URI"] == "https://www.site0.example.org/p/1?q=%C3%A9" and h["WARC-Date"].endswith("Z") for h, _ in found)
+
+
+def test_archives_are_read_by_a_task_each(spark, tmp_path):
+    pages = spark.range(2000).selectExpr("id AS page_id", "concat('http://h', id % 50, '.org') AS url", "repeat(md5(string(id % 900)), 99) AS html")
+    files = materialize(write_archives(pages.repartition(4), str(tmp_path)), "test-archives")
+    assert read_archives(files).rdd.getNumPartitions() == files.count()
+
+
+def test_repeated_rows(spark, tmp_path):
+    rows = [(2, "http://a.org", "x", 0), (2, "http://a.org", "x", 0), (1, "http://b.org", "x", 0), (1, "http://b.org", "x", 0)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string, first int")
+    found = read_archives(materialize(write_archives(df, str(tmp_path)), "test-archives"))
+    assert sorted((r.page_id, r.record_type, r.refers_to) for r in found.collect()) == [(1, "response", None)] * 2 + [(2, "revisit", 1)] * 2
 
 
 def test_empty_table(spark, tmp_path):
