@@ -202,7 +202,7 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                         )
 
     return (
-        files.select("file", "before").repartition(F.col("file"))
+        files.select("file", "before").repartition(max(files.count(), 1), "file")
         .mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
     )
 
