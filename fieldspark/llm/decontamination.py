@@ -2,11 +2,12 @@
 
 Texts become templates: numbers, names and units turn into typed slots, first
 words of sentences that may be names into one common word, and the other words
-stay, in lower case.  A window with hardly a telling word keeps its names as words.  Windows of template words are joined by hash
+stay, in lower case.  Windows of template words are joined by hash
 with those of the benchmark.  Matches on one alignment of an item with a
 document form an occurrence; it counts only if its slots are filled
 consistently, so that each value of the item always became the same value.  Two
-values of the item may become one.
+values of the item may become one.  In a window with hardly a telling word, names
+have to be the item's own.
 
 Everything is a built-in expression, so the job stays inside the JVM.
 """
@@ -57,8 +58,8 @@ BEFORE = (("", 0), (": ", 0), ("x ", 1))
 
 #: Template words per window.
 WINDOW = 6
-#: Ordinary words that a window needs for its names to be slots.  Otherwise, as where all
-#: nouns have capitals, little but common words would be left, and names stay words.
+#: Ordinary words that a window needs for its names to be free.  Where all nouns have
+#: capitals, there is often little else than common words, and any text would match.
 TELLING = 2
 #: Benchmark windows that may be broadcast (about 100 bytes each).
 BROADCAST_WINDOWS = 500_000
@@ -87,44 +88,41 @@ def _is_slot(word: Column) -> Column:
     return word < F.lit("\x04")
 
 
-def windows(df: DataFrame, key: str, text: str = "text") -> DataFrame:
+def windows(df: DataFrame, key: str, text: str = "text", names: bool = False) -> DataFrame:
     """(key, place, template, slots) of every window of every text.
 
     ``slots`` has a hash for each word that fills a slot and 0 for the others.
+    With ``names``, so has ``names`` where a window's names have to be equal, as it
+    holds fewer than ``TELLING`` ordinary words; elsewhere it has only 0.
     Texts with fewer than ``WINDOW`` words have no window.
     """
     words = df.select(key, template_words(F.col(text)).alias("words"))
-
-    def described(w: Column) -> Column:
-        own, kind, name = F.xxhash64(w), F.xxhash64(F.substring(w, 1, 1)), w.startswith(NAME)
-        nothing = F.lit(0).cast("long")
-        return F.struct(
-            F.when(_is_slot(w), kind).otherwise(own).alias("kind"),
-            F.when(_is_slot(w), own).otherwise(nothing).alias("value"),
-            F.when(name, F.xxhash64(F.substring(w, 2, 1 << 20))).when(_is_slot(w), kind).otherwise(own).alias("named"),
-            F.when(_is_slot(w) & ~name, own).otherwise(nothing).alias("number"),
-            F.when(_is_slot(w) | w.isin(FIRST, *COMMON), 0).otherwise(1).alias("telling"),
-        )
-
-    parts = words.select(key, F.transform("words", described).alias("w"))
-    hashed = parts.select(key, *[F.col(f"w.{c}").alias(c) for c in ("kind", "value", "named", "number", "telling")])
+    nothing = F.lit(0).cast("long")
+    hashed = words.select(
+        key,
+        F.transform("words", lambda w: F.xxhash64(F.when(_is_slot(w), F.substring(w, 1, 1)).otherwise(w))).alias("kinds"),
+        F.transform("words", lambda w: F.when(_is_slot(w), F.xxhash64(w)).otherwise(nothing)).alias("values"),
+        *([F.col("words")] if names else []),
+    )
     # A filter on the number of words would be pushed down and cut every text
     # twice; slice() would copy the whole array for every window.
     steps = range(WINDOW)
-
-    def template(i: Column) -> Column:
-        telling = sum((F.get("telling", i + k) for k in steps[1:]), F.get("telling", i)) >= TELLING
-        hashes = [F.xxhash64(*[F.get(c, i + k) for k in steps]) for c in ("kind", "named")]
-        return F.struct(telling.alias("telling"), F.when(telling, hashes[0]).otherwise(hashes[1]).alias("template"))
-
-    templates = F.transform(F.when(F.size("kind") >= WINDOW, F.sequence(F.lit(0), F.size("kind") - WINDOW)), template)
-    found = hashed.select(key, "value", "number", F.posexplode(templates).alias("place", "found"))
-    slots = [F.array(*[F.get(c, F.col("place") + k) for k in steps]) for c in ("value", "number")]
-    return found.select(key, "place", "found.template", F.when(F.col("found.telling"), slots[0]).otherwise(slots[1]).alias("slots"))
+    templates = F.transform(
+        F.when(F.size("kinds") >= WINDOW, F.sequence(F.lit(0), F.size("kinds") - WINDOW)),
+        lambda i: F.xxhash64(*[F.get("kinds", i + k) for k in steps]),
+    )
+    found = hashed.select(*[c for c in hashed.columns if c != "kinds"], F.posexplode(templates).alias("place", "template"))
+    slots = F.array(*[F.get("values", F.col("place") + k) for k in steps]).alias("slots")
+    if not names:
+        return found.select(key, "place", "template", slots)
+    own = F.slice("words", F.col("place") + 1, WINDOW)
+    telling = F.size(F.filter(own, lambda w: ~_is_slot(w) & ~w.isin(FIRST, *COMMON))) >= TELLING
+    fixed = F.transform(own, lambda w: F.when(~telling & w.startswith(NAME), F.xxhash64(w)).otherwise(nothing))
+    return found.select(key, "place", "template", slots, fixed.alias("names"))
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
-    """(item_id, item_place, template, item_slots, window) of the items.
+    """(item_id, item_place, template, item_slots, names, window) of the items.
 
     The first window comes as it reads after each of ``BEFORE``; ``window`` is
     the same for all of these.  Windows that are mostly slots are left out.
@@ -133,10 +131,10 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     found = None
     for turn, (before, words) in enumerate(BEFORE):
         text = F.concat(F.lit(before), "text").alias("item_text")
-        part = windows(benchmark.select("item_id", text), "item_id", "item_text").where(2 * literal > WINDOW)
+        part = windows(benchmark.select("item_id", text), "item_id", "item_text", names=True).where(2 * literal > WINDOW)
         if turn:
             part = part.where(F.col("place") == words)
-        part = part.select("item_id", (F.col("place") - words).alias("item_place"), "template", F.col("slots").alias("item_slots"), F.lit(turn).alias("turn"))
+        part = part.select("item_id", (F.col("place") - words).alias("item_place"), "template", F.col("slots").alias("item_slots"), "names", F.lit(turn).alias("turn"))
         found = part if found is None else found.unionByName(part)
     same = Window.partitionBy("item_id", "item_place")
     return found.withColumn("window", F.min_by("template", "turn").over(same)).drop("turn").distinct()
@@ -158,8 +156,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.5) -> D
         items, total = F.broadcast(items), F.broadcast(total)
 
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
+    same_names = F.forall(F.arrays_zip("names", "slots"), lambda p: (p["names"] == 0) | (p["names"] == p["slots"]))
     occurrences = (
-        windows(docs, "doc_id").join(items, "template")
+        windows(docs, "doc_id").join(items, "template").where(same_names)
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.collect_set("window").alias("windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"))
         .where(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"]))))
