@@ -34,7 +34,7 @@ SPACE_MARK = "▁"
 #: Stands for a literal U+2581 while spaces are marked; not a character of any text.
 _LITERAL = "\udc81"
 #: Pairs of pieces whose merging a worker remembers.
-_KNOWN_PAIRS = 2_000_000
+_KNOWN_PAIRS = 500_000
 
 
 @dataclass
