@@ -1,10 +1,10 @@
 """Organization hierarchy: descendants of roots and scope filters.
 
-The hierarchy is an edge table ``(parent_id, child_id)``.  Descendants come
-from its transitive closure, built by repeated squaring of the edge relation
-with a minimum over path lengths; a pair already known keeps its shorter
-length, so cycles, repeated edges and self edges end the loop instead of
-extending it.
+The hierarchy is an edge table ``(parent_id, child_id)``.  The subtrees of given
+roots are searched level by level.  Reports over all organizations use the
+transitive closure, built by repeated squaring of the edge relation.  Both keep
+the shortest path to a pair, so cycles, repeated edges and self edges end the
+loop instead of extending it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from .sizing import broadcast_if_small, materialize
 
+# So many levels of a search are kept apart before they are written as one.
+MERGE_LEVELS = 16
+
 
 def _clean_edges(edges: DataFrame) -> DataFrame:
     return (
@@ -74,16 +77,33 @@ def org_descendants(
     ``roots`` has a column ``root_id``.  Depth is the fewest edges from the
     root; the root itself has depth 0 and is kept when ``include_root``.
     Cycles, repeated and self edges add no rows; each pair appears once.
-    Works on any number of roots at once.
+
+    The search goes down from the requested roots one level at a time, so its
+    rows are those of their subtrees, however large the rest of the hierarchy.
     """
-    closure = org_closure(edges)
-    below = roots.join(closure, roots["root_id"] == closure["anc"]).where(
-        F.col("desc") != F.col("root_id")
-    ).select("root_id", F.col("desc").alias("org_id"), F.col("depth").cast("int").alias("depth"))
-    if not include_root:
-        return below
-    itself = roots.select("root_id", F.col("root_id").alias("org_id"), F.lit(0).alias("depth"))
-    return itself.unionByName(below)
+    steps = edges.where("parent_id is not null and child_id is not null").select(
+        F.col("parent_id").alias("_src"), F.col("child_id").alias("_dst")
+    )
+    level = materialize(
+        roots.where("root_id is not null").distinct().select("root_id", F.col("root_id").alias("org_id"), F.lit(0).alias("depth"))
+    )
+    found, depth, known = level, 0, 0
+    size = level.count()
+    while size:
+        known += size
+        depth += 1
+        if depth % MERGE_LEVELS == 0:
+            found = materialize(found)
+        reached = (
+            steps.join(broadcast_if_small(level, known_rows=size), F.col("_src") == F.col("org_id"))
+            .select("root_id", F.col("_dst").alias("org_id"))
+            .distinct()
+        )
+        fresh = reached.join(broadcast_if_small(found.select("root_id", "org_id"), known_rows=known), ["root_id", "org_id"], "left_anti")
+        level = materialize(fresh.withColumn("depth", F.lit(depth)))
+        size = level.count()
+        found = found.unionByName(level) if size else found
+    return found if include_root else found.where("depth > 0")
 
 
 def org_scope(edges: DataFrame, root: int, include_root: bool = True) -> DataFrame:

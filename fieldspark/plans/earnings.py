@@ -29,6 +29,8 @@ from ..sources.tables import Tables
 
 DEFAULT_ROOT = 100
 DEFAULT_AS_OF = "2025-01-01T00:00:00Z"
+# Terms are looked up by blocks of so many days, and by day at their ends.
+BLOCK_DAYS = 256
 
 
 def unpaid_eligible(trees: DataFrame) -> DataFrame:
@@ -90,6 +92,10 @@ def _utc_day_number(ts) -> F.Column:
     return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("long")
 
 
+def _block(day: F.Column) -> F.Column:
+    return F.floor(day / F.lit(BLOCK_DAYS)).cast("long")
+
+
 def match_terms(captures: DataFrame, terms: DataFrame, time_col: str = "time_created") -> DataFrame:
     """Captures inside an active term, with the earliest such term.
 
@@ -97,27 +103,34 @@ def match_terms(captures: DataFrame, terms: DataFrame, time_col: str = "time_cre
     earliest by ``(start_date, end_date, id)``; ``terms_matched`` counts them.
     Captures in no active term drop out.
 
-    The disjoint term pieces are exploded to the UTC days they touch, so
-    each capture meets its candidates through an equi-join on the day (a
-    hash lookup in a broadcast table sized by the terms, not the captures)
-    and a range test on at most two candidates.
+    A piece is listed under each block of ``BLOCK_DAYS`` days that it covers, and
+    under the single days of the blocks it begins and ends in.  A capture looks
+    up its day and its block (hash lookups in tables sized by the terms, not the
+    captures); as pieces are disjoint, at most one of the two finds a piece.
+    A term without a real end thus costs a row per block, not per day.
     """
-    days = term_pieces(terms).withColumn(
-        "_day",
-        F.explode(
-            F.sequence(
-                _utc_day_number(F.col("piece_start")),
-                _utc_day_number(F.col("piece_end") - F.expr("INTERVAL 1 MICROSECOND")),
-            )
-        ),
-    )
-    days = broadcast_if_small(days)
+    first = _utc_day_number(F.col("piece_start"))
+    last = _utc_day_number(F.col("piece_end") - F.expr("INTERVAL 1 MICROSECOND"))
+    blocks = F.sequence(_block(first) + 1, _block(last) - 1)
+    pieces = term_pieces(terms).withColumns({"_first": first, "_last": last})
+    by_block = pieces.where(_block(F.col("_last")) - _block(F.col("_first")) > 1).withColumn("_block", F.explode(blocks))
+    head_end = F.least("_last", (_block(F.col("_first")) + 1) * BLOCK_DAYS - 1)
+    tail_start = F.greatest(head_end + 1, _block(F.col("_last")) * BLOCK_DAYS)
+    tail = F.when(tail_start <= F.col("_last"), F.sequence(tail_start, F.col("_last"))).otherwise(F.array().cast("array<bigint>"))
+    by_day = pieces.withColumn("_day", F.explode(F.concat(F.sequence("_first", head_end), tail)))
+
     t = F.col(time_col)
-    located = captures.withColumn("_day", _utc_day_number(t))
+    found = F.struct("term_id", "terms_matched")
+    days = broadcast_if_small(by_day.select("_day", "piece_start", "piece_end", found.alias("_near")))
+    whole = broadcast_if_small(by_block.select("_block", found.alias("_wide")))
+    located = captures.withColumn("_at", _utc_day_number(t))
+    inside = (F.col("_at") == F.col("_day")) & (t >= F.col("piece_start")) & (t < F.col("piece_end"))
     return (
-        located.join(days, "_day")
-        .where((t >= F.col("piece_start")) & (t < F.col("piece_end")))
-        .drop("_day", "piece_start", "piece_end", "term_start")
+        located.join(days, inside, "left")
+        .join(whole, _block(F.col("_at")) == F.col("_block"), "left")
+        .withColumn("_term", F.coalesce("_near", "_wide"))
+        .where("_term is not null")
+        .select(*[F.col(c) for c in captures.columns], "_term.term_id", "_term.terms_matched")
     )
 
 

@@ -32,20 +32,14 @@ def scoped_planters(planter: DataFrame, org_edges: DataFrame, root: int) -> Data
 # ---------------------------------------------------------------- reports
 
 
-def capture_report(
-    trees: DataFrame,
-    planter: DataFrame,
-    entity: DataFrame,
-    tree_species: DataFrame,
-    geo_regions: DataFrame,
-    org_edges: DataFrame,
-    root: int = DEFAULT_ROOT,
-) -> DataFrame:
-    """One row per active in-scope capture and containing catchment.
+def catchment_regions(geo_regions: DataFrame) -> DataFrame:
+    return geo_regions.where(F.col("type_id") == CATCHMENT).select("id", "geom", F.col("name").alias("catchment"))
 
-    A capture in no catchment keeps one row with a NULL catchment.  The
-    filter on the stored ``planter_identifier`` runs at the scan; the output
-    identifier is the planter's phone, else email.
+
+def reported_captures(trees: DataFrame, planter: DataFrame, org_edges: DataFrame, root: int = DEFAULT_ROOT) -> DataFrame:
+    """Active captures of planters in scope, with the planter's columns.
+
+    The filter on the stored ``planter_identifier`` runs at the scan.
     """
     planters = broadcast_if_small(
         scoped_planters(planter, org_edges, root).select(
@@ -57,9 +51,7 @@ def capture_report(
             F.col("organization_id").alias("_org"),
         )
     )
-    orgs = broadcast_if_small(entity.select(F.col("id").alias("_eid"), "stakeholder_uuid", "name"))
-    species = broadcast_if_small(tree_species.select(F.col("id").alias("_sid"), F.col("name").alias("species")))
-    caps = trees.where(is_true(F.col("active")) & F.col("planter_identifier").isNotNull()).select(
+    return trees.where(is_true(F.col("active")) & F.col("planter_identifier").isNotNull()).select(
         F.col("id").alias("_tid"),
         "uuid",
         "planter_id",
@@ -72,10 +64,26 @@ def capture_report(
         "species_id",
         "estimated_geometric_location",
     ).join(planters, "planter_id")
-    catchments = geo_regions.where(F.col("type_id") == CATCHMENT).select(
-        "id", "geom", F.col("name").alias("catchment")
-    )
-    with_catch = with_regions_left(caps, catchments, "_tid", "estimated_geometric_location")
+
+
+def capture_report(
+    trees: DataFrame,
+    planter: DataFrame,
+    entity: DataFrame,
+    tree_species: DataFrame,
+    geo_regions: DataFrame,
+    org_edges: DataFrame,
+    root: int = DEFAULT_ROOT,
+) -> DataFrame:
+    """One row per active in-scope capture and containing catchment.
+
+    A capture in no catchment keeps one row with a NULL catchment.  The output
+    identifier is the planter's phone, else email.
+    """
+    caps = reported_captures(trees, planter, org_edges, root)
+    orgs = broadcast_if_small(entity.select(F.col("id").alias("_eid"), "stakeholder_uuid", "name"))
+    species = broadcast_if_small(tree_species.select(F.col("id").alias("_sid"), F.col("name").alias("species")))
+    with_catch = with_regions_left(caps, catchment_regions(geo_regions), "_tid", "estimated_geometric_location")
     po = orgs.select(
         F.col("_eid").alias("_po"),
         F.col("stakeholder_uuid").alias("planting_organization_uuid"),
