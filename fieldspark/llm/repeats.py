@@ -12,7 +12,9 @@ with one anchor make a run.  Three steps decide all strings exactly:
 2. Where runs with one anchor differ, their bytes come together.  A suffix array,
    ordered by ``LENGTH`` bytes, puts equal strings side by side; the longest
    previous factor of a suffix reaches that length exactly if its neighbour with
-   an earlier place in the corpus has the same rank.
+   an earlier place in the corpus has the same rank.  An anchor with very many
+   differing runs is split: its strings travel one by one to tasks by their hash,
+   and of equal strings in one batch only the earliest travels.
 3. The spans found go back to their documents and are cut out.
 """
 
@@ -23,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,8 +45,12 @@ STRETCH = 1 << 23
 GROUP = 2000
 #: Runs that a task holds before it sends them on.
 HELD = 400_000
+#: An anchor with more differing runs than this is split into its strings.
+CROWD = 8192
 
 _PLACE = np.uint64((1 << 24) - 1)
+#: Anchors have 52 bits; this one marks those to be split.
+_CROWDED = np.uint64(1 << 52)
 _RUNS = "slot int, docs binary, starts binary, counts binary, anchors binary, runs binary"
 _NAMES = ["slot", "docs", "starts", "counts", "anchors", "runs"]
 
@@ -182,13 +189,28 @@ def _group_runs(docs: DataFrame, slots: int) -> DataFrame:
             *(unpack_all(rest[c]).view(np.int64) for c in ("docs", "starts", "counts")), unpack_all(rest["anchors"]), unpack_all(rest["runs"])
         )
         group = np.cumsum(new_anchor) - 1
-        differ = first & (np.bincount(group, weights=first, minlength=1)[group] > 1) if len(ids) else first
+        different = np.bincount(group, weights=first, minlength=1)[group] if len(ids) else np.zeros(0)
+        differ = first & (different > 1)
+        anchors = np.where(different > CROWD, anchors | _CROWDED, anchors)
         done = [np.concatenate([unpack_all(plain[c]).view(np.int64), x[~first]]) for c, x in (("docs", ids), ("starts", starts), ("counts", counts))]
         return pa.Table.from_batches([_spans_of(*done), _spans_of(ids[differ], starts[differ], counts[differ], anchors[differ])])
 
     return docs.mapInArrow(runs, _RUNS).groupBy("slot").applyInArrow(decided, _SPANS)
 
 
+def _earliest_strings(raw: np.ndarray, docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The strings of the given runs: document, start, place in ``raw``, hash, and
+    whether an equal one comes earlier among them."""
+    owner = np.repeat(np.arange(len(docs)), counts)
+    inner = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    docs, starts, places = docs[owner], starts[owner] + inner, places[owner] + inner
+    hashes = SpanHasher(raw).of_length(LENGTH)[places]
+    order = np.lexsort((starts, docs, hashes))
+    again = np.zeros(len(order), bool)
+    again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    return docs, starts, places, hashes, again
+
+
 def _compare_open_runs(texts: DataFrame, open_runs: DataFrame, slots: int) -> DataFrame:
     """Repeats among runs whose anchor has different runs, from their bytes."""
 
@@ -205,14 +227,25 @@ def _compare_open_runs(texts: DataFrame, open_runs: DataFrame, slots: int) -> Da
                     continue
                 docs, starts, counts, anchors, places = (np.concatenate(x) for x in zip(*held, strict=True))
                 slot = (anchors % np.uint64(slots)).astype(np.int64)
-                order = np.argsort(slot, kind="stable")
                 rows = []
+                crowded = anchors >= _CROWDED
+                if crowded.any():
+                    doc, start, place, hashes, again = _earliest_strings(raw, *(x[crowded] for x in (docs, starts, counts, places)))
+                    to = (mix(hashes) % np.uint64(slots)).astype(np.int64)
+                    if again.any():
+                        rows.append(_row(int(to[0]), doc[again], start[again], np.ones(again.sum(), np.int64)))
+                    single = ((docs, doc), (starts, start), (places, place), (slot, to), (counts, np.ones(len(doc), np.int64)))
+                    docs, starts, places, slot, counts = (np.concatenate([runs[~crowded], strings[~again]]) for runs, strings in single)
+                order = np.argsort(slot, kind="stable")
                 for at in np.split(order, np.flatnonzero(np.diff(slot[order])) + 1):
                     data = gather(raw, places[at], counts[at] + LENGTH - 1).tobytes()
                     rows.append((int(slot[at[0]]), pack(docs[at]), pack(starts[at]), pack(counts[at]), None, data))
                 yield _batch(rows)
 
     def compared(table: pa.Table) -> pa.Table:
+        known = table["runs"].is_null()
+        decided = _spans_of(*(unpack_all(table.filter(known)[c]).view(np.int64) for c in ("docs", "starts", "counts")))
+        table = table.filter(pc.invert(known))
         docs, starts, counts = (unpack_all(table[c]).view(np.int64) for c in ("docs", "starts", "counts"))
         raw = np.frombuffer(b"".join(table["runs"].to_pylist()), np.uint8)
         sizes = counts + LENGTH - 1
@@ -224,11 +257,12 @@ def _compare_open_runs(texts: DataFrame, open_runs: DataFrame, slots: int) -> Da
         order[np.lexsort((begin, docs[owner]))] = np.arange(len(owner))
         again = np.flatnonzero(earlier_matches(raw, places, order))
         if not len(again):
-            return pa.Table.from_batches([_spans_of(docs[:0], starts[:0], counts[:0])])
+            return pa.Table.from_batches([decided])
         new = np.ones(len(again), bool)
         new[1:] = (np.diff(again) != 1) | (owner[again[1:]] != owner[again[:-1]])
         first = np.flatnonzero(new)
-        return pa.Table.from_batches([_spans_of(docs[owner[again[first]]], begin[again[first]], np.diff(np.append(first, len(again))))])
+        found = _spans_of(docs[owner[again[first]]], begin[again[first]], np.diff(np.append(first, len(again))))
+        return pa.Table.from_batches([decided, found])
 
     asked = open_runs.groupBy("doc").agg(*[F.collect_list(c).alias(c) for c in ("starts", "counts", "anchors")])
     return (

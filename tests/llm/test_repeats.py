@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from fieldspark.llm import repeats
 
@@ -44,7 +45,9 @@ def corpus():
     return [*texts, texts[12], texts[13] + texts[14]]
 
 
-def test_every_byte_matches_a_direct_search(spark):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 2])
+def test_every_byte_matches_a_direct_search(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     texts = corpus()
     docs = spark.createDataFrame([(i, t, "y") for i, t in enumerate(texts)], "doc_id long, text string, starts string").repartition(4)
     rows = sorted(repeats.deduplicated(docs).collect())
