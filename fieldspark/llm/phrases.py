@@ -55,7 +55,8 @@ class Corpus:
         self.low, self.langs = LOWER[raw], langs
         self.starts, self.ends, self.docs = words(self.low, offs, _BREAKS)
         names, places = flat(langs)
-        salts = span_hashes(names, places[:-1], places[1:])
+        # Mixed once more, as a word may be spelt like the name of a language.
+        salts = mix(span_hashes(names, places[:-1], places[1:]) + _STEP)
         self.hashes = mix(span_hashes(self.low, self.starts, self.ends) ^ salts[self.docs])
         piece = np.cumsum(_CUTS[self.low])[self.starts] if len(self.starts) else self.starts
         self.first = np.ones(len(piece), bool)
@@ -284,7 +285,8 @@ def set_phrases(docs: DataFrame, wanted: int = WANTED, least: int = LEAST, first
     late = materialize(late.select("h"), "phrases-late")
     if not late.isEmpty():
         more = _grow(docs, vocabulary, totals, late, least)
-        best = _ranked(best.drop("rank").unionByName(more), wanted)
+        # Wrong matches in a bitmap can grow a phrase in both rounds.
+        best = _ranked(best.drop("rank").unionByName(more).distinct(), wanted)
     return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 

@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fieldspark.llm import phrases
 from fieldspark.llm.phrases import set_phrases
 
 
@@ -49,5 +51,20 @@ def test_equals_plain_counting(spark, wanted, share):
     assert got == plain(rows, wanted, 6)
 
 
+def test_words_spelt_like_languages(spark):
+    rows = [("en", "de en so en so. de la"), ("de", "en de an de an. en"), ("en", "en so en so"), (None, "und en de und")] * 4
+    df = spark.createDataFrame(rows, "lang string, text string")
+    assert sorted(tuple(r) for r in set_phrases(df, 50, 4).collect()) == plain(rows, 50, 4)
+
+
+def test_wrong_matches_only_cost_work(spark, monkeypatch):
+    every = phrases.Bitmap(spark.sparkContext.broadcast(np.full(1 << 23, 255, np.uint8)))
+    monkeypatch.setattr(phrases, "bitmap", lambda rows: every)
+    rng = random.Random(8)
+    rows = [("en", " ".join(rng.choices("a b c d e f g h rare".split(), range(9, 0, -1), k=40))) for _ in range(60)]
+    df = spark.createDataFrame(rows, "lang string, text string")
+    assert sorted(tuple(r) for r in set_phrases(df, 20, 5, 0.2).collect()) == plain(rows, 20, 5)
+
+
 def test_empty_table(spark):
     assert set_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
