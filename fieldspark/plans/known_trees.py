@@ -57,14 +57,19 @@ def match_captures_to_trees(trees: DataFrame, tree: DataFrame, max_distance: flo
     chord = F.sqrt(sum(((F.col(f"p{i}") - F.col(f"q{i}")) * (F.col(f"p{i}") - F.col(f"q{i}")) for i in range(3)), F.lit(0.0)))
     # On such short ways the surface bends like a sphere.
     distance = chord * (1 + chord * chord / (24 * _AXIS * _AXIS))
+
+    def pairs(captures: DataFrame) -> DataFrame:
+        return captures.join(known, cube).where("created_at <= time_created").withColumn("distance_m", distance).where(F.col("distance_m") <= max_distance)
+
+    # Plain numbers are reduced by hashing as pairs are found; the least of (distance, id)
+    # structs would have every pair of a task sorted first.
+    nearest = pairs(near).groupBy("capture_id").agg(F.min("distance_m").alias("nearest_m"))
     best = (
-        near.join(known, cube).where("created_at <= time_created")
-        .select("capture_id", F.struct(distance.alias("distance_m"), "tree_id").alias("found"))
-        .where(F.col("found.distance_m") <= max_distance)
-        .groupBy("capture_id").agg(F.min("found").alias("found"))
+        pairs(near.join(nearest, "capture_id")).where("distance_m = nearest_m")
+        .groupBy("capture_id").agg(F.min("tree_id").alias("tree_id"), F.min("distance_m").alias("distance_m"))
     )
     return open_captures.select(F.col("id").alias("capture_id")).join(best, "capture_id", "left").select(
-        "capture_id", "found.tree_id", "found.distance_m"
+        "capture_id", "tree_id", "distance_m"
     )
 
 

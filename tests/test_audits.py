@@ -48,6 +48,14 @@ def test_captures_find_the_nearest_known_tree(spark):
     assert got[2][1] == pytest.approx(2.2339, abs=1e-3)
 
 
+def test_tree_pairs_are_not_sorted(spark):
+    captures = spark.createDataFrame([(k, True, True, 20.0, 20.0, DAY) for k in (1, 1, None)], CAPTURE)
+    known = spark.createDataFrame([(k, "active", DAY, None, 20.00001, 20.0 + k % 2 / 1e5) for k in range(9, 1, -1)], TREE)
+    found = match_captures_to_trees(captures, known)
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.capture_id or 0, r.tree_id) for r in found.collect()) == [(0, None), (1, 2), (1, 2)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_known_trees_match_a_plain_search(spark, data_root, folder):
     t = Tables(spark, os.path.join(data_root, folder))
