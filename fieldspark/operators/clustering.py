@@ -10,16 +10,18 @@ planting sites, so the work is done on grid cells instead (Gan and Tao,
    reduced to one summary row per cell (count, sums, box, lowest key) with
    map-side combine, so a cell holding a third of all points costs no more
    than any other.
-2. Only cells at most two apart on either axis can link.  A cell pair is
-   decided from the two point boxes when possible: boxes farther apart than
-   ``eps`` never link, boxes whose farthest corners are within ``eps``
-   always link.  The remaining pairs are split into finer cells and tested
-   again until none is open; no two positions are compared one by one.
+2. Only cells at most two apart on either axis can link.  Most cell pairs are
+   decided at once: point boxes farther apart than ``eps`` never link; boxes
+   whose farthest corners are within ``eps``, and cells whose outermost points
+   are, always do.
 3. Connected components of the cell graph (large-star / small-star).
+4. A pair that is still open matters only between two components.  Such pairs
+   are split into finer cells and tested again until none is open; no two
+   positions are compared one by one.  Their links join components.
 
 Every step works on cells or on positions near cell borders; the points
-themselves are only touched by the first aggregate and, for labels, by a
-join back on the cell index.
+themselves are only touched by the first aggregate, for cells of open pairs
+and, for labels, by a join back on the cell index.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ from .components import connected_components
 from .sizing import materialize
 
 CELL_FACTOR = 1.5
+# Neighbours are looked up in tiles of TILE by TILE cells.
+TILE = 8
 _OFFSET = 1 << 30
 
 
@@ -42,7 +46,7 @@ def _cell_id(cx, cy):
 
 class Cells(NamedTuple):
     points: DataFrame  # key, x, y, cell
-    summary: DataFrame  # cell, cx, cy, n, sx, sy, x0, x1, y0, y1, min_key
+    summary: DataFrame  # cell, cx, cy, n, sx, sy, x0, x1, y0, y1, min_key and the outermost points
     labels: DataFrame  # cell, root
 
 
@@ -58,6 +62,21 @@ def _box_span(a: str, b: str):
     return F.sqrt(dx * dx + dy * dy)
 
 
+def _outermost_within(a: str, b: str, eps: float):
+    """True when an outermost point of ``a`` and one of ``b`` are within ``eps``;
+    ``b`` is not left of ``a``."""
+
+    def points(name: str, side: str, at: str) -> list[tuple[Column, Column]]:
+        c = {v: F.col(f"{name}.{v}") for v in (side, at, "y0", "y1", "low_x", "high_x")}
+        return [(c[side], c[at]), (c["low_x"], c["y0"]), (c["high_x"], c["y1"])]
+
+    near = F.lit(False)
+    for px, py in points(a, "x1", "right_y"):
+        for qx, qy in points(b, "x0", "left_y"):
+            near = near | (F.sqrt((px - qx) * (px - qx) + (py - qy) * (py - qy)) <= eps)
+    return near
+
+
 def _box_to_box(x0, x1, y0, y1, prefix: str):
     """Gap between a box and the box ``{prefix}x0..`` of an open pair."""
     dx = F.greatest(F.lit(0.0), F.col(f"{prefix}x0") - x1, x0 - F.col(f"{prefix}x1"))
@@ -76,7 +95,8 @@ def cluster_cells(points: DataFrame, eps: float, key: str, x: str = "x", y: str
     pts = pts.withColumn("cx", F.floor(F.col("x") / side).cast("long")).withColumn(
         "cy", F.floor(F.col("y") / side).cast("long")
     ).withColumn("cell", _cell_id(F.col("cx"), F.col("cy")))
-    summary = pts.groupBy("cell", "cx", "cy").agg(
+    # Several steps below start from the cells; the points are read once for them.
+    summary = materialize(pts.groupBy("cell", "cx", "cy").agg(
         F.count("*").alias("n"),
         F.sum("x").alias("sx"),
         F.sum("y").alias("sy"),
@@ -84,39 +104,53 @@ def cluster_cells(points: DataFrame, eps: float, key: str, x: str = "x", y: str
         F.max("x").alias("x1"),
         F.min("y").alias("y0"),
         F.max("y").alias("y1"),
+        F.min_by("y", "x").alias("left_y"),
+        F.max_by("y", "x").alias("right_y"),
+        F.min_by("x", "y").alias("low_x"),
+        F.max_by("x", "y").alias("high_x"),
         F.min("key").alias("min_key"),
-    )
-    # Each unordered neighbour pair once: offsets after (0, 0) in row order.
-    offsets = [(dx, dy) for dx in range(-2, 3) for dy in range(-2, 3) if (dx, dy) > (0, 0)]
-    a = summary.alias("a")
-    nb = summary.select(
-        "cell", "cx", "cy", "x0", "x1", "y0", "y1",
-        F.explode(F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in offsets])).alias("o"),
-    ).select(
-        F.col("cell").alias("ca"), (F.col("cx") + F.col("o.dx")).alias("ncx"), (F.col("cy") + F.col("o.dy")).alias("ncy"),
-        "x0", "x1", "y0", "y1",
-    ).alias("a")
-    b = summary.select(
-        F.col("cell").alias("cb"), F.col("cx").alias("ncx"), F.col("cy").alias("ncy"), "x0", "x1", "y0", "y1"
-    ).alias("b")
-    pairs = nb.join(b, ["ncx", "ncy"]).where(_box_gap("a", "b") <= eps).select(
-        "ca", "cb",
-        (_box_span("a", "b") <= eps).alias("sure"),
-        F.col("a.x0").alias("ax0"), F.col("a.x1").alias("ax1"), F.col("a.y0").alias("ay0"), F.col("a.y1").alias("ay1"),
-        F.col("b.x0").alias("bx0"), F.col("b.x1").alias("bx1"), F.col("b.y0").alias("by0"), F.col("b.y1").alias("by1"),
-    )
-    # Cell pairs feed several steps below; compute them once.
-    pairs = materialize(pairs)
-    sure = pairs.where("sure").select(F.col("ca").alias("u"), F.col("cb").alias("v"))
+    ))
+    pairs = materialize(_near_pairs(summary, eps))
+    comps = materialize(connected_components(pairs.where("sure").select(F.col("ca").alias("u"), F.col("cb").alias("v"))))
     open_pairs = pairs.where(~F.col("sure"))
-    checked = _settle_open_pairs(pts, open_pairs, eps)
-    comps = connected_components(sure.unionByName(checked))
+    for c in "ab":
+        known = comps.select(F.col("node").alias(f"c{c}"), F.col("root").alias(f"known_{c}"))
+        open_pairs = open_pairs.join(known, f"c{c}", "left").withColumn(f"r{c}", F.coalesce(f"known_{c}", f"c{c}")).drop(f"known_{c}")
+    open_pairs = materialize(open_pairs.where("ra != rb"))
     labels = summary.select("cell").join(comps.withColumnRenamed("node", "cell"), "cell", "left").select(
         "cell", F.coalesce(F.col("root"), F.col("cell")).alias("root")
     )
+    if not open_pairs.isEmpty():
+        linked = _settle_open_pairs(pts, open_pairs, eps).withColumnsRenamed({"u": "ca", "v": "cb"})
+        joined = connected_components(
+            open_pairs.join(linked, ["ca", "cb"], "left_semi").select(F.col("ra").alias("u"), F.col("rb").alias("v"))
+        ).select(F.col("node").alias("root"), F.col("root").alias("top"))
+        labels = labels.join(joined, "root", "left").select("cell", F.coalesce("top", "root").alias("root"))
     return Cells(pts, summary, labels)
 
 
+def _near_pairs(summary: DataFrame, eps: float) -> DataFrame:
+    """Each unordered pair of cells whose point boxes are within ``eps``, once, and
+    whether it surely links.  A cell ``b`` is sent to every tile that may hold a cell
+    ``a`` up to two columns to its left and two rows away."""
+    boxes = ["cell", "cx", "cy", "x0", "x1", "y0", "y1", "left_y", "right_y", "low_x", "high_x"]
+
+    def tile(dx: int, dy: int) -> Column:
+        return F.struct(F.floor((F.col("cx") + dx) / TILE).alias("x"), F.floor((F.col("cy") + dy) / TILE).alias("y"))
+
+    a = summary.select(*boxes, tile(0, 0).alias("t")).select("t.x", "t.y", *boxes).alias("a")
+    reach = F.array_distinct(F.array(*[tile(dx, dy) for dx in (-2, 0) for dy in (-2, 2)]))
+    b = summary.select(*boxes, F.explode(reach).alias("t")).select("t.x", "t.y", *boxes).alias("b")
+    right, up = F.col("b.cx") - F.col("a.cx"), F.col("b.cy") - F.col("a.cy")
+    return a.join(b, ["x", "y"]).where(
+        right.between(0, 2) & up.between(-2, 2) & ((right > 0) | (up > 0)) & (_box_gap("a", "b") <= eps)
+    ).select(
+        F.col("a.cell").alias("ca"), F.col("b.cell").alias("cb"),
+        ((_box_span("a", "b") <= eps) | _outermost_within("a", "b", eps)).alias("sure"),
+        *[F.col(f"{c}.{v}").alias(f"{c}{v}") for c in "ab" for v in ("x0", "x1", "y0", "y1")],
+    )
+
+
 # Undecided cells are split into 2 ** SPLIT_BITS by 2 ** SPLIT_BITS parts a round.
 SPLIT_BITS = 3
 

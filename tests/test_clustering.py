@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+from fieldspark.operators import clustering
 from fieldspark.operators.clustering import cluster_cells, cluster_summaries, point_labels
+from fieldspark.operators.components import connected_components
 
 
 def brute(points, eps):
@@ -82,3 +84,30 @@ def test_positions_exactly_at_the_distance_link(spark):
     eps = 0.25
     pts = [(1, 0.0, 0.0), (2, 0.25, 0.0), (3, 0.25, 0.25), (4, 0.5000001, 0.25), (5, -7.0, -3.0), (6, -7.15, -3.2)]
     assert labels(spark, pts, eps) == brute(pts, eps)
+
+
+def test_dense_sites_need_no_finer_cells(spark, monkeypatch):
+    """Crowded neighbouring cells link by their outermost points alone."""
+
+    def unexpected(*_):
+        raise AssertionError("cells of one site were split")
+
+    monkeypatch.setattr(clustering, "_settle_open_pairs", unexpected)
+    rnd = random.Random(5)
+    pts = [(i, rnd.uniform(-0.02, 0.02), rnd.uniform(-0.02, 0.02)) for i in range(6000)]
+    assert set(labels(spark, pts, 0.005).values()) == {(0, 6000)}
+
+
+def test_components_of_chains_stars_and_random_edges(spark):
+    rnd = random.Random(9)
+    chain = list(range(1000, 1200))
+    rnd.shuffle(chain)
+    edges = [*zip(chain, chain[1:]), *((5, k) for k in range(6, 40)), (3, 3), (41, 40), (40, 41)]
+    edges += [(rnd.randrange(2000, 2150), rnd.randrange(2000, 2150)) for _ in range(80)]
+    root = {n: n for e in edges if e[0] != e[1] for n in e}
+    for _ in root:
+        for u, v in edges:
+            if u != v:
+                root[u] = root[v] = min(root[u], root[v])
+    got = connected_components(spark.createDataFrame(edges, "u long, v long")).collect()
+    assert sorted((r.node, r.root) for r in got) == sorted(root.items())
