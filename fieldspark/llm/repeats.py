@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldspark.llm.packing import pack, unpack, unpack_all
+from fieldspark.llm.packing import pack, unpack_all
 from fieldspark.llm.spancodes import gather
 from fieldspark.llm.tables import materialize, read
 from fieldspark.llm.textarrays import SpanHasher, flat, mix, pieces
@@ -82,7 +82,8 @@ def anchored_runs(raw: np.ndarray, offs: np.ndarray) -> tuple[np.ndarray, np.nda
         counts = np.diff(np.append(starts, n))
         keep = inside[starts]
         starts, counts = starts[keep], counts[keep]
-        found.append((starts + base, counts, grams[place[starts]] >> np.uint64(12), hasher(starts, starts + counts + LENGTH - 1) >> np.uint64(32)))
+        # Smallest hashes crowd near zero; mixed again, they spread evenly over the slots.
+        found.append((starts + base, counts, mix(grams[place[starts]]) >> np.uint64(12), hasher(starts, starts + counts + LENGTH - 1) >> np.uint64(32)))
     if not found:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
@@ -135,15 +136,19 @@ def _sorted_runs(docs, starts, counts, anchors, runs):
 
 
 def _spans_of(docs: np.ndarray, starts: np.ndarray, counts: np.ndarray, anchors: np.ndarray | None = None) -> pa.RecordBatch:
-    """One row per document: packed starts and counts, and anchors of open runs."""
+    """One row per document: starts and counts, and anchors of open runs, as the
+    bytes of 64-bit integers."""
     order = np.argsort(docs, kind="stable")
-    rows = []
-    for at in np.split(order, np.flatnonzero(np.diff(docs[order])) + 1):
-        if len(at):
-            rows.append((int(docs[at[0]]), pack(starts[at]), pack(counts[at]), None if anchors is None else pack(anchors[at])))
-    columns = zip(*rows, strict=True) if rows else [[]] * 4
-    kinds = [pa.int64(), *[pa.binary()] * 3]
-    return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], ["doc", "starts", "counts", "anchors"])
+    docs = docs[order]
+    first = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else order
+    offsets = pa.py_buffer(np.append(first, len(docs)) * 8)
+
+    def column(values: np.ndarray | None) -> pa.Array:
+        if values is None:
+            return pa.nulls(len(first), pa.binary())
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, offsets, pa.py_buffer(values[order])]).cast(pa.binary())
+
+    return pa.RecordBatch.from_arrays([pa.array(docs[first], pa.int64()), *map(column, (starts, counts, anchors))], ["doc", "starts", "counts", "anchors"])
 
 
 _SPANS = "doc long, starts binary, counts binary, anchors binary"
@@ -221,8 +226,8 @@ def _compare_open_runs(texts: DataFrame, open_runs: DataFrame, slots: int) -> Da
                 held: list[list[np.ndarray]] = []
                 for k, (doc, starts, counts, anchors) in enumerate(zip(*(part.column(c).to_pylist() for c in (0, 2, 3, 4)), strict=True)):
                     for s, c, a in zip(starts, counts, anchors, strict=True):
-                        s = unpack(s).view(np.int64)
-                        held.append([np.full(len(s), doc), s, unpack(c).view(np.int64), unpack(a), s + offs[k]])
+                        s = np.frombuffer(s, np.int64)
+                        held.append([np.full(len(s), doc), s, np.frombuffer(c, np.int64), np.frombuffer(a, np.uint64), s + offs[k]])
                 if not held:
                     continue
                 docs, starts, counts, anchors, places = (np.concatenate(x) for x in zip(*held, strict=True))
@@ -285,7 +290,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """(doc_id, text, rest, starts, counts) of every document, spans packed.
+    """(doc_id, text, rest, starts, counts) of every document, spans as 64-bit integers.
 
     Strings that start at ``starts`` .. ``starts + counts - 1`` occurred before;
     ``rest`` carries the columns in ``keep``.  Matches never cross documents.
@@ -307,8 +312,8 @@ def _removed(starts: list[bytes] | None, counts: list[bytes] | None) -> tuple[np
     """Maximal removed byte spans: their starts and ends."""
     if not starts:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    begin = np.concatenate([unpack(x) for x in starts]).view(np.int64)
-    end = begin + np.concatenate([unpack(x) for x in counts]).view(np.int64) + LENGTH - 1
+    begin = np.frombuffer(b"".join(starts), np.int64)
+    end = begin + np.frombuffer(b"".join(counts), np.int64) + LENGTH - 1
     order = np.argsort(begin)
     begin, end = begin[order], np.maximum.accumulate(end[order])
     new = np.ones(len(begin), bool)

@@ -54,6 +54,13 @@ def test_every_byte_matches_a_direct_search(spark, monkeypatch, crowd):
     assert [tuple(r)[1:5] for r in rows] == expected(texts)
 
 
+def test_anchors_spread_evenly():
+    raw = np.random.default_rng(4).integers(97, 123, 200_000, dtype=np.uint8)
+    anchors = repeats.anchored_runs(raw, np.array([0, len(raw)]))[2]
+    shares = np.bincount((anchors >> np.uint64(49)).astype(int), minlength=8) / len(anchors)
+    assert len(shares) == 8 and shares.max() < 0.2
+
+
 def test_long_texts_are_searched_in_stretches(spark, monkeypatch):
     rng = np.random.default_rng(0)
     text = bytes(rng.integers(97, 123, 5000, dtype=np.uint8))
