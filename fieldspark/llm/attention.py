@@ -1,12 +1,16 @@
 """A small causal self-attention language model in NumPy.
 
 Token ids fall into classes by frequency.  The model predicts the class of the
-next token; the token within its class follows the corpus counts.  The logits of
-the next class are those of the current one in the corpus (``follow``) plus what
-one attention head reads from the tokens before:
+next token; the token within its class follows the corpus counts.  The chances of
+the next class are those after the current one in the corpus (``follow``), times
+what one attention head reads from the tokens before:
 
-    logits[t] = follow[c[t]] + sum over j of a[t, j] * value[c[j]] @ out
-    a[t, j]   = softmax over j <= t of query[c[t]] . key[c[j]] + near[t - j]
+    p[t, y] ~ exp(follow[c[t], y]) * sum over j of a[t, j] * exp(value[c[j]]) . exp(out[y])
+    a[t, j] = softmax over j <= t of query[c[t]] . key[c[j]] + near[t - j]
+
+All factors are positive, so the sum over all classes ``y`` is a product of
+``WIDTH`` numbers with a row that depends on ``c[t]`` only: no token needs a
+pass over the classes.  The scale of ``a`` cancels out and is never computed.
 
 A text is cut into windows of ``2 * STEP`` inputs that overlap by half; each
 window predicts only after its last ``STEP`` inputs, so every token is scored
@@ -26,7 +30,7 @@ CLASSES = SINGLE + SHARED
 START, NOTHING = CLASSES, CLASSES + 1
 WIDTH = 16
 #: Windows per training step, and per product when scoring.
-BLOCK, SMALL = 128, 32
+BLOCK, SMALL = 128, 128
 SHAPES = {"query": (CLASSES + 2, WIDTH), "key": (CLASSES + 2, WIDTH), "value": (CLASSES + 2, WIDTH), "near": (2 * STEP,), "out": (WIDTH, CLASSES)}
 
 #: Distance from each predicting input back to each input of its window.
@@ -60,7 +64,7 @@ def follow_logits(pairs: np.ndarray) -> np.ndarray:
 
 def new_weights() -> dict[str, np.ndarray]:
     rng = np.random.default_rng(11)
-    return {k: (rng.normal(0, 0.3 if k in ("query", "key", "value") else 0.02, s)).astype(np.float32) for k, s in SHAPES.items()}
+    return {k: (rng.normal(0, 0.02 if k == "near" else 0.3, s)).astype(np.float32) for k, s in SHAPES.items()}
 
 
 def pack(weights: dict[str, np.ndarray]) -> np.ndarray:
@@ -89,67 +93,90 @@ def cut(inputs: np.ndarray, lengths: np.ndarray, text: np.ndarray, first: np.nda
     return np.where(inside, inputs[np.clip(at, 0, len(inputs) - 1)], NOTHING)
 
 
-def _attend(w: dict[str, np.ndarray], seen: np.ndarray) -> tuple[np.ndarray, ...]:
-    query, key, value = w["query"][seen[:, STEP:]], w["key"][seen], w["value"][seen]
-    near = np.exp(np.clip(w["near"], -20, 20))[np.maximum(_BACK, 0)] * _SEEN
-    weight = np.exp(np.clip(query @ key.transpose(0, 2, 1), -20, 20))
-    weight *= near
-    weight *= (seen != NOTHING)[:, None]
-    weight /= weight.sum(-1, keepdims=True) + np.float32(1e-30)
-    return query, key, value, weight, (weight @ value).reshape(-1, WIDTH)
+def _positive(x: np.ndarray) -> np.ndarray:
+    return np.exp(np.clip(x, -20, 20))
+
+
+def _turned(x: np.ndarray) -> np.ndarray:
+    """Each matrix transposed, as a copy: products with it are then much faster."""
+    return np.ascontiguousarray(x.transpose(0, 2, 1))
+
+
+class _Reader:
+    """What tokens read from their windows under fixed weights.
+
+    Inputs that are NOTHING have no value, so they count neither in a class's
+    share nor in the sum over all classes.
+    """
+
+    def __init__(self, w: dict[str, np.ndarray], odds: np.ndarray):
+        self.query, self.key, self.value = w["query"], w["key"], _positive(w["value"])
+        self.value[NOTHING] = 0
+        self.out = np.ascontiguousarray(_positive(w["out"]).T)
+        self.every = odds @ self.out
+        self.near = _positive(w["near"])[np.maximum(_BACK, 0)] * _SEEN
+
+    def __call__(self, seen: np.ndarray, now: np.ndarray, goal: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Queries, keys, values and weights by window; by token what was read,
+        the rows of its class and of all classes, and the products with both."""
+        query, key, value = self.query.take(seen[:, STEP:], axis=0), self.key.take(seen, axis=0), self.value.take(seen, axis=0)
+        weight = query @ _turned(key)
+        np.clip(weight, -20, 20, out=weight)
+        np.exp(weight, out=weight)
+        weight *= self.near
+        read = (weight @ value).reshape(-1, WIDTH)
+        own, every = self.out.take(goal, axis=0), self.every.take(now, axis=0)
+        ones = np.ones(WIDTH, read.dtype)
+        return query, key, value, weight, read, own, every, (read * own) @ ones, (read * every) @ ones
 
 
 class Scorer:
-    """Log probabilities under fixed weights; the wide arrays are kept between
-    calls, as fresh ones would cost more than the sums in them."""
+    """Log probabilities under fixed weights."""
 
     def __init__(self, weights: dict[str, np.ndarray], follow: np.ndarray):
-        self.weights, self.follow, self.odds = weights, follow, np.exp(follow)
-        self.logits = np.empty((SMALL * STEP, CLASSES), np.float32)
-        self.after = np.empty_like(self.logits)
+        self.follow, self.read = follow, _Reader(weights, np.exp(follow))
 
     def __call__(self, seen: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Log probability of ``target``, the class after each predicting input,
-        for at most ``SMALL`` windows."""
+        """Log probability of ``target``, the class after each predicting input."""
         now, goal = seen[:, STEP:].ravel(), target.ravel()
-        logits, after = self.logits[: len(now)], self.after[: len(now)]
-        np.matmul(_attend(self.weights, seen)[-1], self.weights["out"], out=logits)
-        hit = logits[np.arange(len(goal)), goal] + self.follow[now, goal]
-        np.exp(logits, out=logits)
-        np.take(self.odds, now, axis=0, out=after, mode="clip")
-        return (hit - np.log(np.einsum("tc,tc->t", after, logits))).reshape(target.shape)
+        share, total = self.read(seen, now, goal)[-2:]
+        return (self.follow[now, goal] + np.log(share / total)).reshape(target.shape)
+
 
+def _by_class(of: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The sum of the rows of every input class."""
+    order = np.argsort(of.astype(np.uint16), kind="stable")
+    of = of[order]
+    first = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
+    out = np.zeros((CLASSES + 2, rows.shape[1]), rows.dtype)
+    out[of[first]] = np.add.reduceat(rows.take(order, axis=0), first, axis=0)
+    return out
 
-def gradients(w: dict[str, np.ndarray], follow: np.ndarray, seen: np.ndarray, target: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
+
+def gradients(w: dict[str, np.ndarray], follow: np.ndarray, seen: np.ndarray, target: np.ndarray, odds: np.ndarray | None = None) -> tuple[float, dict[str, np.ndarray]]:
     """Mean loss over the predicted tokens, and its gradient by weight.
-    Inputs that are NOTHING predict nothing."""
+    Inputs that are NOTHING predict nothing.  ``odds`` is ``exp(follow)``, if known."""
+    odds = np.exp(follow) if odds is None else odds
     now, goal = seen[:, STEP:].ravel(), target.ravel()
-    live = (now != NOTHING).astype(np.float32)
-    query, key, value, weight, read = _attend(w, seen)
-    p = follow[now] + read @ w["out"]
-    p -= p.max(1, keepdims=True)
-    np.exp(p, out=p)
-    p /= p.sum(1, keepdims=True)
-    at = np.arange(len(goal))
-    loss = float(-(np.log(p[at, goal] + 1e-30) * live).sum() / live.sum())
-    p[at, goal] -= 1
-    p *= (live / live.sum())[:, None]
-    d_read = (p @ w["out"].T).reshape(len(seen), STEP, WIDTH)
-    d_weight = d_read @ value.transpose(0, 2, 1)
-    d_score = weight * (d_weight - (d_weight * weight).sum(-1, keepdims=True))
-    near = np.bincount(np.maximum(_BACK, 0).ravel(), weights=(d_score.sum(0) * _SEEN).ravel(), minlength=2 * STEP)
-
-    def by_class(of: np.ndarray, d: np.ndarray) -> np.ndarray:
-        one_hot = np.zeros((of.size, CLASSES + 2), np.float32)
-        one_hot[np.arange(of.size), of.ravel()] = 1
-        return one_hot.T @ d.reshape(-1, WIDTH)
-
+    live = (now != NOTHING).astype(follow.dtype)
+    live /= live.sum()
+    reader = _Reader(w, odds)
+    query, key, value, weight, read, own, every, share, total = reader(seen, now, goal)
+    loss = -float(((follow[now, goal] + np.log(share / total)) * live).sum())
+    up, down = (live / share)[:, None], (live / total)[:, None]
+    d_read = (every * down - own * up).reshape(len(seen), STEP, WIDTH)
+    d_score = d_read @ _turned(value)
+    d_score *= weight
+    near = np.bincount(np.maximum(_BACK, 0).ravel(), weights=d_score.sum(0).ravel(), minlength=2 * STEP)
+    by_now = _by_class(now, np.concatenate([(d_score @ key).reshape(-1, WIDTH), read * down], axis=1))
+    by_seen = _by_class(seen.ravel(), np.concatenate([d_score.transpose(0, 2, 1) @ query, weight.transpose(0, 2, 1) @ d_read], axis=2).reshape(-1, 2 * WIDTH))
+    d_out = odds.T @ by_now[:, WIDTH:] - _by_class(goal, read * up)[:CLASSES]
     return loss, {
-        "query": by_class(seen[:, STEP:], d_score @ key),
-        "key": by_class(seen, d_score.transpose(0, 2, 1) @ query),
-        "value": by_class(seen, weight.transpose(0, 2, 1) @ d_read),
-        "near": near.astype(np.float32),
-        "out": read.T @ p,
+        "query": by_now[:, :WIDTH],
+        "key": by_seen[:, :WIDTH],
+        "value": by_seen[:, WIDTH:] * reader.value,
+        "near": near.astype(follow.dtype),
+        "out": (d_out * reader.out).T,
     }
 
 
@@ -158,11 +185,12 @@ def train(w: dict[str, np.ndarray], follow: np.ndarray, batches: Iterator[tuple[
     w = {k: x.copy() for k, x in w.items()}
     mean = {k: np.zeros_like(x) for k, x in w.items()}
     square = {k: np.zeros_like(x) for k, x in w.items()}
+    odds = np.exp(follow)
     used = step = 0
     for seen, target in batches:
         step += 1
         used += len(seen)
-        for k, g in gradients(w, follow, seen, target)[1].items():
+        for k, g in gradients(w, follow, seen, target, odds)[1].items():
             mean[k] += 0.1 * (g - mean[k])
             square[k] += 0.01 * (g * g - square[k])
             w[k] -= rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 
 from fieldspark.llm.textarrays import SPACE, span_hashes
 
@@ -85,7 +86,9 @@ class SpanCodes:
         starts = np.flatnonzero(cuts)
         ends = np.append(starts[1:], len(raw)) if len(starts) else starts
         owner = np.searchsorted(offs, starts, side="right") - 1
-        keys, first, which = np.unique(span_hashes(raw, starts, ends), return_index=True, return_inverse=True)
+        which, keys = pd.factorize(span_hashes(raw, starts, ends))
+        first = np.empty(len(keys), np.int64)
+        first[which] = np.arange(len(which))
         at, held = self._find(keys)
         if not held.all():
             if len(self.ids) + len(self.keys) > self.max_ids:

@@ -74,3 +74,15 @@ def test_probabilities_sum_to_one_and_ignore_later_tokens():
     other[0, -1] = (other[0, -1] + 1) % net.CLASSES
     same = np.zeros((1, net.STEP), int)
     assert np.allclose(scorer(seen[:1], same)[0, :-1], scorer(other, same)[0, :-1])
+
+
+def test_scores_match_a_sum_over_all_classes():
+    rng = np.random.default_rng(6)
+    seen, target = windows_of(rng)
+    follow, w = rng.normal(size=(net.CLASSES + 2, net.CLASSES)), net.new_weights()
+    found = net.Scorer(w, follow)(seen, target)
+    for i, t in ((0, 0), (1, 15), (2, 7), (3, 1)):
+        inputs = seen[i, : net.STEP + t + 1]
+        weight = np.exp(w["query"][inputs[-1]] @ w["key"][inputs].T + w["near"][: len(inputs)][::-1]) * (inputs != net.NOTHING)
+        p = np.exp(follow[inputs[-1]]) * (weight @ np.exp(w["value"][inputs]) @ np.exp(w["out"]))
+        assert math.isclose(found[i, t], math.log(p[target[i, t]] / p.sum()), rel_tol=1e-3)
