@@ -24,13 +24,13 @@ from collections.abc import Iterator
 import numpy as np
 
 STEP = 16
-SINGLE, SHARED = 208, 48
+SINGLE, SHARED = 768, 256
 CLASSES = SINGLE + SHARED
 #: Input classes besides those of tokens: the start of a text, and no token.
 START, NOTHING = CLASSES, CLASSES + 1
 WIDTH = 16
 #: Windows per training step, and per product when scoring.
-BLOCK, SMALL = 128, 128
+BLOCK, SMALL = 512, 128
 SHAPES = {"query": (CLASSES + 2, WIDTH), "key": (CLASSES + 2, WIDTH), "value": (CLASSES + 2, WIDTH), "near": (2 * STEP,), "out": (WIDTH, CLASSES)}
 
 #: Distance from each predicting input back to each input of its window.

@@ -38,6 +38,14 @@ def test_weights_learn_from_every_token():
     assert sorted(learnt) == sorted(ids)
 
 
+def test_score_follows_the_order_of_words_not_their_counts(spark):
+    order = "time year people way day man thing woman life child world school state family student group country problem hand part".split()
+    docs = spark.createDataFrame([(i, " ".join(order * 50)) for i in range(60)], "doc_id long, text string")
+    rows = [r for r in score_texts(docs, tokenizer_file("byte_bpe_50k.json")).collect() if r.held_out]
+    # Every word is certain from the one before; by its count it has one chance in twenty.
+    assert rows and all(r.base_score / r.n_tokens < -1.2 and r.score / r.n_tokens > -0.2 for r in rows)
+
+
 def test_no_texts(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert score_texts(docs, tokenizer_file("byte_bpe_50k.json")).collect() == []
